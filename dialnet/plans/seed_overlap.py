@@ -189,3 +189,39 @@ def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame
     j = shared.join(hop_sizes, ["phone", "contact"])
     return j.select("phone", "contact",
                     (F.col("shared") / (F.col("degree") + F.col("_m") - F.col("shared"))).alias("jaccard_est"))
+
+
+# Link tables of the latest snapshot ------------------------------------------------
+
+def timed_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(caller, callee, ts) rows of 20171008 with a readable first call."""
+    return C.timed_calls(Tables(spark, data_dir).snapshot(SNAPSHOT, ["caller", "callee", "first_call"]))
+
+
+def timed_calls_last_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(caller, callee, ts) rows of 20171008 with a readable last call."""
+    return C.timed_calls(Tables(spark, data_dir).snapshot(SNAPSHOT, ["caller", "callee", "last_call"]),
+                         "last_call")
+
+
+def symmetric_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, ts): usable timed rows in both directions, repeats kept."""
+    return C.symmetric_calls(C.usable_links(timed_calls_job(spark, data_dir)))
+
+
+def _parsed_times(spark: SparkSession, data_dir: str, parse) -> DataFrame:
+    calls = Tables(spark, data_dir).calls
+    return calls.select("first_call", "last_call", parse("first_call").alias("first_ts"),
+                        parse("last_call").alias("last_ts"))
+
+
+def call_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(first_call, last_call, first_ts, last_ts) for every call row."""
+    from dialnet.functions.times import parse_call_time
+    return _parsed_times(spark, data_dir, parse_call_time)
+
+
+def call_time_parse_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``call_time_parse`` with month 01 and seconds 00 forced."""
+    from dialnet.functions.times import parse_call_time_folded
+    return _parsed_times(spark, data_dir, parse_call_time_folded)
