@@ -25,6 +25,7 @@ from dialnet.functions.text import score_line
 from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import cohort_seeds, seed_cohorts
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
@@ -139,3 +140,62 @@ def seed_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(uuid, phone_no, created_at, cohort): the two capped cohorts."""
     t = Tables(spark, data_dir)
     return seed_cohorts(t.accounts, t.blacklist, WINDOW_START, WINDOW_END, COHORT_SIZE)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+def _cohort_ctes(capped: bool = True, folded: bool = False) -> str:
+    ts = Q.call_time_folded("last_call") if folded else Q.call_time("last_call")
+    cap = "WHERE rn <= 500" if capped else ""
+    return f"""WITH win AS (SELECT uuid, phone_no, created_at FROM accounts
+             WHERE created_at >= TIMESTAMPTZ '2017-08-01 00:00:00+00'
+               AND created_at < TIMESTAMPTZ '2017-09-01 00:00:00+00'
+               AND {Q.trim_edges('phone_no')} <> ''),
+tagged AS (SELECT w.*, CASE WHEN EXISTS (SELECT 1 FROM blacklist b WHERE b.phone = w.phone_no)
+                            THEN 'blacklisted' ELSE 'clean' END AS cohort FROM win w),
+capped AS (SELECT uuid, phone_no, created_at, cohort FROM (
+             SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY created_at, uuid) AS rn FROM tagged) {cap}),
+s0 AS (SELECT {Q.trim_edges('phone_no')} AS phone, {Q.utc('created_at')} AS cutoff, cohort FROM capped),
+seeds AS (SELECT phone, max(cutoff) AS cutoff,
+                 arg_max(cohort, (cutoff, cohort = 'blacklisted')) AS cohort FROM s0 GROUP BY phone),
+raw AS (SELECT caller, callee, {ts} AS ts FROM call_pairs WHERE dt = '{SNAPSHOT}'),
+ok AS (SELECT * FROM raw WHERE ts IS NOT NULL AND caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee
+         AND (caller IN (SELECT phone_no FROM accounts) OR callee IN (SELECT phone_no FROM accounts))),
+e AS (SELECT src, dst, min(ts) AS ts FROM (SELECT caller AS src, callee AS dst, ts FROM ok
+                                           UNION ALL SELECT callee, caller, ts FROM ok) GROUP BY 1, 2),
+n AS (SELECT s.phone, e.dst AS contact, s.cutoff FROM seeds s JOIN e ON e.src = s.phone AND e.ts < s.cutoff),
+deg AS (SELECT phone, count(*) AS d FROM n GROUP BY 1),
+sh AS (SELECT c.phone, c.contact, 1 + count(n2.contact) AS shared
+       FROM n c LEFT JOIN e ON e.src = c.contact AND e.ts < c.cutoff
+       LEFT JOIN n n2 ON n2.phone = c.phone AND n2.contact = e.dst
+       GROUP BY 1, 2)"""
+
+
+def _cohort_scores(truncate: bool, folded: bool) -> str:
+    ratio = "floor(sh.shared / d.d)" if truncate else "sh.shared / d.d"
+    return _cohort_ctes(True, folded) + f""",
+best AS (SELECT d.phone, max({ratio}) AS score FROM deg d JOIN sh USING (phone) GROUP BY d.phone)
+SELECT s.phone, s.cohort, CAST(coalesce(b.score, 0.0) AS DOUBLE) AS score
+FROM seeds s LEFT JOIN best b USING (phone)"""
+
+
+COHORT_OVERLAP_SCORES_SQL = _cohort_scores(truncate=False, folded=False)
+COHORT_OVERLAP_TRUNCATED_SCORES_SQL = _cohort_scores(truncate=True, folded=False)
+COHORT_OVERLAP_AS_WRITTEN_SCORES_SQL = _cohort_scores(truncate=True, folded=True)
+
+ALL_ACCOUNT_OVERLAP_SCORES_SQL = _cohort_ctes(capped=False) + """,
+best AS (SELECT d.phone, max(sh.shared / d.d) AS score FROM deg d JOIN sh USING (phone) GROUP BY d.phone)
+SELECT s.phone, s.cohort, coalesce(d.d, 0) AS degree, CAST(coalesce(b.score, 0.0) AS DOUBLE) AS score
+FROM seeds s LEFT JOIN best b USING (phone) LEFT JOIN deg d USING (phone)"""
+
+COHORT_SCORE_SUMMARY_SQL = f"""WITH s AS ({ALL_ACCOUNT_OVERLAP_SCORES_SQL})
+SELECT cohort, count(*) AS accounts, count(*) FILTER (WHERE degree > 0) AS with_contacts,
+       avg(score) FILTER (WHERE degree > 0) AS mean_score,
+       count(*) FILTER (WHERE score = 1.0) AS full_cover, max(degree) AS max_degree
+FROM s GROUP BY cohort"""
+
+COHORT_INCIDENT_CALLS_SQL = _cohort_ctes() + """
+SELECT s.phone, o.caller, o.callee, o.ts FROM seeds s
+JOIN ok o ON (o.caller = s.phone OR o.callee = s.phone) AND o.ts < s.cutoff"""
+
+SEED_COHORTS_SQL = _cohort_ctes() + "\nSELECT uuid, phone_no, created_at, cohort FROM capped"

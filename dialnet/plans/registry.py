@@ -10,6 +10,7 @@ from dialnet.functions.phones import normal_phone, trim_phone
 from dialnet.functions.times import parse_call_time
 from dialnet.operators import cohorts as K
 from dialnet.operators import snapshots as S
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources import keyed
 from dialnet.sources.tables import CALL_COLUMNS, Tables, snapshot_scan
 
@@ -225,3 +226,85 @@ def calls_touching_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return calls_touching_phones(snapshot_scan(t.calls, LATEST_SNAPSHOT),
                                  t.accounts.select(F.col("phone_no").alias("phone")))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+SNAPSHOT_SCAN_SQL = "SELECT caller, callee, first_call FROM call_pairs WHERE dt = '20171008'"
+
+CALLS_TOUCHING_ACCOUNTS_SQL = """SELECT * FROM call_pairs WHERE dt = '20171008'
+AND (caller IN (SELECT phone_no FROM accounts) OR callee IN (SELECT phone_no FROM accounts))"""
+
+CALL_SNAPSHOT_INGEST_SQL = f"""SELECT caller, callee, n_calls, duration, {Q.call_time('first_call')} AS first_call,
+       {Q.call_time('last_call')} AS last_call, dt
+FROM (SELECT DISTINCT * FROM call_pairs WHERE caller IS NOT NULL AND callee IS NOT NULL)"""
+
+_PICK = """picked AS (SELECT caller, callee, dt,
+                  arg_max((n_calls, duration, first_call, last_call),
+                          (n_calls IS NOT NULL, n_calls, duration IS NOT NULL, duration,
+                           last_call IS NOT NULL, last_call)) AS r
+           FROM call_pairs WHERE caller IS NOT NULL AND callee IS NOT NULL GROUP BY 1, 2, 3)"""
+
+LATEST_PAIR_TOTALS_SQL = f"""WITH {_PICK},
+top AS (SELECT caller, callee, arg_max((dt, r), dt) AS x, count(*) AS snapshots FROM picked GROUP BY 1, 2)
+SELECT caller, callee, x[1] AS dt, x[2][1] AS n_calls, x[2][2] AS duration, x[2][3] AS first_call,
+       x[2][4] AS last_call, CAST(snapshots AS INTEGER) AS snapshots FROM top"""
+
+SNAPSHOT_PAIR_DELTAS_SQL = f"""WITH {_PICK},
+w AS (SELECT caller, callee, dt, r[1] AS n, r[2] AS d,
+             lag(dt) OVER p AS pdt, lag(r[1]) OVER p AS pn, lag(r[2]) OVER p AS pd
+      FROM picked WINDOW p AS (PARTITION BY caller, callee ORDER BY dt))
+SELECT caller, callee, dt, CASE WHEN pdt IS NULL THEN n ELSE n - pn END AS new_calls,
+       CASE WHEN pdt IS NULL THEN d ELSE d - pd END AS new_seconds FROM w"""
+
+EARLIEST_PAIR_CONTACT_SQL = f"""SELECT least(caller, callee) AS x, greatest(caller, callee) AS y,
+       min({Q.call_time('first_call')}) AS first_ts, max({Q.call_time('last_call')}) AS last_ts
+FROM call_pairs WHERE dt = '20171008' AND caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee
+GROUP BY 1, 2 HAVING min({Q.call_time('first_call')}) IS NOT NULL"""
+
+SNAPSHOT_CONTACT_GROWTH_SQL = """WITH r AS (SELECT DISTINCT caller, callee, dt FROM call_pairs
+           WHERE caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee
+             AND dt IN ('20170606', '20170808', '20171008')),
+f AS (SELECT caller, callee, max(dt = '20170606')::INT a, max(dt = '20170808')::INT b, max(dt = '20171008')::INT c
+      FROM r GROUP BY 1, 2)
+SELECT caller, sum(a)::BIGINT AS c_0606, sum(b)::BIGINT AS c_0808, sum(c)::BIGINT AS c_1008,
+       sum(CASE WHEN c = 1 AND b = 0 THEN 1 ELSE 0 END)::BIGINT AS new_1008 FROM f GROUP BY caller"""
+
+ACCOUNT_PHONE_DIMENSION_SQL = f"""WITH a AS (SELECT {Q.normal_phone('phone_no')} AS p, uuid, created_at FROM accounts)
+SELECT p AS phone, arg_max(uuid, (created_at IS NOT NULL, created_at, uuid)) AS uuid,
+       min(created_at) AS first_created, count(*) AS accounts
+FROM a WHERE p IS NOT NULL GROUP BY p"""
+
+BLACKLIST_MERGE_SQL = f"""WITH b AS (SELECT {Q.normal_phone('phone')} AS p, phone, listed_at FROM blacklist)
+SELECT p AS phone, min(listed_at) AS first_listed, max(listed_at) AS last_listed, count(*) AS rows,
+       count(DISTINCT phone) AS spellings
+FROM b WHERE p IS NOT NULL GROUP BY p"""
+
+BLACKLISTED_CONTACT_EXPOSURE_SQL = f"""WITH r AS (SELECT caller, callee FROM call_pairs
+           WHERE dt = '20171008' AND caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee),
+pairs AS (SELECT DISTINCT phone, contact FROM (SELECT caller AS phone, callee AS contact FROM r
+                                               UNION ALL SELECT callee, caller FROM r)),
+listed AS (SELECT DISTINCT {Q.normal_phone('phone')} AS p FROM blacklist),
+f AS (SELECT phone, count(*) AS contacts,
+             count(*) FILTER (WHERE {Q.normal_phone('contact')} IN (SELECT p FROM listed WHERE p IS NOT NULL))
+               AS listed_contacts
+      FROM pairs GROUP BY phone)
+SELECT a.uuid, f.contacts, f.listed_contacts, f.listed_contacts / f.contacts AS share
+FROM accounts a JOIN f ON f.phone = a.phone_no"""
+
+TRIMMED_ACCOUNT_PHONES_SQL = f"SELECT uuid, {Q.trim_edges('phone_no')} AS phone FROM accounts"
+
+SIGNUP_WINDOW_ACCOUNTS_SQL = """SELECT * FROM accounts WHERE created_at >= TIMESTAMPTZ '2017-08-01 00:00:00+00'
+AND created_at < TIMESTAMPTZ '2017-09-01 00:00:00+00'"""
+
+REGISTERED_PHONES_SQL = """SELECT DISTINCT phone_no AS phone FROM accounts
+WHERE created_at < TIMESTAMPTZ '2017-08-01 00:00:00+00' AND phone_no IS NOT NULL"""
+
+BLACKLISTED_ACCOUNTS_SQL = """SELECT a.uuid, a.phone_no, a.created_at, b.listed_at
+FROM accounts a JOIN blacklist b ON a.phone_no = b.phone"""
+
+BLACKLISTED_ACCOUNTS_DISTINCT_SQL = """SELECT * FROM accounts a
+WHERE EXISTS (SELECT 1 FROM blacklist b WHERE b.phone = a.phone_no)"""
+
+CLEAN_ACCOUNTS_SQL = """SELECT * FROM accounts a
+WHERE NOT EXISTS (SELECT 1 FROM blacklist b WHERE b.phone = a.phone_no)"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources import seeds as S
 from dialnet.sources.tables import Tables
 
@@ -21,3 +22,21 @@ def seed_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_seed_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, uuid, cutoff, seeds): one seed per phone, latest cutoff first."""
     return S.latest_seed_per_phone(S.parse_seed_lines(Tables(spark, data_dir).seed_lines))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+def _ctes() -> str:
+    return "WITH " + Q.SEED_ROWS
+
+
+SEED_FILE_PARSE_SQL = _ctes() + "\nSELECT phone, uuid, cutoff FROM seed_rows"
+
+SEED_LINE_REJECTS_SQL = _ctes() + """
+SELECT line, CASE WHEN line IS NULL OR len(f) < 5 OR f[5] = '' THEN 'short' ELSE 'bad_cutoff' END AS reason
+FROM seed_fields
+WHERE line IS NULL OR len(f) < 5 OR f[5] = '' OR try_strptime(f[2], '%Y-%m-%d %H:%M:%S') IS NULL"""
+
+DUPLICATE_SEED_RESOLUTION_SQL = _ctes() + """
+SELECT phone, arg_max(uuid, (cutoff, uuid)) AS uuid, max(cutoff) AS cutoff, count(*) AS seeds
+FROM seed_rows WHERE cutoff IS NOT NULL GROUP BY phone"""

@@ -28,6 +28,7 @@ from dialnet.functions.text import score_line
 from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import registered_phones
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources.seeds import seed_cutoffs
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
@@ -225,3 +226,106 @@ def call_time_parse_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``call_time_parse`` with month 01 and seconds 00 forced."""
     from dialnet.functions.times import parse_call_time_folded
     return _parsed_times(spark, data_dir, parse_call_time_folded)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+def _seed_ctes(folded: bool = False) -> str:
+    ts = Q.call_time_folded("first_call") if folded else Q.call_time("first_call")
+    return f"""WITH {Q.SEED_ROWS},
+seeds AS (SELECT phone, max(cutoff) AS cutoff FROM seed_rows WHERE cutoff IS NOT NULL GROUP BY phone),
+raw AS (SELECT caller, callee, {ts} AS ts FROM call_pairs WHERE dt = '{SNAPSHOT}'),
+ok AS (SELECT * FROM raw WHERE ts IS NOT NULL AND caller IS NOT NULL AND callee IS NOT NULL
+       AND caller <> callee),
+e AS (SELECT src, dst, min(ts) AS ts FROM (SELECT caller AS src, callee AS dst, ts FROM ok
+                                           UNION ALL SELECT callee, caller, ts FROM ok) GROUP BY 1, 2),
+n AS (SELECT s.phone, e.dst AS contact, s.cutoff FROM seeds s JOIN e ON e.src = s.phone AND e.ts < s.cutoff),
+cand AS (SELECT * FROM n WHERE contact IN (SELECT phone_no FROM accounts
+                                           WHERE created_at < TIMESTAMPTZ '2017-08-01 00:00:00+00')),
+tb AS (SELECT contact, max(cutoff) AS tb FROM cand GROUP BY contact),
+deg AS (SELECT phone, count(*) AS d FROM n GROUP BY 1)"""
+
+
+def _score_sql(pooled: bool, folded: bool) -> str:
+    cut = "tb.tb" if pooled else "c.cutoff"
+    return _seed_ctes(folded) + f""",
+sh AS (SELECT c.phone, c.contact, 1 + count(n2.contact) AS shared
+       FROM cand c JOIN tb USING (contact)
+       LEFT JOIN e ON e.src = c.contact AND e.ts < {cut}
+       LEFT JOIN n n2 ON n2.phone = c.phone AND n2.contact = e.dst
+       GROUP BY 1, 2)
+SELECT d.phone, coalesce(max(sh.shared / d.d), 0.0) AS score
+FROM deg d LEFT JOIN sh USING (phone) GROUP BY d.phone"""
+
+
+SEED_OVERLAP_SCORES_SQL = _score_sql(pooled=False, folded=False)
+SEED_OVERLAP_POOLED_SCORES_SQL = _score_sql(pooled=True, folded=False)
+SEED_OVERLAP_AS_WRITTEN_SCORES_SQL = _score_sql(pooled=True, folded=True)
+
+SEED_CONTACTS_BEFORE_SQL = _seed_ctes() + "\nSELECT phone, contact, cutoff FROM n"
+
+SEED_CONTACT_SETS_SQL = _seed_ctes() + """
+SELECT phone, list_sort(list(contact)) AS contacts, count(*) AS degree FROM n GROUP BY phone"""
+
+REGISTERED_SEED_CONTACTS_SQL = _seed_ctes() + "\nSELECT phone, contact, cutoff FROM cand"
+
+SEED_SECOND_HOP_SQL = _seed_ctes() + """
+SELECT c.phone, c.contact, e.dst AS other FROM cand c JOIN e ON e.src = c.contact AND e.ts < c.cutoff"""
+
+CONTACT_CLOSED_SETS_SQL = _seed_ctes() + """,
+m AS (SELECT c.phone, c.contact, e.dst AS other FROM cand c JOIN e ON e.src = c.contact AND e.ts < c.cutoff
+      UNION ALL SELECT phone, contact, contact FROM cand)
+SELECT phone, contact, list_sort(list(other)) AS members, count(*) AS size FROM m GROUP BY 1, 2"""
+
+CONTACT_CLOSED_SETS_POOLED_SQL = _seed_ctes() + """,
+m AS (SELECT tb.contact, e.dst AS other FROM tb JOIN e ON e.src = tb.contact AND e.ts < tb.tb
+      UNION ALL SELECT contact, contact FROM tb)
+SELECT m.contact, any_value(tb.tb) AS cutoff, list_sort(list(other)) AS members, count(*) AS size
+FROM m JOIN tb USING (contact) GROUP BY m.contact"""
+
+SEED_SHARED_CONTACTS_SQL = _seed_ctes() + """,
+sh AS (SELECT c.phone, c.contact, 1 + count(n2.contact) AS shared
+       FROM cand c LEFT JOIN e ON e.src = c.contact AND e.ts < c.cutoff
+       LEFT JOIN n n2 ON n2.phone = c.phone AND n2.contact = e.dst
+       GROUP BY 1, 2)
+SELECT sh.phone, sh.contact, sh.shared, d.d AS degree, sh.shared / d.d AS ratio, sh.shared // d.d AS truncated
+FROM sh JOIN deg d USING (phone)"""
+
+OVERLAP_STATS_SQL = _seed_ctes() + """,
+sizes AS (SELECT tb.contact, 1 + count(e.dst) AS size FROM tb LEFT JOIN e ON e.src = tb.contact AND e.ts < tb.tb
+          GROUP BY 1)
+SELECT (SELECT count(*) FROM n) AS seed_contacts,
+       (SELECT count(DISTINCT contact) FROM cand) AS registered_contacts,
+       (SELECT coalesce(max(size), 0) FROM sizes) AS max_members"""
+
+APPROX_SEED_CONTACT_JACCARD_SQL = _seed_ctes() + """,
+hop AS (SELECT c.phone, c.contact, e.dst AS other FROM cand c JOIN e ON e.src = c.contact AND e.ts < c.cutoff),
+sh AS (SELECT c.phone, c.contact,
+              1 + (SELECT count(*) FROM hop h JOIN n n2 ON n2.phone = h.phone AND n2.contact = h.other
+                   WHERE h.phone = c.phone AND h.contact = c.contact) AS shared,
+              1 + (SELECT count(*) FROM hop h WHERE h.phone = c.phone AND h.contact = c.contact) AS m
+       FROM cand c)
+SELECT sh.phone, sh.contact, sh.shared / (d.d + sh.m - sh.shared) AS jaccard_est
+FROM sh JOIN deg d USING (phone)"""
+
+
+def _timed_sql(col: str) -> str:
+    return f"""SELECT caller, callee, ts FROM (SELECT caller, callee, {Q.call_time(col)} AS ts
+FROM call_pairs WHERE dt = '{SNAPSHOT}') WHERE ts IS NOT NULL"""
+
+
+TIMED_CALLS_SQL = _timed_sql("first_call")
+TIMED_CALLS_LAST_SQL = _timed_sql("last_call")
+SYMMETRIC_CALLS_SQL = f"""WITH t AS ({TIMED_CALLS_SQL}),
+ok AS (SELECT * FROM t WHERE caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee)
+SELECT caller AS src, callee AS dst, ts FROM ok UNION ALL SELECT callee, caller, ts FROM ok"""
+
+
+def _parse_sql(folded: bool) -> str:
+    f = Q.call_time_folded if folded else Q.call_time
+    return (f"SELECT first_call, last_call, {f('first_call')} AS first_ts, {f('last_call')} AS last_ts "
+            "FROM call_pairs")
+
+
+CALL_TIME_PARSE_SQL = _parse_sql(False)
+CALL_TIME_PARSE_FOLDED_SQL = _parse_sql(True)

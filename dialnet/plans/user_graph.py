@@ -22,6 +22,7 @@ from dialnet.functions.text import triangle_line
 from dialnet.operators import graph as G
 from dialnet.operators import triangles as T
 from dialnet.operators.cohorts import account_labels, as_of
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
@@ -245,3 +246,100 @@ def similar_user_pairs(spark: SparkSession, data_dir: str, min_common: int = 3)
     j = pairs.join(dx, "x").join(dy, "y")
     return j.select("x", "y", "label_x", "label_y", F.col("common").cast("long").alias("common"),
                     (F.col("common") / (F.col("_dx") + F.col("_dy") - F.col("common"))).alias("jaccard"))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+def _graph_ctes() -> str:
+    return f"""WITH users AS (SELECT DISTINCT {Q.digit_id('phone_no')} AS id FROM accounts
+               WHERE created_at < TIMESTAMPTZ '2017-06-07 00:00:00+00'),
+listed AS (SELECT DISTINCT {Q.digit_id('phone')} AS id FROM blacklist
+           WHERE listed_at < TIMESTAMPTZ '2017-06-07 00:00:00+00'),
+labels AS (SELECT id, CASE WHEN id IN (SELECT id FROM listed WHERE id IS NOT NULL) THEN 1 ELSE 2 END AS label
+           FROM users WHERE id IS NOT NULL),
+edges0 AS (SELECT {Q.numeric_id('caller')} AS src, {Q.numeric_id('callee')} AS dst, n_calls AS weight
+           FROM call_pairs WHERE dt = '{SNAPSHOT}' AND duration > 10),
+edges AS (SELECT * FROM edges0 WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst),
+verts AS (SELECT v.id, coalesce(l.label, 0) AS label
+          FROM (SELECT src AS id FROM edges UNION SELECT dst FROM edges) v LEFT JOIN labels l USING (id)),
+uverts AS (SELECT * FROM verts WHERE label IN (1, 2)),
+uedges AS (SELECT * FROM edges WHERE src IN (SELECT id FROM uverts) AND dst IN (SELECT id FROM uverts)),
+canon AS (SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM uedges),
+tri AS (SELECT a.src AS x, a.dst AS y, b.dst AS z FROM canon a JOIN canon b ON a.src = b.src AND a.dst < b.dst
+        JOIN canon c ON c.src = a.dst AND c.dst = b.dst),
+corners AS (SELECT x AS id, y AS a, z AS b FROM tri UNION ALL SELECT y, x, z FROM tri
+            UNION ALL SELECT z, x, y FROM tri),
+nb AS (SELECT src AS id, dst AS nbr FROM canon UNION ALL SELECT dst, src FROM canon),
+udeg AS (SELECT u.id, u.label, CAST(count(nb.nbr) AS INTEGER) AS degree FROM uverts u
+         LEFT JOIN nb USING (id) GROUP BY u.id, u.label),
+tcount AS (SELECT u.id, count(c.id) AS triangles FROM uverts u LEFT JOIN corners c USING (id) GROUP BY u.id)"""
+
+
+ACCOUNT_LABELS_SQL = _graph_ctes() + "\nSELECT id, label FROM labels"
+CALL_EDGES_SQL = _graph_ctes() + "\nSELECT src, dst, weight FROM edges"
+CALL_GRAPH_VERTICES_SQL = _graph_ctes() + "\nSELECT id, label FROM verts"
+VERTEX_LABEL_COUNTS_SQL = _graph_ctes() + """
+SELECT l.label, count(v.id) AS vertices FROM (VALUES (0), (1), (2)) l(label)
+LEFT JOIN verts v ON v.label = l.label GROUP BY l.label"""
+USER_GRAPH_VERTICES_SQL = _graph_ctes() + "\nSELECT id, label FROM uverts"
+USER_GRAPH_EDGES_SQL = _graph_ctes() + "\nSELECT src, dst, weight FROM uedges"
+USER_GRAPH_TOP_TEN_SQL = _graph_ctes() + "\nSELECT id, label FROM uverts ORDER BY id DESC LIMIT 10"
+CANONICAL_USER_EDGES_SQL = _graph_ctes() + "\nSELECT src, dst FROM canon"
+USER_NEIGHBOR_SETS_SQL = _graph_ctes() + """
+SELECT u.id, coalesce(list_sort(list(nb.nbr) FILTER (WHERE nb.nbr IS NOT NULL)), []) AS neighbors,
+       CAST(count(nb.nbr) AS INTEGER) AS degree
+FROM uverts u LEFT JOIN nb USING (id) GROUP BY u.id"""
+EDGE_COMMON_NEIGHBORS_SQL = _graph_ctes() + """,
+thirds AS (SELECT x AS src, y AS dst, z AS w FROM tri UNION ALL SELECT x, z, y FROM tri
+           UNION ALL SELECT y, z, x FROM tri)
+SELECT c.src, c.dst, coalesce(list_sort(list(t.w) FILTER (WHERE t.w IS NOT NULL)), []) AS common,
+       CAST(count(t.w) AS INTEGER) AS support
+FROM canon c LEFT JOIN thirds t USING (src, dst) GROUP BY c.src, c.dst"""
+TRIANGLE_EXPORT_SQL = _graph_ctes() + "\nSELECT id, a, b FROM corners"
+TRIANGLE_EXPORT_DOUBLED_SQL = _graph_ctes() + "\nSELECT id, a, b FROM corners UNION ALL SELECT id, a, b FROM corners"
+TRIANGLE_LINES_SQL = _graph_ctes() + "\nSELECT CAST(id AS VARCHAR) || chr(9) || CAST(a AS VARCHAR) || chr(9) || CAST(b AS VARCHAR) AS line FROM corners"
+VERTEX_TRIANGLE_LISTS_SQL = _graph_ctes() + """,
+lists AS (SELECT id, list_sort(list({'a': a, 'b': b})) AS l FROM corners GROUP BY id)
+SELECT u.id, u.label, CASE WHEN d.degree > 0 THEN coalesce(l.l, []) END AS triangles
+FROM uverts u JOIN udeg d USING (id) LEFT JOIN lists l USING (id)"""
+USER_TRIANGLE_COUNTS_SQL = _graph_ctes() + "\nSELECT id, triangles FROM tcount"
+LOCAL_CLUSTERING_SQL = _graph_ctes() + """
+SELECT d.id, d.label, d.degree, t.triangles,
+       CASE WHEN d.degree >= 2 THEN 2.0 * t.triangles / (d.degree * (d.degree - 1.0)) END AS coefficient
+FROM udeg d JOIN tcount t USING (id)"""
+SIMILAR_USER_PAIRS_SQL = _graph_ctes() + """,
+pairs AS (SELECT a.nbr AS x, b.nbr AS y, count(*) AS common FROM nb a JOIN nb b ON a.id = b.id AND a.nbr < b.nbr
+          GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT p.x, p.y, dx.label AS label_x, dy.label AS label_y, p.common,
+       p.common / (dx.degree + dy.degree - p.common) AS jaccard
+FROM pairs p JOIN udeg dx ON dx.id = p.x JOIN udeg dy ON dy.id = p.y"""
+
+
+def _whole_graph_ctes() -> str:
+    return _graph_ctes() + """,
+wcanon AS (SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM edges),
+wnb AS (SELECT src AS id, dst AS nbr FROM wcanon UNION ALL SELECT dst, src FROM wcanon),
+wtri AS (SELECT a.src AS x, a.dst AS y, b.dst AS z FROM wcanon a JOIN wcanon b ON a.src = b.src AND a.dst < b.dst
+         JOIN wcanon c ON c.src = a.dst AND c.dst = b.dst)"""
+
+
+CALL_GRAPH_TRIANGLE_COUNTS_SQL = _whole_graph_ctes() + """,
+wc AS (SELECT x AS id FROM wtri UNION ALL SELECT y FROM wtri UNION ALL SELECT z FROM wtri),
+wt AS (SELECT id, count(*) AS t FROM wc GROUP BY id)
+SELECT d.id, d.degree, coalesce(wt.t, 0) AS triangles
+FROM (SELECT id, count(*) AS degree FROM wnb GROUP BY id) d LEFT JOIN wt USING (id)"""
+
+APPROX_TRIANGLE_TOTAL_SQL = _whole_graph_ctes() + """
+SELECT (SELECT count(DISTINCT id) FROM wnb) AS vertices, (SELECT count(*) FROM wcanon) AS edges,
+       CAST((SELECT count(*) FROM wtri) AS DOUBLE) AS triangles_est"""
+
+PHONE_DIGIT_IDS_SQL = f"""SELECT phone, {Q.digit_id('phone')} AS id
+FROM (SELECT phone_no AS phone FROM accounts UNION SELECT phone FROM blacklist) WHERE phone IS NOT NULL"""
+
+CALL_ROW_REJECTS_SQL = f"""SELECT caller, callee, dt, CASE WHEN {Q.numeric_id('caller')} IS NULL
+  THEN 'bad_caller' ELSE 'bad_callee' END AS reason
+FROM call_pairs WHERE {Q.numeric_id('caller')} IS NULL
+   OR {Q.numeric_id('callee')} IS NULL"""
+
+ACCOUNTS_BEFORE_SQL = "SELECT * FROM accounts WHERE created_at < TIMESTAMPTZ '2017-06-07 00:00:00+00'"
+BLACKLIST_BEFORE_SQL = "SELECT * FROM blacklist WHERE listed_at < TIMESTAMPTZ '2017-06-07 00:00:00+00'"
