@@ -10,10 +10,11 @@ from dialnet.functions.times import parse_call_time
 
 def pair_pick_key() -> F.Column:
     """Order of rows of one pair within one snapshot: the most calls, then
-    the longest talk, then the latest last call; nulls lowest."""
+    the longest talk, then the latest last call, then the latest first call
+    (so that full ties still pick one row deterministically); nulls lowest."""
     def nn(c):
         return [F.col(c).isNotNull(), F.col(c)]
-    return F.struct(*nn("n_calls"), *nn("duration"), *nn("last_call"))
+    return F.struct(*nn("n_calls"), *nn("duration"), *nn("last_call"), *nn("first_call"))
 
 
 def pick_per_snapshot(calls: DataFrame) -> DataFrame:

@@ -242,7 +242,7 @@ FROM (SELECT DISTINCT * FROM call_pairs WHERE caller IS NOT NULL AND callee IS N
 _PICK = """picked AS (SELECT caller, callee, dt,
                   arg_max((n_calls, duration, first_call, last_call),
                           (n_calls IS NOT NULL, n_calls, duration IS NOT NULL, duration,
-                           last_call IS NOT NULL, last_call)) AS r
+                           last_call IS NOT NULL, last_call, first_call IS NOT NULL, first_call)) AS r
            FROM call_pairs WHERE caller IS NOT NULL AND callee IS NOT NULL GROUP BY 1, 2, 3)"""
 
 LATEST_PAIR_TOTALS_SQL = f"""WITH {_PICK},
