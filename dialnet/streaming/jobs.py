@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from dialnet.functions.phones import normal_phone
 from dialnet.functions.times import parse_call_time
@@ -59,9 +59,12 @@ def streaming_call_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(spark, f"{root}/table")
 
 
-CLEAN_SCHEMA = StructType.fromDDL(
-    "caller string, callee string, n_calls bigint, duration bigint, first_call timestamp, "
-    "last_call timestamp, dt string")
+CLEAN_SCHEMA = StructType([
+    StructField("caller", StringType()), StructField("callee", StringType()),
+    StructField("n_calls", LongType()), StructField("duration", LongType()),
+    StructField("first_call", TimestampType()), StructField("last_call", TimestampType()),
+    StructField("dt", StringType()),
+])
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
