@@ -16,40 +16,11 @@ from dialnet.operators.graph import both_directions
 from dialnet.session import ensure_checkpoint_dir
 
 
-CHECKPOINT_EVERY = 1
-
-
 def _persist(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-class _Rounds:
-    """Keeps one round's state cached and checkpoints every few rounds.
-
-    Between checkpoints the state is only persisted, so a round costs one
-    job; the periodic checkpoint bounds lineage and recovery work.
-    """
-
-    def __init__(self, every: int = CHECKPOINT_EVERY):
-        self.every = every
-        self.n = 0
-        self.held: list[DataFrame] = []
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Cache a new round; release the round before the previous one.
-
-        The previous round stays cached until the new one has been
-        computed from it by the caller's next action.
-        """
-        self.n += 1
-        out = _persist(df) if self.n % self.every == 0 else df.persist()
-        self.held.append(out)
-        while len(self.held) > 2:
-            self.held.pop(0).unpersist()
-        return out
-
-
 def _scalar(df: DataFrame, expr) -> float:
     value = df.agg(expr.alias("_v")).first()["_v"]
     return 0.0 if value is None else value
@@ -64,21 +35,21 @@ def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds:
     """
     nb = _persist(both_directions(canonical))
     labels = _persist(vertices.select("id", F.col("id").alias("comp")))
-    rounds = _Rounds()
     for _ in range(max_rounds):
         msgs = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
-                .select("id", "comp"))
-        step = labels.unionByName(msgs).groupBy("id").agg(F.min("comp").alias("comp"))
+                .groupBy("id").agg(F.min("comp").alias("_m")))
+        step = (labels.join(msgs, "id", "left")
+                .select("id", F.col("comp").alias("_old"),
+                        F.least("comp", F.coalesce("_m", "comp")).alias("comp")))
         jump = step.select(F.col("id").alias("_j"), F.col("comp").alias("_jc"))
         step = (step.join(jump, step["comp"] == jump["_j"], "left")
-                .select("id", F.least("comp", F.coalesce("_jc", "comp")).alias("comp")))
-        step = rounds.keep(step)
-        changed = (step.join(labels.withColumnRenamed("comp", "_old"), "id")
-                   .where(F.col("comp") != F.col("_old")).limit(1).count())
-        labels = step
+                .select("id", "_old", F.least("comp", F.coalesce("_jc", "comp")).alias("comp")))
+        step = _persist(step)
+        # Labels only decrease, so a round changed something iff some label dropped.
+        changed = step.where(F.col("comp") < F.col("_old")).limit(1).count()
+        labels = step.drop("_old")
         if changed == 0:
             break
-
     return labels.select("id", F.col("comp").alias("component"))
 
 
@@ -93,7 +64,6 @@ def multi_source_bfs(vertices: DataFrame, canonical: DataFrame, sources: DataFra
     frontier = _persist(sources.select("id").distinct()
                         .select("id", F.lit(0).alias("hops"), F.col("id").alias("nearest")))
     visited = frontier
-    rounds = _Rounds()
     for _ in range(max_rounds):
         if frontier.limit(1).count() == 0:
             break
@@ -102,7 +72,7 @@ def multi_source_bfs(vertices: DataFrame, canonical: DataFrame, sources: DataFra
                    .agg(F.min("hops").alias("hops"), F.min("nearest").alias("nearest"))
                    .select("id", (F.col("hops") + 1).alias("hops"), "nearest"))
         frontier = _persist(reached.join(visited.select("id"), "id", "left_anti"))
-        visited = rounds.keep(visited.unionByName(frontier))
+        visited = _persist(visited.unionByName(frontier))
 
     return (vertices.select("id").join(visited, "id", "left")
             .select("id", F.col("hops").cast("int").alias("hops"), "nearest"))
@@ -125,12 +95,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         return vertices.select("id", F.lit(0.0).alias("rank"))
     ranks = _persist(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dmass = _scalar(ranks.where("dangling"), F.sum("rank"))
-    rounds = _Rounds()
     for _ in range(max_rounds):
         contrib = (ranks.join(w, ranks["id"] == w["src"])
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_c")))
         base = (1.0 - damping) / n + damping * dmass / n
-        new = rounds.keep(ranks.select("id", "dangling", F.col("rank").alias("_old"))
+        new = _persist(ranks.select("id", "dangling", F.col("rank").alias("_old"))
                           .join(contrib, "id", "left")
                           .select("id", "dangling", "_old",
                                   (F.lit(base) + damping * F.coalesce("_c", F.lit(0.0))).alias("rank")))
@@ -164,12 +133,11 @@ def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFr
                      F.col("_deg").isNull().alias("isolated")))
     ranks = _persist(state.withColumn("rank", F.when(F.col("is_src"), F.lit(1.0 / k)).otherwise(F.lit(0.0))))
     iso = _scalar(ranks.where("isolated"), F.sum("rank"))
-    rounds = _Rounds()
     for _ in range(max_rounds):
         contrib = (ranks.join(w, ranks["id"] == w["u"])
                    .groupBy(F.col("v").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_c")))
         restart = F.when(F.col("is_src"), F.lit(((1.0 - damping) + damping * iso) / k)).otherwise(F.lit(0.0))
-        new = rounds.keep(ranks.select("id", "is_src", "isolated", F.col("rank").alias("_old"))
+        new = _persist(ranks.select("id", "is_src", "isolated", F.col("rank").alias("_old"))
                           .join(contrib, "id", "left")
                           .select("id", "is_src", "isolated", "_old",
                                   (restart + damping * F.coalesce("_c", F.lit(0.0))).alias("rank")))
@@ -193,7 +161,6 @@ def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     nb = _persist(both_directions(canonical))
     est = _persist(nb.groupBy("id").agg(F.count(F.lit(1)).alias("core")))
-    rounds = _Rounds()
     for _ in range(max_rounds):
         e_self = est.withColumnRenamed("core", "_own")
         e_nbr = est.select(F.col("id").alias("nbr"), F.col("core").alias("_nc"))
@@ -204,10 +171,10 @@ def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         wdw = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = (vals.withColumn("_ge", F.sum("_cnt").over(wdw))
              .groupBy("id").agg(F.max(F.least("x", "_ge")).alias("core")))
-        new = rounds.keep(h)
-        changed = (new.join(est.withColumnRenamed("core", "_old"), "id")
-                   .where(F.col("core") != F.col("_old")).limit(1).count())
-        est = new
+        new = _persist(h.join(est.withColumnRenamed("core", "_old"), "id"))
+        # Estimates never increase, so a round changed something iff one dropped.
+        changed = new.where(F.col("core") < F.col("_old")).limit(1).count()
+        est = new.drop("_old")
         if changed == 0:
             break
     return est.select("id", F.col("core").cast("int").alias("core"))
@@ -222,11 +189,10 @@ def label_propagation(canonical: DataFrame, rounds: int = 10) -> DataFrame:
     """
     nb = _persist(both_directions(canonical))
     labels = _persist(nb.select("id").distinct().withColumn("label", F.col("id")))
-    kept = _Rounds()
     for _ in range(rounds):
         votes = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
                  .groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n")))
         best = (votes.groupBy("id")
                 .agg(F.max_by("label", F.struct("_n", -F.col("label"))).alias("label")))
-        labels = kept.keep(best)
+        labels = _persist(best)
     return labels.select("id", F.col("label").alias("community"))

@@ -40,7 +40,8 @@ class UserGraph:
     edges: DataFrame           # (src, dst, weight) both ends users
 
     def canonical(self) -> DataFrame:
-        return G.canonical_edges(self.edges)
+        cached = getattr(self, "_canonical", None)
+        return cached if cached is not None else G.canonical_edges(self.edges)
 
     def triangles(self) -> DataFrame:
         return T.list_triangles(self.canonical())
@@ -49,6 +50,18 @@ class UserGraph:
         rows = T.corner_rows(self.triangles())
         return T.doubled(rows) if doubled else rows
 
+    def materialized(self) -> "UserGraph":
+        """The same graph with its tables checkpointed once.
+
+        Iterative algorithms read the graph in every round; materialising
+        it first keeps each round from re-deriving it from the snapshot.
+        """
+        from dialnet.operators.iterative import _persist
+        g = UserGraph(self.labels, _persist(self.all_edges), self.all_vertices, _persist(self.vertices),
+                      _persist(self.edges))
+        g._canonical = _persist(G.canonical_edges(g.edges))
+        return g
+
 
 def build(calls: DataFrame, accounts: DataFrame, blacklist: DataFrame, *,
           snapshot: str = SNAPSHOT, cutoff=LABEL_CUTOFF, min_duration: int = MIN_DURATION) -> UserGraph:
