@@ -41,19 +41,28 @@ def symmetric_calls(links: DataFrame) -> DataFrame:
     return links.select(F.inline(both), "ts")
 
 
-def first_links(links: DataFrame) -> DataFrame:
-    """Earliest link time of every pair, as (src, dst, ts) in both directions.
+def pair_first_times(links: DataFrame) -> DataFrame:
+    """(x, y, ts): earliest link time per unordered pair, x < y.
 
-    Aggregates on the unordered pair first (map-side partial minimum over
-    the raw rows), then emits both orientations of the much smaller result.
+    A map-side partial minimum over the raw rows, so repeats and both
+    directions of a pair fold before the shuffle.
     """
     lo, hi = F.least("caller", "callee"), F.greatest("caller", "callee")
-    pairs = links.groupBy(lo.alias("x"), hi.alias("y")).agg(F.min("ts").alias("ts"))
+    return links.groupBy(lo.alias("x"), hi.alias("y")).agg(F.min("ts").alias("ts"))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """(src, dst, ts): each unordered pair in both orientations."""
     both = F.array(F.struct(F.col("x").alias("src"), F.col("y").alias("dst")),
                    F.struct(F.col("y").alias("src"), F.col("x").alias("dst")))
     return pairs.select(F.inline(both), "ts")
 
 
+def first_links(links: DataFrame) -> DataFrame:
+    """Earliest link time of every pair, as (src, dst, ts) in both directions."""
+    return both_ways(pair_first_times(links))
+
+
 def contacts_before(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Point-in-time contacts: (phone, contact, cutoff).
 
@@ -118,8 +127,9 @@ def pooled_closed_sets(candidates: DataFrame, links: DataFrame) -> DataFrame:
             .select("contact", "cutoff", "members", F.size("members").cast("long").alias("size")))
 
 
-def calls_touching_phones(rows: DataFrame, phones: DataFrame) -> DataFrame:
-    """Rows whose caller or callee is in ``phones`` (exact strings).
+def calls_touching_phones(rows: DataFrame, phones: DataFrame,
+                          ends: tuple[str, str] = ("caller", "callee")) -> DataFrame:
+    """Rows whose first or second end column is in ``phones`` (exact strings).
 
     Two left joins against the distinct phone set flag each end; neither
     can duplicate a row, and exact repeats of the input stay.
@@ -127,8 +137,8 @@ def calls_touching_phones(rows: DataFrame, phones: DataFrame) -> DataFrame:
     p = phones.where(F.col("phone").isNotNull()).select("phone").distinct()
     a = p.select(F.col("phone").alias("_pa"))
     b = p.select(F.col("phone").alias("_pb"))
-    j = (rows.join(a, rows["caller"] == a["_pa"], "left")
-             .join(b, F.col("callee") == b["_pb"], "left"))
+    j = (rows.join(a, rows[ends[0]] == a["_pa"], "left")
+             .join(b, F.col(ends[1]) == b["_pb"], "left"))
     return j.where(F.col("_pa").isNotNull() | F.col("_pb").isNotNull()).select(*rows.columns)
 
 

@@ -38,7 +38,7 @@ COHORT_SIZE = 500
 @dataclass
 class CohortOverlap:
     seeds: DataFrame       # (phone, cutoff, cohort), one per phone
-    timed: DataFrame       # (caller, callee, ts) qualifying link rows
+    timed: DataFrame       # (caller, callee, ts) qualifying link rows (lazy; incident calls only)
     links: DataFrame       # (src, dst, ts) earliest per ordered pair
     contacts: DataFrame    # (phone, contact, cutoff)
 
@@ -51,12 +51,29 @@ class CohortOverlap:
                         F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
+def usable_rows(calls: DataFrame, snapshot: str = SNAPSHOT, folded: bool = False) -> DataFrame:
+    """(caller, callee, ts): usable rows of the snapshot at their last-call time."""
+    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "last_call")
+    return C.usable_links(C.timed_calls(snap, "last_call", folded=folded))
+
+
 def cohort_links(calls: DataFrame, accounts: DataFrame, snapshot: str = SNAPSHOT,
                  folded: bool = False) -> DataFrame:
     """(caller, callee, ts): usable rows touching a registered phone."""
-    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "last_call")
-    timed = C.usable_links(C.timed_calls(snap, "last_call", folded=folded))
-    return C.calls_touching_phones(timed, accounts.select(F.col("phone_no").alias("phone")))
+    return C.calls_touching_phones(usable_rows(calls, snapshot, folded),
+                                   accounts.select(F.col("phone_no").alias("phone")))
+
+
+def cohort_first_links(calls: DataFrame, accounts: DataFrame, snapshot: str = SNAPSHOT,
+                       folded: bool = False) -> DataFrame:
+    """(src, dst, ts): earliest qualifying link per pair, both directions.
+
+    Whether a row touches a registered phone depends only on its pair, so
+    the registry test runs on the per-pair minimum rather than on every row.
+    """
+    pairs = C.pair_first_times(usable_rows(calls, snapshot, folded))
+    registered = accounts.select(F.col("phone_no").alias("phone"))
+    return C.both_ways(C.calls_touching_phones(pairs, registered, ends=("x", "y")))
 
 
 def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
@@ -71,7 +88,7 @@ def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
     if cohort_size is not None:
         seeds = F.broadcast(seeds)
     timed = cohort_links(calls, accounts, snapshot, folded)
-    links = C.first_links(timed)
+    links = cohort_first_links(calls, accounts, snapshot, folded)
     contacts = C.contacts_before(seeds.select("phone", "cutoff"), links)
     return CohortOverlap(seeds, timed, links, contacts)
 
