@@ -155,3 +155,27 @@ def incident_calls(seeds: DataFrame, timed: DataFrame) -> DataFrame:
     s = seeds.select(F.col("phone"), F.col("cutoff"))
     j = ends.join(s, (ends["_end"] == s["phone"]) & (ends["ts"] < s["cutoff"]), "inner")
     return j.select("phone", "caller", "callee", "ts")
+
+
+def degrees_before(queries: DataFrame, links: DataFrame) -> DataFrame:
+    """(phone, cutoff, degree): |N(phone, cutoff)| for many (phone, cutoff) queries.
+
+    ``links`` is a ``first_links`` table (one row per ordered pair).  The
+    count is split into whole days before the cutoff's day, taken from
+    per-(phone, day) counts, and the links on the cutoff's own day, found by
+    an equi-join on (phone, day).  A query therefore touches at most one
+    row per active day plus one day of links, never a hub's whole
+    neighbourhood.
+    """
+    q = queries.select("phone", "cutoff").distinct().withColumn("_qday", F.to_date("cutoff"))
+    daily = (links.groupBy("src", F.to_date("ts").alias("_day"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    earlier = (q.join(daily, (q["phone"] == daily["src"]) & (daily["_day"] < q["_qday"]), "inner")
+               .groupBy("phone", "cutoff").agg(F.sum("_n").alias("_a")))
+    day_links = links.select("src", F.to_date("ts").alias("_day"), "ts")
+    same_day = (q.join(day_links, (q["phone"] == day_links["src"]) & (q["_qday"] == day_links["_day"])
+                       & (day_links["ts"] < q["cutoff"]), "inner")
+                .groupBy("phone", "cutoff").agg(F.count(F.lit(1)).alias("_b")))
+    return (q.join(earlier, ["phone", "cutoff"], "left").join(same_day, ["phone", "cutoff"], "left")
+            .select("phone", "cutoff",
+                    (F.coalesce("_a", F.lit(0)) + F.coalesce("_b", F.lit(0))).cast("long").alias("degree")))

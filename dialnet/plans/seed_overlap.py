@@ -161,10 +161,8 @@ def overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The largest pooled neighbourhood is counted, never materialised.
     """
     run_ = _build(spark, data_dir)
-    tb = C.pooled_cutoffs(run_.candidates)
-    sizes = (tb.join(run_.links, (tb["contact"] == run_.links["src"])
-                     & (run_.links["ts"] < tb["cutoff"]), "left")
-             .groupBy("contact").agg((F.count("dst") + 1).alias("size")))
+    tb = C.pooled_cutoffs(run_.candidates).withColumnRenamed("contact", "phone")
+    sizes = C.degrees_before(tb, run_.links).select((F.col("degree") + 1).alias("size"))
     null = F.lit(None).cast("long")
     # Three one-row aggregates stacked and folded into one row.
     parts = (run_.contacts.agg(F.count(F.lit(1)).alias("a")).select("a", null.alias("b"), null.alias("c"))
@@ -184,9 +182,10 @@ def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame
     """
     run_ = _build(spark, data_dir)
     shared = run_.shared()
-    hop_sizes = (run_.candidates.join(run_.links, (run_.candidates["contact"] == run_.links["src"])
-                                      & (run_.links["ts"] < run_.candidates["cutoff"]), "left")
-                 .groupBy("phone", "contact").agg((F.count("dst") + 1).alias("_m")))
+    asked = run_.candidates.select(F.col("contact").alias("phone"), "cutoff")
+    member_sizes = C.degrees_before(asked, run_.links).select(
+        F.col("phone").alias("contact"), "cutoff", (F.col("degree") + 1).alias("_m"))
+    hop_sizes = run_.candidates.join(member_sizes, ["contact", "cutoff"]).select("phone", "contact", "_m")
     j = shared.join(hop_sizes, ["phone", "contact"])
     return j.select("phone", "contact",
                     (F.col("shared") / (F.col("degree") + F.col("_m") - F.col("shared"))).alias("jaccard_est"))

@@ -102,3 +102,25 @@ def test_components_and_hops(graph):
 def test_core_numbers(graph):
     core = {r["id"]: r["core"] for r in I.core_numbers(graph.canonical()).collect()}
     assert core == {1: 2, 2: 2, 3: 2, 4: 2}
+
+
+def test_degrees_before_matches_brute_force(spark):
+    import datetime as dt
+    from dialnet.operators.contacts import degrees_before, first_links
+    t = dt.datetime
+    # Made-up links around a cutoff of 2017-08-10 12:00: earlier days, the
+    # same day before, at and after the cutoff, and links of another phone.
+    rows = [("a", "b", t(2017, 8, 1, 9)), ("a", "c", t(2017, 8, 10, 11, 59, 59)), ("a", "d", t(2017, 8, 10, 12)),
+            ("a", "e", t(2017, 8, 10, 13)), ("e", "a", t(2017, 7, 1)), ("a", "f", t(2016, 1, 1)),
+            ("g", "h", t(2017, 8, 9))]
+    links = first_links(spark.createDataFrame(rows, "caller string, callee string, ts timestamp"))
+    queries = spark.createDataFrame([("a", t(2017, 8, 10, 12)), ("a", t(2017, 8, 1)), ("g", t(2020, 1, 1)),
+                                     ("z", t(2020, 1, 1)), ("h", t(2017, 8, 9))], "phone string, cutoff timestamp")
+    got = {(r["phone"], r["cutoff"]): r["degree"] for r in degrees_before(queries, links).collect()}
+    edges = {}
+    for a, b, ts in rows:
+        for x, y in ((a, b), (b, a)):
+            edges[(x, y)] = min(ts, edges.get((x, y), ts))
+    want = {(p, c): sum(1 for (x, _), ts in edges.items() if x == p and ts < c) for p, c in
+            [(r["phone"], r["cutoff"]) for r in queries.collect()]}
+    assert got == want
