@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from dialnet.functions.phones import numeric_id, numeric_id_reason
 
 
+def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Rows whose two endpoints differ (null endpoints are dropped too)."""
+    return edges.where(F.col(src) != F.col(dst))
+
+
 def call_edges(snapshot: DataFrame, min_duration: int = 10) -> DataFrame:
     """(src, dst, weight): rows with duration > min_duration and numeric ends.
 
@@ -22,7 +27,7 @@ def call_edges(snapshot: DataFrame, min_duration: int = 10) -> DataFrame:
     e = (snapshot.where(F.col("duration") > F.lit(min_duration))
          .select(numeric_id("caller").alias("src"), numeric_id("callee").alias("dst"),
                  F.col("n_calls").alias("weight")))
-    return e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    return drop_self_loops(e.where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
 
 
 def call_row_rejects(calls: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def induced_subgraph(vertices: DataFrame, edges: DataFrame,
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """(src, dst) simple undirected edges with src < dst; loops removed."""
-    return (edges.where(F.col("src") != F.col("dst"))
+    return (drop_self_loops(edges)
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct())
 

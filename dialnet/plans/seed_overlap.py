@@ -174,6 +174,23 @@ def overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.coalesce(F.max("c"), F.lit(0)).cast("long").alias("max_members"))
 
 
+def seed_overlap_best_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(phone, contact, shared, degree, score): the contact behind each score.
+
+    For every seed with a candidate, the candidate with the largest shared
+    count (the smallest phone string on a tie), so an analyst can see which
+    single contact knows most of the seed's circle.
+    """
+    shared = _build(spark, data_dir).shared()
+    best = (shared.groupBy("phone")
+            .agg(F.max("shared").alias("_top"))
+            .join(shared, "phone")
+            .where(F.col("shared") == F.col("_top"))
+            .groupBy("phone", "shared", "degree").agg(F.min("contact").alias("contact")))
+    return best.select("phone", "contact", "shared", F.col("degree").cast("long").alias("degree"),
+                       (F.col("shared") / F.col("degree")).alias("score"))
+
+
 def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, contact, jaccard_est): similarity of seed set and closed set.
 
@@ -297,6 +314,16 @@ SELECT (SELECT count(*) FROM n) AS seed_contacts,
        (SELECT count(DISTINCT contact) FROM cand) AS registered_contacts,
        (SELECT coalesce(max(size), 0) FROM sizes) AS max_members"""
 
+SEED_OVERLAP_BEST_CONTACT_SQL = _seed_ctes() + """,
+sh AS (SELECT c.phone, c.contact, 1 + count(n2.contact) AS shared
+       FROM cand c LEFT JOIN e ON e.src = c.contact AND e.ts < c.cutoff
+       LEFT JOIN n n2 ON n2.phone = c.phone AND n2.contact = e.dst
+       GROUP BY 1, 2),
+top AS (SELECT phone, max(shared) AS m FROM sh GROUP BY phone)
+SELECT sh.phone, min(sh.contact) AS contact, sh.shared, d.d AS degree, sh.shared / d.d AS score
+FROM sh JOIN top ON top.phone = sh.phone AND sh.shared = top.m JOIN deg d ON d.phone = sh.phone
+GROUP BY sh.phone, sh.shared, d.d"""
+
 APPROX_SEED_CONTACT_JACCARD_SQL = _seed_ctes() + """,
 hop AS (SELECT c.phone, c.contact, e.dst AS other FROM cand c JOIN e ON e.src = c.contact AND e.ts < c.cutoff),
 sh AS (SELECT c.phone, c.contact,
