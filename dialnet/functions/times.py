@@ -1,27 +1,41 @@
 """Call-time and cutoff parsing.
 
-Call times are stored as ``yyyyMMddHHmmss`` digits in a bigint, wall clock
-without a zone; the session runs in UTC so they are read as UTC.
+Call times are stored as ``yyyyMMddHHmmss`` digits in a bigint: wall clock
+without a zone, read as UTC.  Parsing builds the instant from its fields
+with an explicit UTC zone, so results do not depend on the session's time
+zone.  Invalid dates and times (month 13, 30 February, second 60) give null.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CALL_TIME_PATTERN = "yyyyMMddHHmmss"
-CUTOFF_PATTERN = "yyyy-MM-dd HH:mm:ss"
+UTC = _dt.timezone.utc
+CALL_TIME_PATTERN = r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})\z"
+CUTOFF_PATTERN = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+
+
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def _digits(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    s = c.cast("string")
-    return F.when(s.rlike(r"\A[0-9]{14}\z"), s)
+def _utc_from_text(s: Column, pattern: str, month: Column | None = None,
+                   second: Column | None = None) -> Column:
+    """Instant from six captured fields of ``s``; optional field overrides."""
+    def part(i: int) -> Column:
+        return F.regexp_extract(s, pattern, i).cast("int")
+    mon = part(2) if month is None else month
+    sec = part(6) if second is None else second
+    ts = F.try_make_timestamp(part(1), mon, part(3), part(4), part(5), sec.cast("decimal(8,6)"), F.lit("UTC"))
+    return F.when(s.rlike(pattern) & (sec < 60), ts)
 
 
 def parse_call_time(col: Column | str) -> Column:
-    """14 digits forming a real date and time, else null."""
-    return F.try_to_timestamp(_digits(col), F.lit(CALL_TIME_PATTERN))
+    """14 digits forming a real date and time (UTC), else null."""
+    return _utc_from_text(_col(col).cast("string"), CALL_TIME_PATTERN)
 
 
 def parse_call_time_folded(col: Column | str) -> Column:
@@ -31,12 +45,16 @@ def parse_call_time_folded(col: Column | str) -> Column:
     20170815123045 become 2017-01-15 12:30:00.  Values that are still no
     valid time after folding give null.
     """
-    s = _digits(col)
-    folded = F.concat(F.substring(s, 1, 4), F.lit("01"), F.substring(s, 7, 6), F.lit("00"))
-    return F.try_to_timestamp(folded, F.lit(CALL_TIME_PATTERN))
+    return _utc_from_text(_col(col).cast("string"), CALL_TIME_PATTERN, month=F.lit(1), second=F.lit(0))
 
 
 def parse_cutoff(col: Column | str) -> Column:
-    """A ``yyyy-MM-dd HH:mm:ss`` text as a UTC timestamp, else null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(c, F.lit(CUTOFF_PATTERN))
+    """A ``yyyy-MM-dd HH:mm:ss`` text as a UTC instant, else null."""
+    return _utc_from_text(_col(col), CUTOFF_PATTERN)
+
+
+def utc(value: _dt.datetime | str) -> _dt.datetime:
+    """A parameter time as an aware UTC datetime (naive values are UTC)."""
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    return value if value.tzinfo else value.replace(tzinfo=UTC)

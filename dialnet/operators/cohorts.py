@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialnet.functions.phones import digit_id, trim_phone
+from dialnet.functions.times import utc
 
 TimeLike = _dt.datetime | str
 
 
 def _ts(value: TimeLike):
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    return F.lit(value)
+    """A parameter time as a literal instant; naive values are UTC."""
+    return F.lit(utc(value))
 
 
 def as_of(df: DataFrame, time_col: str, cutoff: TimeLike) -> DataFrame:

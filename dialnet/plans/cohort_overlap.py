@@ -30,8 +30,8 @@ from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20171008"
-WINDOW_START = dt.datetime(2017, 8, 1)
-WINDOW_END = dt.datetime(2017, 9, 1)
+WINDOW_START = dt.datetime(2017, 8, 1, tzinfo=dt.timezone.utc)
+WINDOW_END = dt.datetime(2017, 9, 1, tzinfo=dt.timezone.utc)
 COHORT_SIZE = 500
 
 

@@ -34,7 +34,7 @@ from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20171008"
-REGISTERED_BEFORE = dt.datetime(2017, 8, 1)
+REGISTERED_BEFORE = dt.datetime(2017, 8, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass

@@ -27,7 +27,7 @@ from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20170606"
-LABEL_CUTOFF = dt.datetime(2017, 6, 7)
+LABEL_CUTOFF = dt.datetime(2017, 6, 7, tzinfo=dt.timezone.utc)
 MIN_DURATION = 10
 
 

@@ -124,3 +124,17 @@ def test_degrees_before_matches_brute_force(spark):
     want = {(p, c): sum(1 for (x, _), ts in edges.items() if x == p and ts < c) for p, c in
             [(r["phone"], r["cutoff"]) for r in queries.collect()]}
     assert got == want
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf01):
+    from tests.compare import spark_rows
+    base = spark_rows(SO.seed_overlap_job(spark, sf01))
+    cohort = spark_rows(CO.cohort_overlap_job(spark, sf01))
+    labels = spark_rows(UG.user_graph_vertices_job(spark, sf01))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert spark_rows(SO.seed_overlap_job(spark, sf01)) == base
+        assert spark_rows(CO.cohort_overlap_job(spark, sf01)) == cohort
+        assert spark_rows(UG.user_graph_vertices_job(spark, sf01)) == labels
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
