@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -95,3 +96,26 @@ def test_ingest_rerun_replaces_only_loaded_days(spark, sf01, scratch):
     back = read_clean_table(spark, table)
     assert spark_rows(back) == spark_rows(clean)
     assert bad.count() == calls.where(F.col("caller").isNull() | F.col("callee").isNull()).count()
+
+
+def java_double(x: float) -> str:
+    """Java's Double.toString layout for finite doubles, written out for the test.
+
+    Plain decimals for 1e-3 <= |x| < 1e7, otherwise the shortest digits as
+    d.ddd followed by E and the exponent.
+    """
+    if x == 0:
+        return "0.0"
+    if 1e-3 <= abs(x) < 1e7:
+        return repr(x)
+    sign, digits, exponent = Decimal(repr(x)).normalize().as_tuple()
+    ds = "".join(map(str, digits))
+    return f"{'-' if sign else ''}{ds[0]}.{ds[1:] or '0'}E{len(ds) - 1 + exponent}"
+
+
+def test_score_lines_format_independently(spark, sf01):
+    scores = SO.seed_overlap_job(spark, sf01).collect()
+    want = {f"({r['phone']},{java_double(r['score'])})" for r in scores}
+    got = {r["line"] for r in SO.score_lines(spark, sf01).collect()}
+    assert got == want
+    assert java_double(0.0004) == "4.0E-4" and java_double(1 / 3) == "0.3333333333333333"
