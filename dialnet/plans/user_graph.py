@@ -51,15 +51,14 @@ class UserGraph:
         return T.doubled(rows) if doubled else rows
 
     def materialized(self) -> "UserGraph":
-        """The same graph with its tables checkpointed once.
+        """The same graph with its user vertices and simple edges checkpointed.
 
-        Iterative algorithms read the graph in every round; materialising
-        it first keeps each round from re-deriving it from the snapshot.
+        Iterative algorithms read these in every round; materialising them
+        first keeps each round from re-deriving them from the snapshot.
         """
         from dialnet.operators.iterative import _persist
-        g = UserGraph(self.labels, _persist(self.all_edges), self.all_vertices, _persist(self.vertices),
-                      _persist(self.edges))
-        g._canonical = _persist(G.canonical_edges(g.edges))
+        g = UserGraph(self.labels, self.all_edges, self.all_vertices, _persist(self.vertices), self.edges)
+        g._canonical = _persist(G.canonical_edges(self.edges))
         return g
 
 
