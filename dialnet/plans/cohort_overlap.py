@@ -135,6 +135,13 @@ def all_account_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, cohort_size=None).scores()
 
 
+def run_all_account_scores(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
+    """Score every August account and write the scores as a parquet table."""
+    from dialnet.sources.sinks import write_table
+    write_table(all_account_overlap_scores(spark, data_dir), table_path)
+    return spark.read.parquet(table_path)
+
+
 def cohort_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: accounts, with_contacts, mean_score, full_cover, max_degree."""
     s = all_account_overlap_scores(spark, data_dir)

@@ -23,3 +23,11 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = True) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text output back as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a result table as parquet; fails if the folder already exists."""
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
