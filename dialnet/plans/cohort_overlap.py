@@ -166,7 +166,7 @@ def seed_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_cohorts(t.accounts, t.blacklist, WINDOW_START, WINDOW_END, COHORT_SIZE)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 def _cohort_ctes(capped: bool = True, folded: bool = False) -> str:
     ts = Q.call_time_folded("last_call") if folded else Q.call_time("last_call")

@@ -228,7 +228,7 @@ def calls_touching_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  t.accounts.select(F.col("phone_no").alias("phone")))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 SNAPSHOT_SCAN_SQL = "SELECT caller, callee, first_call FROM call_pairs WHERE dt = '20171008'"
 

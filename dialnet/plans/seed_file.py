@@ -24,7 +24,7 @@ def duplicate_seed_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.latest_seed_per_phone(S.parse_seed_lines(Tables(spark, data_dir).seed_lines))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 def _ctes() -> str:
     return "WITH " + Q.SEED_ROWS

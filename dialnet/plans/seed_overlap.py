@@ -244,7 +244,7 @@ def call_time_parse_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed_times(spark, data_dir, parse_call_time_folded)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 def _seed_ctes(folded: bool = False) -> str:
     ts = Q.call_time_folded("first_call") if folded else Q.call_time("first_call")

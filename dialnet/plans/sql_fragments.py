@@ -1,4 +1,4 @@
-"""DuckDB expressions used by the reference SQL of the jobs.
+"""DuckDB expressions used by the SQL statements of the job results.
 
 The SQL constants next to each job state its result over views named
 ``call_pairs``, ``accounts``, ``blacklist`` and ``seed_lines``; the tests run

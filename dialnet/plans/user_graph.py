@@ -260,7 +260,7 @@ def similar_user_pairs(spark: SparkSession, data_dir: str, min_common: int = 3)
                     (F.col("common") / (F.col("_dx") + F.col("_dy") - F.col("common"))).alias("jaccard"))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 def _graph_ctes() -> str:
     return f"""WITH users AS (SELECT DISTINCT {Q.digit_id('phone_no')} AS id FROM accounts

@@ -7,7 +7,7 @@ written) and its second field reads as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialnet.functions.times import parse_cutoff
@@ -24,7 +24,7 @@ def _fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_short(df: DataFrame) -> F.Column:
+def _is_short() -> F.Column:
     return (F.col("line").isNull() | (F.col("_n") < 5) | F.coalesce(F.col("_phone") == "", F.lit(True)))
 
 
@@ -40,7 +40,7 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
     (the header line gives such a row).
     """
     f = _fields(lines)
-    return (f.where(~_is_short(f))
+    return (f.where(~_is_short())
              .select(F.col("_phone").alias("phone"), F.col("_uuid").alias("uuid"),
                      parse_cutoff("_cutoff").alias("cutoff")))
 
@@ -48,7 +48,7 @@ def parse_seed_lines(lines: DataFrame) -> DataFrame:
 def seed_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot serve as seeds, with reason 'short' or 'bad_cutoff'."""
     f = _fields(lines)
-    reason = (F.when(_is_short(f), F.lit("short"))
+    reason = (F.when(_is_short(), F.lit("short"))
                .when(parse_cutoff("_cutoff").isNull(), F.lit("bad_cutoff")))
     return f.select("line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -78,5 +78,3 @@ def seed_cutoffs(lines: DataFrame) -> DataFrame:
     return usable_seeds(lines).groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
 
 
-__all__ = ["read_seed_text", "parse_seed_lines", "seed_line_rejects", "usable_seeds",
-           "latest_seed_per_phone", "seed_cutoffs", "Window"]
