@@ -13,10 +13,12 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = True) -> None:
     """Write a one-column string DataFrame as text.
 
     ``single_file`` gathers the lines into one part file, as downstream
-    consumers of the job outputs expect.  The lines are already small
-    formatted rows at that point; large exports should pass False.
+    consumers of the job outputs expect.  It shuffles the finished lines to
+    one writer (``repartition(1)``) so that everything upstream still runs
+    in parallel; a ``coalesce(1)`` would pull the whole computation into a
+    single task.  Very large exports should pass False.
     """
-    out = lines.coalesce(1) if single_file else lines
+    out = lines.repartition(1) if single_file else lines
     out.write.mode("errorifexists").text(path)
 
 
