@@ -48,7 +48,9 @@ def shared_counts(candidates: DataFrame, contacts: DataFrame, links: DataFrame,
     ``first_links`` table (src, dst, ts), one row per ordered pair.
     """
     deg_a = seed_degrees(contacts)
-    deg_b = link_degrees(links).withColumnRenamed("src", "_b")
+    # Degrees are only needed for candidates: filter the links to them first.
+    wanted = candidates.select(F.col("contact").alias("src")).distinct()
+    deg_b = link_degrees(links.join(wanted, "src", "left_semi")).withColumnRenamed("src", "_b")
     cand = (candidates.select("phone", "contact", F.col(candidate_cutoff).alias("_tb"))
             .join(deg_a, "phone")
             .join(deg_b, F.col("contact") == F.col("_b"), "left")
