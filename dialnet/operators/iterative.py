@@ -161,17 +161,16 @@ def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     nb = _persist(both_directions(canonical))
     est = _persist(nb.groupBy("id").agg(F.count(F.lit(1)).alias("core")))
+    wdw = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
     for _ in range(max_rounds):
-        e_self = est.withColumnRenamed("core", "_own")
-        e_nbr = est.select(F.col("id").alias("nbr"), F.col("core").alias("_nc"))
-        vals = (nb.join(e_nbr, "nbr").join(e_self, "id")
-                .select("id", "_own", F.least("_nc", "_own").alias("x"))
-                .groupBy("id", "_own", "x").agg(F.count(F.lit(1)).alias("_cnt")))
-        # c(x) = number of neighbours with estimate >= x; h = max_x min(x, c(x)).
-        wdw = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        e_nbr = est.select(F.col("id").alias("nbr"), F.col("core").alias("x"))
+        vals = nb.join(e_nbr, "nbr").groupBy("id", "x").agg(F.count(F.lit(1)).alias("_cnt"))
+        # c(x) = neighbours with estimate >= x; h = max_x min(x, c(x)).  Capping
+        # h by the vertex's own estimate equals capping every value first.
         h = (vals.withColumn("_ge", F.sum("_cnt").over(wdw))
-             .groupBy("id").agg(F.max(F.least("x", "_ge")).alias("core")))
-        new = _persist(h.join(est.withColumnRenamed("core", "_old"), "id"))
+             .groupBy("id").agg(F.max(F.least("x", "_ge")).alias("_h")))
+        new = _persist(est.withColumnRenamed("core", "_old").join(h, "id")
+                       .select("id", "_old", F.least("_old", "_h").alias("core")))
         # Estimates never increase, so a round changed something iff one dropped.
         changed = new.where(F.col("core") < F.col("_old")).limit(1).count()
         est = new.drop("_old")
