@@ -70,11 +70,12 @@ def contact_growth(calls: DataFrame, dts: tuple[str, str, str]) -> DataFrame:
     """(caller, c_<d1>, c_<d2>, c_<d3>, new_<d3>) distinct callee counts.
 
     ``new`` counts callees of the last snapshot absent from the middle one.
-    A single pass: flags per (caller, callee), then counts per caller.
+    Every caller with a qualifying row in any snapshot gets a row.  A single
+    pass: flags per (caller, callee), then counts per caller.
     """
     d1, d2, d3 = dts
     rows = calls.where(F.col("caller").isNotNull() & F.col("callee").isNotNull()
-                       & (F.col("caller") != F.col("callee")) & F.col("dt").isin(*dts))
+                       & (F.col("caller") != F.col("callee")))
     flags = (rows.groupBy("caller", "callee")
              .agg(*[F.max((F.col("dt") == d).cast("int")).alias(f"_{i}") for i, d in enumerate(dts)]))
     return (flags.groupBy("caller")

@@ -263,8 +263,7 @@ FROM call_pairs WHERE dt = '20171008' AND caller IS NOT NULL AND callee IS NOT N
 GROUP BY 1, 2 HAVING min({Q.call_time('first_call')}) IS NOT NULL"""
 
 SNAPSHOT_CONTACT_GROWTH_SQL = """WITH r AS (SELECT DISTINCT caller, callee, dt FROM call_pairs
-           WHERE caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee
-             AND dt IN ('20170606', '20170808', '20171008')),
+           WHERE caller IS NOT NULL AND callee IS NOT NULL AND caller <> callee),
 f AS (SELECT caller, callee, max(dt = '20170606')::INT a, max(dt = '20170808')::INT b, max(dt = '20171008')::INT c
       FROM r GROUP BY 1, 2)
 SELECT caller, sum(a)::BIGINT AS c_0606, sum(b)::BIGINT AS c_0808, sum(c)::BIGINT AS c_1008,
