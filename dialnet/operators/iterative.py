@@ -192,6 +192,6 @@ def label_propagation(canonical: DataFrame, rounds: int = 10) -> DataFrame:
         votes = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
                  .groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n")))
         best = (votes.groupBy("id")
-                .agg(F.max_by("label", F.struct("_n", -F.col("label"))).alias("label")))
+                .agg(F.min_by("label", F.struct(-F.col("_n"), F.col("label"))).alias("label")))
         labels = _persist(best)
     return labels.select("id", F.col("label").alias("community"))
