@@ -138,3 +138,24 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf01):
         assert spark_rows(UG.user_graph_vertices_job(spark, sf01)) == labels
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_extreme_ids_survive_graph_jobs(spark):
+    import datetime as dt
+    from tests.fixtures import ACCOUNT_DDL, BLACKLIST_DDL, calls
+    lo, hi = "-9223372036854775808", "9223372036854775807"
+    # Made-up call rows among extreme and signed ids forming one triangle and a tail.
+    pairs = [(lo, hi), (hi, "+5"), ("+5", lo), ("+5", "-1"), ("-1", " 7")]
+    rows = [(a, b, 1, 30, 20170101000000, 20170101000000, "20170606") for a, b in pairs]
+    t0 = dt.datetime(2017, 1, 1)
+    accounts = spark.createDataFrame([("u1", lo, t0), ("u2", hi, t0), ("u3", "5", t0)], ACCOUNT_DDL)
+    blacklist = spark.createDataFrame([("5", t0)], BLACKLIST_DDL)
+    g = UG.build(calls(spark, rows), accounts, blacklist)
+    assert g.all_edges.count() == 4          # ' 7' is not a numeric id
+    canon = G.canonical_edges(g.all_edges)
+    assert T.list_triangles(canon).count() == 1
+    assert {r["id"]: r["core"] for r in I.core_numbers(canon).collect()}[-1] == 1
+    comm = I.label_propagation(canon).collect()
+    assert len(comm) == 4
+    comp = {r["component"] for r in I.connected_components(G.graph_vertices(canon), canon).collect()}
+    assert comp == {-9223372036854775808}
