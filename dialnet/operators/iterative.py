@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialnet.operators.graph import both_directions
-from dialnet.session import ensure_checkpoint_dir
+from dialnet.session import materialize
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _scalar(df: DataFrame, expr) -> float:

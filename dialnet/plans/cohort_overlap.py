@@ -26,6 +26,7 @@ from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import cohort_seeds, seed_cohorts
 from dialnet.plans import sql_fragments as Q
+from dialnet.session import materialize
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
@@ -88,7 +89,8 @@ def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
     if cohort_size is not None:
         seeds = F.broadcast(seeds)
     timed = cohort_links(calls, accounts, snapshot, folded)
-    links = cohort_first_links(calls, accounts, snapshot, folded)
+    # The reduced pair table is read by every later step: compute it once.
+    links = materialize(cohort_first_links(calls, accounts, snapshot, folded))
     contacts = C.contacts_before(seeds.select("phone", "cutoff"), links)
     return CohortOverlap(seeds, timed, links, contacts)
 

@@ -29,6 +29,7 @@ from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import registered_phones
 from dialnet.plans import sql_fragments as Q
+from dialnet.session import materialize
 from dialnet.sources.seeds import seed_cutoffs
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
@@ -65,13 +66,19 @@ class SeedOverlap:
         return O.max_overlap(self.shared(), degrees, truncate).select("phone", "score")
 
 
+def seed_links(calls: DataFrame, snapshot: str = SNAPSHOT, folded: bool = False) -> DataFrame:
+    """(src, dst, ts): earliest first-call link per pair of one snapshot, both ways."""
+    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "first_call")
+    return C.first_links(C.usable_links(C.timed_calls(snap, "first_call", folded=folded)))
+
+
 def build(seed_lines: DataFrame, calls: DataFrame, accounts: DataFrame, *,
           snapshot: str = SNAPSHOT, registered_before=REGISTERED_BEFORE,
           pooled: bool = False, folded: bool = False) -> SeedOverlap:
     """Assemble the seed overlap relations from raw tables."""
     seeds = seed_cutoffs(seed_lines)
-    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "first_call")
-    links = C.first_links(C.usable_links(C.timed_calls(snap, "first_call", folded=folded)))
+    # The reduced pair table is read by every later step: compute it once.
+    links = materialize(seed_links(calls, snapshot, folded))
     contacts = C.contacts_before(seeds, links)
     candidates = C.restrict_contacts(contacts, registered_phones(accounts, registered_before))
     return SeedOverlap(seeds, links, contacts, candidates, pooled)

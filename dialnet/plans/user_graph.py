@@ -23,6 +23,7 @@ from dialnet.operators import graph as G
 from dialnet.operators import triangles as T
 from dialnet.operators.cohorts import account_labels, as_of
 from dialnet.plans import sql_fragments as Q
+from dialnet.session import materialize
 from dialnet.sources.sinks import write_lines
 from dialnet.sources.tables import Tables
 
@@ -62,11 +63,18 @@ class UserGraph:
         return g
 
 
+def snapshot_edges(calls: DataFrame, snapshot: str = SNAPSHOT, min_duration: int = MIN_DURATION) -> DataFrame:
+    """(src, dst, weight): numeric call edges of one snapshot."""
+    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "n_calls", "duration")
+    return G.call_edges(snap, min_duration)
+
+
 def build(calls: DataFrame, accounts: DataFrame, blacklist: DataFrame, *,
           snapshot: str = SNAPSHOT, cutoff=LABEL_CUTOFF, min_duration: int = MIN_DURATION) -> UserGraph:
     labels = account_labels(accounts, blacklist, cutoff)
-    snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "n_calls", "duration")
-    edges = G.call_edges(snap, min_duration)
+    # The numeric edge list feeds vertices, labels, subgraph and triangles:
+    # compute it from the snapshot once.
+    edges = materialize(snapshot_edges(calls, snapshot, min_duration))
     vertices = G.label_vertices(G.graph_vertices(edges), labels)
     users, user_edges = G.induced_subgraph(vertices, edges)
     return UserGraph(labels, edges, vertices, users, user_edges)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for call times, adaptive
 # execution for partition coalescing and skewed joins (hub numbers).
@@ -60,3 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="dialnet-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used for reduced tables that a job reads several times (link pairs,
+    edge lists, per-round state): the snapshot is scanned once, the copy is
+    disk-only and fault tolerant, and Spark removes it when unreferenced.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,14 +22,17 @@ def test_no_slow_operators(spark, sf01, job):
         assert bad not in plan
 
 
-@pytest.mark.parametrize("job,dt,schema", [
-    (SO.seed_overlap_job, "20171008", "struct<caller:string,callee:string,first_call:bigint,dt:string>"),
-    (CO.cohort_overlap_job, "20171008", "struct<caller:string,callee:string,last_call:bigint,dt:string>"),
-    (UG.user_graph_vertices_job, "20170606",
-     "struct<caller:string,callee:string,duration:bigint,dt:string>"),
-])
-def test_snapshot_filter_and_pruning_reach_the_scan(spark, sf01, job, dt, schema):
-    df = job(spark, sf01)
+@pytest.mark.parametrize("links,dt,schema", [
+    (lambda c, a: SO.seed_links(c), "20171008", "struct<caller:string,callee:string,first_call:bigint,dt:string>"),
+    (lambda c, a: CO.cohort_first_links(c, a), "20171008",
+     "struct<caller:string,callee:string,last_call:bigint,dt:string>"),
+    (lambda c, a: UG.snapshot_edges(c), "20170606",
+     "struct<caller:string,callee:string,n_calls:bigint,duration:bigint,dt:string>"),
+], ids=["seed_links", "cohort_links", "graph_edges"])
+def test_snapshot_filter_and_pruning_reach_the_scan(spark, sf01, links, dt, schema):
+    from dialnet.sources.tables import Tables
+    t = Tables(spark, sf01)
+    df = links(t.calls, t.accounts)
     df.collect()
     plan = plan_text(df)
     assert f"EqualTo(dt,{dt})" in plan
