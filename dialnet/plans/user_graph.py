@@ -57,9 +57,8 @@ class UserGraph:
         Iterative algorithms read these in every round; materialising them
         first keeps each round from re-deriving them from the snapshot.
         """
-        from dialnet.operators.iterative import _persist
-        g = UserGraph(self.labels, self.all_edges, self.all_vertices, _persist(self.vertices), self.edges)
-        g._canonical = _persist(G.canonical_edges(self.edges))
+        g = UserGraph(self.labels, self.all_edges, self.all_vertices, materialize(self.vertices), self.edges)
+        g._canonical = materialize(G.canonical_edges(self.edges))
         return g
 
 
