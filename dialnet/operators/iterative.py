@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialnet.operators.graph import both_directions
-from dialnet.session import materialize
+from dialnet.session import ensure_checkpoint_dir
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    return materialize(df)
+    """Checkpoint one round's small state (no cache: it is cheap to recompute)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _scalar(df: DataFrame, expr) -> float:

@@ -70,4 +70,10 @@ def materialize(df: DataFrame) -> DataFrame:
     disk-only and fault tolerant, and Spark removes it when unreferenced.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # An eager checkpoint counts the rows, then writes them in a second job;
+    # caching first lets the write reuse the counted partitions instead of
+    # re-reading the snapshot.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
