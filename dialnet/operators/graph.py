@@ -93,3 +93,21 @@ def neighbor_sets(vertices: DataFrame, canonical: DataFrame) -> DataFrame:
 def top_vertices(vertices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vertices with the largest ids (a top-k, not a full sort)."""
     return vertices.orderBy(F.col("id").desc(), F.col("label").desc()).limit(k)
+
+
+def wedges(adj: DataFrame, bucket_rows: int = 2_000) -> DataFrame:
+    """(w, x, y) with x < y for every two neighbours x, y listed under centre w.
+
+    ``adj`` holds (w, n) rows.  A centre with d entries yields about d^2/2
+    wedges, all in the task that holds w, and adaptive skew handling cannot
+    see it because the skew is in the join output.  So each centre's list is
+    split into ceil(d / bucket_rows) hash buckets on one side of the
+    self-join and replicated across those buckets on the other: every wedge
+    is produced exactly once and a hot centre's wedges spread over tasks.
+    """
+    sizes = adj.groupBy("w").agg(F.count(F.lit(1)).alias("_d"))
+    a = adj.join(sizes, "w").withColumn(
+        "_b", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(bucket_rows))).cast("int"))
+    left = a.select("w", F.col("n").alias("x"), F.pmod(F.xxhash64("n"), F.col("_b")).cast("int").alias("_k"))
+    right = a.select("w", F.col("n").alias("y"), F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_k"))
+    return left.join(right, ["w", "_k"]).where(F.col("x") < F.col("y")).select("w", "x", "y")

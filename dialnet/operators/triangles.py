@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialnet.operators.graph import vertex_degrees
+from dialnet.operators.graph import vertex_degrees, wedges
 
 
 def oriented_edges(canonical: DataFrame) -> DataFrame:
@@ -29,14 +29,13 @@ def oriented_edges(canonical: DataFrame) -> DataFrame:
                     F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"))
 
 
-def list_triangles(canonical: DataFrame) -> DataFrame:
+def list_triangles(canonical: DataFrame, bucket_rows: int = 2_000) -> DataFrame:
     """(x, y, z) with x < y < z: every triangle of the simple graph, once."""
-    out = oriented_edges(canonical)
-    a = out.select(F.col("u"), F.col("v").alias("p"))
-    b = out.select(F.col("u"), F.col("v").alias("q"))
-    wedges = a.join(b, "u").where(F.col("p") < F.col("q"))
+    out = oriented_edges(canonical).select(F.col("u").alias("w"), F.col("v").alias("n"))
+    open_wedges = wedges(out, bucket_rows).select(F.col("w").alias("u"), F.col("x").alias("p"),
+                                                  F.col("y").alias("q"))
     closing = canonical.select(F.col("src").alias("p"), F.col("dst").alias("q"))
-    tri = wedges.join(closing, ["p", "q"], "left_semi")
+    tri = open_wedges.join(closing, ["p", "q"], "left_semi")
     corners = F.array_sort(F.array("u", "p", "q"))
     return tri.select(corners[0].alias("x"), corners[1].alias("y"), corners[2].alias("z"))
 

@@ -246,19 +246,23 @@ def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.coalesce(F.max("t"), F.lit(0)).cast("double").alias("triangles_est"))
 
 
-def similar_user_pairs(spark: SparkSession, data_dir: str, min_common: int = 3) -> DataFrame:
-    """(x, y, label_x, label_y, common, jaccard) for pairs with >= 3 common neighbours.
+def common_neighbor_pairs(canonical: DataFrame, min_common: int = 1, bucket_rows: int = 2_000) -> DataFrame:
+    """(x, y, common): vertex pairs x < y with at least ``min_common`` common neighbours.
 
-    Common neighbours are counted per wedge centre with a map-side partial
-    count per pair; pairs below the threshold are dropped after the count.
+    Wedges x-w-y come from ``graph.wedges``, which splits hot centres over
+    tasks; counts are partially aggregated per pair before the shuffle.
     """
+    adj = G.both_directions(canonical).select(F.col("id").alias("w"), F.col("nbr").alias("n"))
+    return (G.wedges(adj, bucket_rows)
+            .groupBy("x", "y").agg(F.count(F.lit(1)).alias("common"))
+            .where(F.col("common") >= min_common))
+
+
+def similar_user_pairs(spark: SparkSession, data_dir: str, min_common: int = 3,
+                       bucket_rows: int = 2_000) -> DataFrame:
+    """(x, y, label_x, label_y, common, jaccard) for pairs with >= 3 common neighbours."""
     g = _build(spark, data_dir)
-    nb = G.both_directions(g.canonical())
-    a = nb.select(F.col("id").alias("w"), F.col("nbr").alias("x"))
-    b = nb.select(F.col("id").alias("w"), F.col("nbr").alias("y"))
-    pairs = (a.join(b, "w").where(F.col("x") < F.col("y"))
-             .groupBy("x", "y").agg(F.count(F.lit(1)).alias("common"))
-             .where(F.col("common") >= min_common))
+    pairs = common_neighbor_pairs(g.canonical(), min_common, bucket_rows)
     deg = _user_degrees(g)
     dx = deg.select(F.col("id").alias("x"), F.col("label").alias("label_x"), F.col("degree").alias("_dx"))
     dy = deg.select(F.col("id").alias("y"), F.col("label").alias("label_y"), F.col("degree").alias("_dy"))

@@ -159,3 +159,17 @@ def test_extreme_ids_survive_graph_jobs(spark):
     assert len(comm) == 4
     comp = {r["component"] for r in I.connected_components(G.graph_vertices(canon), canon).collect()}
     assert comp == {-9223372036854775808}
+
+
+def test_common_neighbor_pairs_split_hot_centres(spark, sf01):
+    from tests.compare import spark_rows
+    g = UG._build(spark, sf01)
+    whole = spark_rows(UG.common_neighbor_pairs(g.canonical(), 1, bucket_rows=10_000_000))
+    split = spark_rows(UG.common_neighbor_pairs(g.canonical(), 1, bucket_rows=3))
+    assert whole == split and sum(whole.values()) > 0
+
+
+def test_triangles_with_split_centres(spark, sf01):
+    from tests.compare import spark_rows
+    canon = G.canonical_edges(UG._build(spark, sf01).all_edges)
+    assert spark_rows(T.list_triangles(canon, bucket_rows=2)) == spark_rows(T.list_triangles(canon))
