@@ -119,3 +119,12 @@ def test_score_lines_format_independently(spark, sf01):
     got = {r["line"] for r in SO.score_lines(spark, sf01).collect()}
     assert got == want
     assert java_double(0.0004) == "4.0E-4" and java_double(1 / 3) == "0.3333333333333333"
+
+
+def test_all_account_scores_table_round_trip(spark, sf01, scratch):
+    from dialnet.plans import cohort_overlap as CO
+    path = os.path.join(scratch, "all_scores")
+    back = CO.run_all_account_scores(spark, sf01, path)
+    assert spark_rows(back) == spark_rows(CO.all_account_overlap_scores(spark, sf01))
+    with pytest.raises(AnalysisException):
+        CO.run_all_account_scores(spark, sf01, path)
