@@ -22,7 +22,9 @@ BROADCAST_BYTES = 32 << 20
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
-    return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+    # On pure ASCII text lower() does just that, several times faster.
+    return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
+            .otherwise(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())))
 
 
 def split_words(text: Column, separator: str = SPACES) -> Column:

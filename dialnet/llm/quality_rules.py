@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialnet.llm.common import split_words, stored, text_key
+from dialnet.llm.common import broadcast_if_small, split_words, stored
 from dialnet.sources.tables import read_table
 
 # Statistics that rules may test; all are ratios or lengths that do not depend
@@ -176,21 +176,38 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics and the ``kept`` verdict of every document.
+def _known_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, quality): 1 good, 0 poor; an id with differing labels counts as good."""
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return broadcast_if_small(stored(known, "quality-labels"))
 
-    ``labels`` has doc_id and quality (1 good, 0 poor); an id with differing
-    labels counts as good, one without a label is not used for fitting.
-    """
-    keep = ["doc_id", "_key"]
-    stats = stored(text_statistics(docs.withColumn("_key", text_key("doc_id", "text")), keep), "quality-statistics")
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    labelled = stats.join(known, "doc_id").withColumn("in_growing", F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0)
-    rules = fit_rules(labelled, F.col("quality") == 0)
+
+def learn_rules(labelled: DataFrame) -> list[Rule]:
+    """Fit rules on statistics with doc_id and quality; two thirds grow them, the rest prunes."""
+    halves = labelled.withColumn("in_growing", F.pmod(F.xxhash64("doc_id"), F.lit(3)) != 0)
+    return fit_rules(stored(halves, "labelled-statistics"), F.col("quality") == 0)
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics, ``base_failed`` and the ``kept`` verdict for every row of ``docs``."""
+    stats = stored(text_statistics(docs, ["doc_id"]), "quality-statistics")
+    rules = learn_rules(stats.join(_known_labels(labels), "doc_id"))
     return (stats.withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the fixed limits and the learned rules, with all columns.
+
+    Labelled texts are counted again in the final pass, which costs less than
+    moving every text to meet its verdict.
+    """
+    labelled = docs.select("doc_id", "text").join(_known_labels(labels), "doc_id")
+    rules = learn_rules(text_statistics(labelled, ["doc_id", "quality"]))
+    whole = docs.select(F.struct(*docs.columns).alias("_document"), "text")
+    return text_statistics(whole, ["_document"]).where(~base_failed() & verdict(rules)).select("_document.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics, fixed limits and the learned verdict for every document."""
     judged = judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
