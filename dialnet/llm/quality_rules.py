@@ -205,7 +205,10 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(_known_labels(labels), "doc_id")
     rules = learn_rules(text_statistics(labelled, ["doc_id", "quality"]))
     whole = docs.select(F.struct(*docs.columns).alias("_document"), "text")
-    return text_statistics(whole, ["_document"]).where(~base_failed() & verdict(rules)).select("_document.*")
+    judged = text_statistics(whole, ["_document"]).withColumn("_row", F.monotonically_increasing_id())
+    # Testing the row number, which is never negative, keeps Spark from moving the
+    # filter below the statistics and working them out anew for every condition.
+    return judged.where((F.col("_row") >= 0) & ~base_failed() & verdict(rules)).select("_document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
