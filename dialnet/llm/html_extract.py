@@ -43,6 +43,7 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 MAX_DEPTH = 100
 # Reference skeletons have at most so many nodes; pages of any size align with them.
 MAX_REFERENCE_NODES = 200
+MAX_RUN = 50
 # A host's template is only told from this many different pages on, and a node
 # is template if its different texts are at most this share of them.
 MIN_DIFFERENT_PAGES, TEMPLATE_SHARE = 10, 0.1
@@ -116,7 +117,7 @@ def parse_page(html: str | None) -> tuple[str, list[int], list[str]]:
 
 
 def _tree(skeleton: str) -> tuple[list[str], list[list[int]]]:
-    """Labels and child lists; children that repeat their neighbour's label and have none of their own are one."""
+    """Labels and child lists; of a run of equal childless neighbours the first ``MAX_RUN`` are aligned."""
     lines = [line.split(" ", 1) for line in skeleton.split("\n")]
     children: list[list[int]] = [[] for _ in lines]
     for node, (parent, _) in enumerate(lines):
@@ -124,8 +125,13 @@ def _tree(skeleton: str) -> tuple[list[str], list[list[int]]]:
             children[int(parent)].append(node)
     labels = [label for _, label in lines]
     for own in children:
-        own[:] = [n for i, n in enumerate(own)
-                  if i == 0 or children[n] or children[own[i - 1]] or labels[n] != labels[own[i - 1]]]
+        kept, run = [], 0
+        for before, node in zip([None, *own], own):
+            alike = before is not None and not children[node] and labels[node] == labels[before]
+            run = run + 1 if alike else 0
+            if run < MAX_RUN:
+                kept.append(node)
+        own[:] = kept
     return labels, children
 
 

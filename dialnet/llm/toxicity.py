@@ -31,7 +31,7 @@ MIN_WEIGHT = 2.0
 # Shorter terms must be spelled exactly.
 MIN_FUZZY_CHARS = 5
 
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\W_]+")
 # Words on either side of a hit that may show it to be quoted.
 WINDOW_CHARS = 60
 OPEN_QUOTE = re.compile(r"""(?:["'`“”„«»‘’‹›])\s*(?:[^\s"'`“”„«»‘’‹›]+\s+){0,3}$""")
@@ -205,8 +205,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     Terms are learned on one half and the model on the other, so that the model
     sees how terms do on new texts; the final terms then come from all rows.
     At most about ``TRAINING_ROWS`` rows are used, chosen by a hash of the text.
-    Without labelled rows of both kinds every text scores near the share of
-    toxic ones.
+    Without labelled rows no text is toxic.
     """
     n = labelled.count()
     draw = F.pmod(F.xxhash64("text", F.lit("training")), F.lit(1_000_000))
@@ -220,10 +219,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
             yield pd.Series([hit_features(t, lexicons[1 - h]) for t, h in zip(texts, own)], dtype=object)
 
     fitted = rows.select(features("text", "half").alias("x"), "toxic").collect()
-    x = np.array([[*r["x"], 1.0] for r in fitted]).reshape(len(fitted), -1)
+    if not fitted:
+        return ToxicityModel({}, (0.0,) * len(hit_features("", FuzzyLexicon({}))) + (-5.0,))
+    x = np.array([[*r["x"], 1.0] for r in fitted])
     y = np.array([r["toxic"] for r in fitted], dtype=float)
-    if not len(y):
-        return ToxicityModel({}, (0.0,) * 5 + (-5.0,))
     return ToxicityModel(learn_terms(rows), tuple(map(float, fit_logistic(x, y))))
 
 
