@@ -75,7 +75,8 @@ class _PageParser(HTMLParser):
         elif tag in CONTAINERS:
             self.end_block()
             if len(self.open) < MAX_DEPTH:
-                names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+                # Classes of a body or an article tell about the page ("comments-open"), not the element.
+                names = "" if tag == "body" or tag in MAIN else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
                 words = {w.lower() for w in NAME_PART.findall(names)} & ASIDE_WORDS
                 self.nodes.append((self.open[-1][0], ".".join([tag, *sorted(words)])))
                 self.open.append((len(self.nodes) - 1, tag))

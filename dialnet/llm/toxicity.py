@@ -182,20 +182,32 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return beta
 
 
-def learn_terms(labelled: DataFrame) -> dict[str, float]:
-    """Words that toxic texts use much more often than others, with their log odds."""
+def count_words(labelled: DataFrame) -> DataFrame:
+    """(word, toxic0, clean0, toxic1, clean1): texts of each half that use a word.
+
+    Only words that ``MIN_TEXTS`` toxic texts use are kept.
+    """
 
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(set(words_of(t))) for t in texts], dtype=object)
 
-    totals = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    n_toxic, n_clean = totals[0], totals[1] - totals[0]
-    odds = (F.log((F.col("a") + 0.5) / F.lit(n_toxic + 1.0)) - F.log((F.col("b") + 0.5) / F.lit(n_clean + 1.0)))
-    telling = (labelled.select("toxic", F.explode(distinct_words("text")).alias("word"))
-               .groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-               .where(F.col("a") >= MIN_TEXTS).withColumn("weight", odds).where(F.col("weight") >= MIN_WEIGHT))
-    best = telling.orderBy((F.col("weight") * F.col("a")).desc(), "word").limit(MAX_TERMS)
+    texts = [F.count(F.when((F.col("half") == half) & (F.col("toxic") == toxic), 1)).alias(f"{name}{half}")
+             for half in (0, 1) for name, toxic in (("toxic", 1), ("clean", 0))]
+    counts = labelled.select("half", "toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word").agg(*texts)
+    return stored(counts.where(F.col("toxic0") + F.col("toxic1") >= MIN_TEXTS), "word-counts")
+
+
+def telling_terms(counts: DataFrame, sizes: dict[tuple[int, int], int], halves: tuple[int, ...]) -> dict[str, float]:
+    """Words that toxic texts of these halves use much more often than others, with their log odds.
+
+    ``sizes`` has the number of texts by (half, toxic).
+    """
+    used = lambda name: sum((F.col(f"{name}{half}") for half in halves), F.lit(0))
+    n_toxic, n_clean = (sum(sizes.get((half, toxic), 0) for half in halves) for toxic in (1, 0))
+    odds = F.log((used("toxic") + 0.5) / F.lit(n_toxic + 1.0)) - F.log((used("clean") + 0.5) / F.lit(n_clean + 1.0))
+    telling = counts.select("word", used("toxic").alias("n"), odds.alias("weight")).where((F.col("n") >= MIN_TEXTS) & (F.col("weight") >= MIN_WEIGHT))
+    best = telling.orderBy((F.col("weight") * F.col("n")).desc(), "word").limit(MAX_TERMS)
     return {r["word"]: r["weight"] for r in best.collect()}
 
 
@@ -210,7 +222,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     n = labelled.count()
     draw = F.pmod(F.xxhash64("text", F.lit("training")), F.lit(1_000_000))
     rows = stored(labelled.where(draw < F.lit(1e6 * min(1.0, TRAINING_ROWS / max(n, 1)))).withColumn("half", draw % 2), "toxicity-training")
-    halves = [learn_terms(rows.where(F.col("half") == h)) for h in (0, 1)]
+    counts, sizes = count_words(rows), {(r["half"], r["toxic"]): r["count"] for r in rows.groupBy("half", "toxic").count().collect()}
+    halves = [telling_terms(counts, sizes, (half,)) for half in (0, 1)]
 
     @F.pandas_udf("array<double>")
     def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -223,7 +236,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         return ToxicityModel({}, (0.0,) * len(hit_features("", FuzzyLexicon({}))) + (-5.0,))
     x = np.array([[*r["x"], 1.0] for r in fitted])
     y = np.array([r["toxic"] for r in fitted], dtype=float)
-    return ToxicityModel(learn_terms(rows), tuple(map(float, fit_logistic(x, y))))
+    return ToxicityModel(telling_terms(counts, sizes, (0, 1)), tuple(map(float, fit_logistic(x, y))))
 
 
 def held_out(doc_id: Column) -> Column:

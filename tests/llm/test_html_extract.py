@@ -10,7 +10,7 @@ def extract(spark, pages):
 
 def test_article_without_what_surrounds_it(spark):
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Home</ul></nav>
-    <article class="post"><h1>A &amp; B</h1><p>First <b>bold<br>line</b>
+    <article class="post comments-open"><h1>A &amp; B</h1><p>First <b>bold<br>line</b>
       wrapped<p>Second&nbsp;one<script>var x = "</p>";</script><div class="ad-box">Buy</div><aside>Related</aside><form>Name</form>
       <ul><li>x<li>y</ul></article><section class="comments"><p>Me too</p></section><footer>&copy; us</footer></body></html>"""
     got = extract(spark, [(1, "http://a.example/1", page), (2, None, None), (3, "http://b.example", ""), (4, "http://a.example/2", page[:page.index("Second")]),
