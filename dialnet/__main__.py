@@ -45,8 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "ingest":
         from dialnet.plans import registry
         from dialnet.sources.tables import Tables
-        clean, bad = registry.ingest_calls(Tables(spark, a.data).calls)
-        registry.write_ingest(clean, bad, f"{a.out}/calls", f"{a.out}/quarantine")
+        registry.load_calls(spark, Tables(spark, a.data).calls, a.out)
     else:
         from dialnet.streaming import jobs
         from dialnet.streaming.sources import call_stream

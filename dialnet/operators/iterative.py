@@ -5,17 +5,37 @@ one partial aggregation keyed by vertex.  Every round's state is written
 with ``checkpoint()`` (to the folder named by ``spark.checkpoint.dir``) so
 lineage stays one round deep and a lost executor only recomputes one round.
 Convergence tests are scalar aggregates; no vertex data reaches the driver.
+
+Every algorithm runs until its result is final.  ``max_rounds`` is an optional
+guard: if it is reached first, ``NotConverged`` is raised instead of returning
+an unfinished state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialnet.operators.graph import both_directions
+from dialnet.operators.graph import both_directions, vertex_degrees
+from dialnet.operators.triangles import list_triangles
 from dialnet.session import ensure_checkpoint_dir
 
 
+class NotConverged(RuntimeError):
+    """The allowed number of rounds did not suffice."""
+
+
+def _rounds(max_rounds: int | None) -> Iterator[int]:
+    """0, 1, 2, ... until the caller stops; raises once the limit is used up."""
+    for i in count():
+        if max_rounds is not None and i >= max_rounds:
+            raise NotConverged(f"no final result after {max_rounds} rounds")
+        yield i
+
+
 def _persist(df: DataFrame) -> DataFrame:
     """Checkpoint one round's small state (no cache: it is cheap to recompute)."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -27,7 +47,7 @@ def _scalar(df: DataFrame, expr) -> float:
     return 0.0 if value is None else value
 
 
-def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's component.
 
     Min-label propagation with pointer jumping: after each exchange with
@@ -36,7 +56,7 @@ def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds:
     """
     nb = _persist(both_directions(canonical))
     labels = _persist(vertices.select("id", F.col("id").alias("comp")))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         msgs = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
                 .groupBy("id").agg(F.min("comp").alias("_m")))
         step = (labels.join(msgs, "id", "left")
@@ -55,36 +75,44 @@ def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds:
 
 
 def multi_source_bfs(vertices: DataFrame, canonical: DataFrame, sources: DataFrame,
-                     max_rounds: int = 10_000) -> DataFrame:
+                     max_rounds: int | None = None) -> DataFrame:
     """(id, hops, nearest): distance to the closest source and its smallest id.
 
     ``sources`` is a one-column ``id`` table.  The frontier grows one hop
-    per round; vertices out of reach get nulls.
+    per round and is written once; vertices out of reach get nulls.
     """
     nb = _persist(both_directions(canonical))
     frontier = _persist(sources.select("id").distinct()
                         .select("id", F.lit(0).alias("hops"), F.col("id").alias("nearest")))
-    visited = frontier
-    for _ in range(max_rounds):
+    visited, before = frontier, frontier.limit(0)
+    for _ in _rounds(max_rounds):
         if frontier.limit(1).count() == 0:
             break
         reached = (frontier.join(nb, "id")
                    .groupBy(F.col("nbr").alias("id"))
                    .agg(F.min("hops").alias("hops"), F.min("nearest").alias("nearest"))
                    .select("id", (F.col("hops") + 1).alias("hops"), "nearest"))
-        frontier = _persist(reached.join(visited.select("id"), "id", "left_anti"))
-        visited = _persist(visited.unionByName(frontier))
+        # A neighbour of this frontier lies in it, in the one before, or is new.
+        known = frontier.select("id").unionByName(before.select("id"))
+        before, frontier = frontier, _persist(reached.join(known, "id", "left_anti"))
+        visited = visited.unionByName(frontier)
 
     return (vertices.select("id").join(visited, "id", "left")
             .select("id", F.col("hops").cast("int").alias("hops"), "nearest"))
 
 
+def _largest_change(floor: float) -> F.Column:
+    """The largest change of a round, relative to each row's rank (or ``floor``, if that is more)."""
+    return F.max(F.abs(F.col("rank") - F.col("_old")) / F.greatest(F.col("rank"), F.lit(floor)))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+             tol: float = 1e-6, max_rounds: int | None = None) -> DataFrame:
     """(id, rank) of a directed graph; parallel edges count once.
 
     Dangling mass (vertices without out-edges) is spread uniformly.  Stops
-    when the L1 change of a round falls below ``tol``.
+    when no rank changes by more than the share ``tol`` of itself, so the
+    accuracy of a row does not depend on the size of the graph.
     """
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -96,7 +124,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         return vertices.select("id", F.lit(0.0).alias("rank"))
     ranks = _persist(v.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dmass = _scalar(ranks.where("dangling"), F.sum("rank"))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         contrib = (ranks.join(w, ranks["id"] == w["src"])
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_c")))
         base = (1.0 - damping) / n + damping * dmass / n
@@ -104,22 +132,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                           .join(contrib, "id", "left")
                           .select("id", "dangling", "_old",
                                   (F.lit(base) + damping * F.coalesce("_c", F.lit(0.0))).alias("rank")))
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
+        stats = new.agg(_largest_change(0.0).alias("d"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("m")).first()
         dmass = stats["m"] or 0.0
         ranks = new.drop("_old")
-        if (stats["d"] or 0.0) < tol:
+        if stats["d"] < tol:
             break
     return ranks.select("id", "rank")
 
 
-def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFrame,
-                      damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFrame, damping: float = 0.85,
+                      tol: float = 1e-6, floor: float = 1e-10, max_rounds: int | None = None) -> DataFrame:
     """(id, rank): random walk with restarts to the ``sources`` set.
 
     Undirected graph; the walk restarts uniformly on the sources with
     probability 1 - damping, and the rank held by vertices without edges
-    restarts as well.  Ranks sum to 1.
+    restarts as well.  Ranks sum to 1.  Stops when no rank changes by more
+    than the share ``tol`` of itself, or of ``floor`` for smaller ranks.
     """
     src = sources.select("id").distinct().withColumn("_r", F.lit(True))
     k = src.count()
@@ -134,7 +163,7 @@ def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFr
                      F.col("_deg").isNull().alias("isolated")))
     ranks = _persist(state.withColumn("rank", F.when(F.col("is_src"), F.lit(1.0 / k)).otherwise(F.lit(0.0))))
     iso = _scalar(ranks.where("isolated"), F.sum("rank"))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         contrib = (ranks.join(w, ranks["id"] == w["u"])
                    .groupBy(F.col("v").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_c")))
         restart = F.when(F.col("is_src"), F.lit(((1.0 - damping) + damping * iso) / k)).otherwise(F.lit(0.0))
@@ -142,7 +171,7 @@ def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFr
                           .join(contrib, "id", "left")
                           .select("id", "is_src", "isolated", "_old",
                                   (restart + damping * F.coalesce("_c", F.lit(0.0))).alias("rank")))
-        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"),
+        stats = new.agg(_largest_change(floor).alias("d"),
                         F.sum(F.when(F.col("isolated"), F.col("rank"))).alias("m")).first()
         iso = stats["m"] or 0.0
         ranks = new.drop("_old")
@@ -151,7 +180,7 @@ def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFr
     return ranks.select("id", "rank")
 
 
-def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, core): k-core number of every vertex with an edge.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
@@ -163,7 +192,7 @@ def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     nb = _persist(both_directions(canonical))
     est = _persist(nb.groupBy("id").agg(F.count(F.lit(1)).alias("core")))
     wdw = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         e_nbr = est.select(F.col("id").alias("nbr"), F.col("core").alias("x"))
         vals = nb.join(e_nbr, "nbr").groupBy("id", "x").agg(F.count(F.lit(1)).alias("_cnt"))
         # c(x) = neighbours with estimate >= x; h = max_x min(x, c(x)).  Capping
@@ -180,19 +209,30 @@ def core_numbers(canonical: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return est.select("id", F.col("core").cast("int").alias("core"))
 
 
-def label_propagation(canonical: DataFrame, rounds: int = 10) -> DataFrame:
-    """(id, community): community detection by label propagation.
+def _edge_strengths(canonical: DataFrame) -> DataFrame:
+    """(id, nbr, w) in both directions: one more than the triangles on the edge."""
+    triangles = list_triangles(canonical)
+    sides = triangles.select(F.inline(F.array(*[
+        F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("x", "y"), ("x", "z"), ("y", "z"))])))
+    support = sides.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_t"))
+    edges = (canonical.select("src", "dst").join(support, ["src", "dst"], "left")
+             .withColumn("w", F.lit(1) + F.coalesce("_t", F.lit(0))))
+    return edges.select("w", F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.col("dst").alias("nbr")),
+        F.struct(F.col("dst").alias("id"), F.col("src").alias("nbr")))))
 
-    Each round a vertex adopts the label most common among its neighbours
-    (its own label breaks no ties; the smallest label does), starting
-    from its own id.  A fixed number of rounds keeps it deterministic.
+
+def dense_groups(canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(id, community): vertices grouped with their strongest neighbour.
+
+    Every vertex picks the neighbour it shares most triangles with, then the one
+    of highest degree, then the largest id.  The picks' connected components
+    are the communities: the members of a dense group pick each other, so a
+    single edge between two groups does not join them, and a caller without
+    triangles joins the busiest number it calls.
     """
-    nb = _persist(both_directions(canonical))
-    labels = _persist(nb.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(rounds):
-        votes = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
-                 .groupBy("id", "label").agg(F.count(F.lit(1)).alias("_n")))
-        best = (votes.groupBy("id")
-                .agg(F.min_by("label", F.struct(-F.col("_n"), F.col("label"))).alias("label")))
-        labels = _persist(best)
-    return labels.select("id", F.col("label").alias("community"))
+    degrees = vertex_degrees(canonical).withColumnRenamed("id", "nbr")
+    best = F.max(F.struct("w", "degree", F.col("nbr").alias("to")))["to"]
+    picks = _persist(_edge_strengths(canonical).join(degrees, "nbr").groupBy("id").agg(best.alias("to")))
+    links = picks.select(F.least("id", "to").alias("src"), F.greatest("id", "to").alias("dst")).distinct()
+    return connected_components(picks, links, max_rounds).withColumnRenamed("component", "community")

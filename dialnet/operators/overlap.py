@@ -39,18 +39,25 @@ def seed_degrees(contacts: DataFrame) -> DataFrame:
     return contacts.groupBy("phone").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def links_among(links: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The links whose two ends are both some seed's contacts: all that a score can count."""
+    known = contacts.select("contact").distinct()
+    return (links.join(known.withColumnRenamed("contact", "src"), "src", "left_semi")
+            .join(known.withColumnRenamed("contact", "dst"), "dst", "left_semi").select("src", "dst", "ts"))
+
+
 def shared_counts(candidates: DataFrame, contacts: DataFrame, links: DataFrame,
-                  candidate_cutoff: str = "cutoff") -> DataFrame:
+                  candidate_cutoff: str = "cutoff", bucket_rows: int = 2_000) -> DataFrame:
     """(phone, contact, shared) for every candidate row.
 
     ``candidates``: (phone, contact, <candidate_cutoff>) rows, a subset of
     ``contacts``; ``contacts``: (phone, contact) = N(A, tA); ``links``: a
-    ``first_links`` table (src, dst, ts), one row per ordered pair.
+    ``first_links`` table (src, dst, ts), one row per ordered pair, cut down
+    with ``links_among``.  The pairs of a seed with many contacts are split
+    into groups of about ``bucket_rows`` candidates.
     """
     deg_a = seed_degrees(contacts)
-    # Degrees are only needed for candidates: filter the links to them first.
-    wanted = candidates.select(F.col("contact").alias("src")).distinct()
-    deg_b = link_degrees(links.join(wanted, "src", "left_semi")).withColumnRenamed("src", "_b")
+    deg_b = link_degrees(links).withColumnRenamed("src", "_b")
     cand = (candidates.select("phone", "contact", F.col(candidate_cutoff).alias("_tb"))
             .join(deg_a, "phone")
             .join(deg_b, F.col("contact") == F.col("_b"), "left")
@@ -58,9 +65,12 @@ def shared_counts(candidates: DataFrame, contacts: DataFrame, links: DataFrame,
                     F.coalesce("link_degree", F.lit(0)).alias("_db")))
 
     # Seed side is smaller: pair the candidate with the seed's other contacts.
-    a_pairs = cand.where(F.col("degree") <= F.col("_db")).select("phone", "contact", "_tb")
-    others = contacts.select("phone", F.col("contact").alias("_c"))
-    wedges_a = (a_pairs.join(others, "phone")
+    groups = F.ceil(F.col("degree") / F.lit(bucket_rows)).cast("int")
+    a_pairs = (cand.where(F.col("degree") <= F.col("_db"))
+               .select("phone", "contact", "_tb", F.pmod(F.xxhash64("contact"), groups).cast("int").alias("_k")))
+    others = (contacts.join(deg_a, "phone")
+              .select("phone", F.col("contact").alias("_c"), F.explode(F.sequence(F.lit(0), groups - 1)).alias("_k")))
+    wedges_a = (a_pairs.join(others, ["phone", "_k"])
                 .where(F.col("_c") != F.col("contact")))
     closed_a = (wedges_a.join(links, (wedges_a["contact"] == links["src"])
                               & (wedges_a["_c"] == links["dst"])

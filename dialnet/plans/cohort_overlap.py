@@ -26,8 +26,8 @@ from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import cohort_seeds, seed_cohorts
 from dialnet.plans import sql_fragments as Q
-from dialnet.session import materialize
-from dialnet.sources.sinks import write_lines
+from dialnet.session import fresh_path, materialize
+from dialnet.sources.sinks import write_lines, write_table
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20171008"
@@ -45,8 +45,11 @@ class CohortOverlap:
 
     def scores(self, truncate: bool = False) -> DataFrame:
         """(phone, cohort, degree, score) for every seed."""
-        shared = O.shared_counts(self.contacts, self.contacts.select("phone", "contact"), self.links)
-        best = O.max_overlap(shared, O.seed_degrees(self.contacts), truncate)
+        # Scoring reads the contacts and the links among them several times, and no other links.
+        contacts = materialize(self.contacts)
+        links = materialize(O.links_among(self.links, contacts))
+        shared = O.shared_counts(contacts, contacts.select("phone", "contact"), links)
+        best = O.max_overlap(shared, O.seed_degrees(contacts), truncate)
         return (self.seeds.join(best, "phone", "left")
                 .select("phone", "cohort", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
                         F.coalesce("score", F.lit(0.0)).alias("score")))
@@ -80,17 +83,10 @@ def cohort_first_links(calls: DataFrame, accounts: DataFrame, snapshot: str = SN
 def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
           cohort_size: int | None = COHORT_SIZE, folded: bool = False,
           snapshot: str = SNAPSHOT, start=WINDOW_START, end=WINDOW_END) -> CohortOverlap:
-    """Assemble the cohort overlap relations from raw tables.
-
-    With a cap the seed table is at most two cohorts of ``cohort_size``
-    rows, so it is broadcast; uncapped seeds are left to adaptive planning.
-    """
+    """Assemble the cohort overlap relations from raw tables."""
     seeds = cohort_seeds(seed_cohorts(accounts, blacklist, start, end, cohort_size))
-    if cohort_size is not None:
-        seeds = F.broadcast(seeds)
     timed = cohort_links(calls, accounts, snapshot, folded)
-    # The reduced pair table is read by every later step: compute it once.
-    links = materialize(cohort_first_links(calls, accounts, snapshot, folded))
+    links = cohort_first_links(calls, accounts, snapshot, folded)
     contacts = C.contacts_before(seeds.select("phone", "cutoff"), links)
     return CohortOverlap(seeds, timed, links, contacts)
 
@@ -102,9 +98,12 @@ def cohort_overlap(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame,
 
 
 def run(spark: SparkSession, data_dir: str, output: str, **kw) -> DataFrame:
-    """Score the cohorts of ``data_dir`` and write '(phone,score)' lines."""
+    """Score the cohorts of ``data_dir`` and write '(phone,score)' lines.
+
+    Fails if ``output`` exists.
+    """
     t = Tables(spark, data_dir)
-    scores = cohort_overlap(t.accounts, t.blacklist, t.calls, **kw)
+    scores = materialize(cohort_overlap(t.accounts, t.blacklist, t.calls, **kw))
     write_lines(scores.select(score_line("phone", "score").alias("line")), output)
     return scores
 
@@ -117,30 +116,28 @@ def _build(spark: SparkSession, data_dir: str, **kw) -> CohortOverlap:
 
 
 def cohort_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(phone, cohort, score): true-ratio scores of the capped cohorts."""
-    return _build(spark, data_dir).scores().select("phone", "cohort", "score")
+    """(phone, cohort, score): true-ratio scores of the capped cohorts, written as text."""
+    return run(spark, data_dir, fresh_path(spark, "cohort-overlap"))
 
 
 def cohort_overlap_truncated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, cohort, score): 1.0 when one contact covers the seed's circle."""
-    return _build(spark, data_dir).scores(truncate=True).select("phone", "cohort", "score")
+    return run(spark, data_dir, fresh_path(spark, "cohort-overlap-truncated"), truncate=True)
 
 
 def cohort_overlap_as_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated scores with folded call times."""
-    return (_build(spark, data_dir, folded=True).scores(truncate=True)
-            .select("phone", "cohort", "score"))
+    return run(spark, data_dir, fresh_path(spark, "cohort-overlap-folded"), truncate=True, folded=True)
 
 
 def all_account_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(phone, cohort, degree, score) for every August account, uncapped."""
-    return _build(spark, data_dir, cohort_size=None).scores()
+    """(phone, cohort, degree, score) for every August account, uncapped, written as a table."""
+    return run_all_account_scores(spark, data_dir, fresh_path(spark, "account-scores"))
 
 
 def run_all_account_scores(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Score every August account and write the scores as a parquet table."""
-    from dialnet.sources.sinks import write_table
-    write_table(all_account_overlap_scores(spark, data_dir), table_path)
+    write_table(_build(spark, data_dir, cohort_size=None).scores(), table_path)
     return spark.read.parquet(table_path)
 
 

@@ -11,6 +11,7 @@ from dialnet.functions.times import parse_call_time
 from dialnet.operators import cohorts as K
 from dialnet.operators import snapshots as S
 from dialnet.plans import sql_fragments as Q
+from dialnet.session import fresh_path
 from dialnet.sources import keyed
 from dialnet.sources.tables import CALL_COLUMNS, Tables, snapshot_scan
 
@@ -35,20 +36,38 @@ def ingest_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_ingest(clean: DataFrame, quarantine: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write both outputs partitioned by ``dt``.
+CLEAN_COLUMNS = ("caller string, callee string, n_calls long, duration long, first_call timestamp, "
+                 "last_call timestamp, dt string")
+QUARANTINE_COLUMNS = "caller string, callee string, n_calls long, duration long, first_call long, last_call long, dt string, reason string"
 
-    Dynamic partition overwrite replaces only the ``dt`` partitions present
-    in this load, so reloading a day leaves the other days untouched.
+
+def load_calls(spark: SparkSession, calls: DataFrame, root: str) -> None:
+    """Ingest ``calls`` into the clean table and the quarantine below ``root``.
+
+    Both replace every ``dt`` that occurs in ``calls``: a day whose faults have
+    been repaired leaves no old rows in the quarantine.  Other days stay.
     """
-    for df, path in ((clean, table_path), (quarantine, quarantine_path)):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dt").parquet(path))
+    clean, quarantine = ingest_calls(calls)
+    days = calls.select("dt")
+    keyed.replace_days(spark, f"{root}/calls", clean, days)
+    keyed.replace_days(spark, f"{root}/quarantine", quarantine, days)
+
+
+def clean_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The clean call table below ``root``."""
+    return keyed.read_days(spark, f"{root}/calls", CLEAN_COLUMNS).select(*CALL_COLUMNS)
+
+
+def quarantined_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a null endpoint, with the reason."""
+    return keyed.read_days(spark, f"{root}/quarantine", QUARANTINE_COLUMNS).select(*CALL_COLUMNS, "reason")
 
 
 def call_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean snapshot table: distinct usable rows with parsed times."""
-    return ingest_calls(Tables(spark, data_dir).calls)[0]
+    """Load all snapshots into a new table and return its clean rows."""
+    root = fresh_path(spark, "call-ingest")
+    load_calls(spark, Tables(spark, data_dir).calls, root)
+    return clean_calls(spark, root)
 
 
 def snapshot_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +117,13 @@ def pair_totals_view(table: DataFrame) -> DataFrame:
 def latest_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """(caller, callee, dt, n_calls, duration, first_call, last_call, snapshots).
 
-    The batch form of applying every snapshot in order with
-    ``upsert_pair_totals``: one aggregation over all snapshots.
+    Applies every snapshot in ``dt`` order to a new pair table.
     """
-    return S.latest_pair_totals(Tables(spark, data_dir).calls)
+    calls, root = Tables(spark, data_dir).calls, fresh_path(spark, "pair-totals")
+    table = snapshot_updates(calls, "").limit(0)
+    for row in calls.select("dt").distinct().orderBy("dt").collect():
+        table = upsert_pair_totals(spark, root, calls, row["dt"])
+    return pair_totals_view(table)
 
 
 def snapshot_pair_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,32 +152,45 @@ def account_phone_rows(accounts: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("accounts")))
 
 
-def blacklist_phone_rows(blacklist: DataFrame) -> DataFrame:
-    """(phone, first_listed, last_listed, rows, spellings) per normal phone."""
+def upsert_accounts(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
+    """Merge registry rows into the account table at ``root``; returns its phone view.
+
+    The table is keyed by account, so loading part of the registry, or the
+    same part twice, leaves every phone's counts and dates right.
+    """
+    table = keyed.upsert(spark, root, accounts.select("uuid", "phone_no", "created_at"), ["uuid"])
+    return account_phone_rows(table)
+
+
+def listing_rows(blacklist: DataFrame, load: str) -> DataFrame:
+    """One load's listings folded per normal phone, with the spellings seen."""
     b = blacklist.withColumn("_p", normal_phone("phone")).where(F.col("_p").isNotNull())
-    return (b.groupBy(F.col("_p").alias("phone"))
+    return (b.groupBy(F.lit(load).alias("load"), F.col("_p").alias("phone"))
             .agg(F.min("listed_at").alias("first_listed"), F.max("listed_at").alias("last_listed"),
-                 F.count(F.lit(1)).alias("rows"), F.count_distinct("phone").alias("spellings")))
-
+                 F.count(F.lit(1)).alias("rows"), F.collect_set("phone").alias("spellings")))
 
-def upsert_account_dimension(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
-    """Merge the registry into the phone-keyed account table at ``root``."""
-    return keyed.upsert(spark, root, account_phone_rows(accounts), ["phone"])
 
+def upsert_listings(spark: SparkSession, root: str, blacklist: DataFrame, load: str) -> DataFrame:
+    """Merge the listings of one ``load`` into the table at ``root``; returns its phone view.
 
-def upsert_blacklist_dimension(spark: SparkSession, root: str, blacklist: DataFrame) -> DataFrame:
-    """Merge the blacklist into the phone-keyed listing table at ``root``."""
-    return keyed.upsert(spark, root, blacklist_phone_rows(blacklist), ["phone"])
+    The table keeps each load's figures apart: a new load adds to the earlier
+    ones, and repeating a load replaces only its own.
+    """
+    table = keyed.upsert(spark, root, listing_rows(blacklist, load), ["load"])
+    return (table.groupBy("phone")
+            .agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"),
+                 F.sum("rows").alias("rows"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("spellings")))).cast("long").alias("spellings")))
 
 
 def account_phone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, uuid, first_created, accounts): one current account per number."""
-    return account_phone_rows(Tables(spark, data_dir).accounts)
+    return upsert_accounts(spark, fresh_path(spark, "accounts"), Tables(spark, data_dir).accounts)
 
 
 def blacklist_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, first_listed, last_listed, rows, spellings) per listed number."""
-    return blacklist_phone_rows(Tables(spark, data_dir).blacklist)
+    return upsert_listings(spark, fresh_path(spark, "listings"), Tables(spark, data_dir).blacklist, "full")
 
 
 def blacklisted_contact_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialnet.plans import sql_fragments as Q
 from dialnet.sources import seeds as S
+from dialnet.sources.sinks import write_table
 from dialnet.sources.tables import Tables
 
 
@@ -24,6 +26,19 @@ def duplicate_seed_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.latest_seed_per_phone(S.parse_seed_lines(Tables(spark, data_dir).seed_lines))
 
 
+def load_seed_file(spark: SparkSession, path: str, accounts: DataFrame, rejects_path: str) -> DataFrame:
+    """(phone, uuid, cutoff, lines, registered_phone, created_at) from a seed text file.
+
+    One current seed per phone, with the account of exactly that uuid.  Lines
+    that cannot serve as seeds are written to ``rejects_path`` with the reason.
+    """
+    lines = S.read_seed_text(spark, path)
+    write_table(S.seed_line_rejects(lines), rejects_path)
+    seeds = S.latest_seed_per_phone(S.parse_seed_lines(lines)).withColumnRenamed("seeds", "lines")
+    registry = accounts.select("uuid", F.col("phone_no").alias("registered_phone"), "created_at")
+    return seeds.join(registry, "uuid", "left").select("phone", "uuid", "cutoff", "lines", "registered_phone", "created_at")
+
+
 # Result statements in SQL (DuckDB), checked against the jobs by the tests ----------
 
 def _ctes() -> str:

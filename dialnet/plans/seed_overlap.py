@@ -19,7 +19,7 @@ Variants:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import registered_phones
 from dialnet.plans import sql_fragments as Q
-from dialnet.session import materialize
-from dialnet.sources.seeds import seed_cutoffs
-from dialnet.sources.sinks import write_lines
+from dialnet.session import fresh_path, materialize
+from dialnet.sources.seeds import read_seed_text, seed_cutoffs
+from dialnet.sources.sinks import read_lines, write_lines
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20171008"
@@ -45,9 +45,23 @@ class SeedOverlap:
     seeds: DataFrame        # (phone, cutoff)
     links: DataFrame        # (src, dst, ts), earliest per ordered pair
     contacts: DataFrame     # (phone, contact, cutoff)
-    candidates: DataFrame   # (phone, contact, cutoff) registered contacts
+    registered: DataFrame   # (phone) that may be candidates
     pooled: bool
 
+    @property
+    def candidates(self) -> DataFrame:
+        """(phone, contact, cutoff): the registered contacts."""
+        return C.restrict_contacts(self.contacts, self.registered)
+
+    def for_scoring(self) -> SeedOverlap:
+        """The same run with its contacts stored, and the links among them.
+
+        Scoring reads both several times and no other links, so the whole
+        snapshot's pairs are never stored.
+        """
+        contacts = materialize(self.contacts)
+        return replace(self, contacts=contacts, links=materialize(O.links_among(self.links, contacts)))
+
     def candidate_rows(self) -> DataFrame:
         """Candidates with the cutoff their own contacts are read at (``tb``)."""
         if not self.pooled:
@@ -56,14 +70,14 @@ class SeedOverlap:
         return self.candidates.join(tb, "contact").select("phone", "contact", "cutoff", "tb")
 
     def shared(self) -> DataFrame:
-        """(phone, contact, shared, degree)."""
+        """(phone, contact, shared, degree); ask a run ``for_scoring``."""
         return O.shared_counts(self.candidate_rows(), self.contacts.select("phone", "contact"),
                                self.links, candidate_cutoff="tb")
 
     def scores(self, truncate: bool = False) -> DataFrame:
         """(phone, score) for every seed with at least one earlier contact."""
-        degrees = O.seed_degrees(self.contacts)
-        return O.max_overlap(self.shared(), degrees, truncate).select("phone", "score")
+        run_ = self.for_scoring()
+        return O.max_overlap(run_.shared(), O.seed_degrees(run_.contacts), truncate).select("phone", "score")
 
 
 def seed_links(calls: DataFrame, snapshot: str = SNAPSHOT, folded: bool = False) -> DataFrame:
@@ -77,11 +91,9 @@ def build(seed_lines: DataFrame, calls: DataFrame, accounts: DataFrame, *,
           pooled: bool = False, folded: bool = False) -> SeedOverlap:
     """Assemble the seed overlap relations from raw tables."""
     seeds = seed_cutoffs(seed_lines)
-    # The reduced pair table is read by every later step: compute it once.
-    links = materialize(seed_links(calls, snapshot, folded))
-    contacts = C.contacts_before(seeds, links)
-    candidates = C.restrict_contacts(contacts, registered_phones(accounts, registered_before))
-    return SeedOverlap(seeds, links, contacts, candidates, pooled)
+    links = seed_links(calls, snapshot, folded)
+    return SeedOverlap(seeds, links, C.contacts_before(seeds, links),
+                       registered_phones(accounts, registered_before), pooled)
 
 
 def seed_overlap(seed_lines: DataFrame, calls: DataFrame, accounts: DataFrame, **kw) -> DataFrame:
@@ -89,10 +101,15 @@ def seed_overlap(seed_lines: DataFrame, calls: DataFrame, accounts: DataFrame, *
     return build(seed_lines, calls, accounts, **kw).scores()
 
 
-def run(spark: SparkSession, data_dir: str, output: str, **kw) -> DataFrame:
-    """Score the seeds of ``data_dir`` and write '(phone,score)' lines to ``output``."""
+def run(spark: SparkSession, data_dir: str, output: str, seed_file: str | None = None, **kw) -> DataFrame:
+    """Score the seeds of ``data_dir`` and write '(phone,score)' lines to ``output``.
+
+    Fails if ``output`` exists.  ``seed_file`` names a text file to read the
+    seeds from instead of the folder's table.
+    """
     t = Tables(spark, data_dir)
-    scores = seed_overlap(t.seed_lines, t.calls, t.accounts, **kw)
+    lines = read_seed_text(spark, seed_file) if seed_file else t.seed_lines
+    scores = materialize(seed_overlap(lines, t.calls, t.accounts, **kw))
     write_lines(scores.select(score_line("phone", "score").alias("line")), output)
     return scores
 
@@ -105,23 +122,25 @@ def _build(spark: SparkSession, data_dir: str, **kw) -> SeedOverlap:
 
 
 def seed_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-seed-cutoff overlap scores: (phone, score)."""
-    return _build(spark, data_dir).scores()
+    """Per-seed-cutoff overlap scores, written as text: (phone, score)."""
+    return run(spark, data_dir, fresh_path(spark, "seed-overlap"))
 
 
 def seed_overlap_pooled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap scores with pooled candidate cutoffs: (phone, score)."""
-    return _build(spark, data_dir, pooled=True).scores()
+    """Overlap scores with pooled candidate cutoffs, written as text: (phone, score)."""
+    return run(spark, data_dir, fresh_path(spark, "seed-overlap-pooled"), pooled=True)
 
 
 def seed_overlap_as_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled cutoffs and folded call times: (phone, score)."""
-    return _build(spark, data_dir, pooled=True, folded=True).scores()
+    """Pooled cutoffs and folded call times, written as text: (phone, score)."""
+    return run(spark, data_dir, fresh_path(spark, "seed-overlap-folded"), pooled=True, folded=True)
 
 
 def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-seed scores formatted as '(phone,score)' text lines."""
-    return seed_overlap_job(spark, data_dir).select(score_line("phone", "score").alias("line"))
+    """The '(phone,score)' text lines of the per-seed scores, as written."""
+    output = fresh_path(spark, "score-lines")
+    run(spark, data_dir, output)
+    return read_lines(spark, output)
 
 
 def seed_contacts_before(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +178,7 @@ def contact_closed_sets_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, contact, shared, degree, ratio, truncated) per candidate."""
-    return O.shared_table(_build(spark, data_dir).shared())
+    return O.shared_table(_build(spark, data_dir).for_scoring().shared())
 
 
 def overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +187,7 @@ def overlap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     The largest pooled neighbourhood is counted, never materialised.
     """
     run_ = _build(spark, data_dir)
+    run_ = replace(run_, contacts=materialize(run_.contacts))
     tb = C.pooled_cutoffs(run_.candidates).withColumnRenamed("contact", "phone")
     sizes = C.degrees_before(tb, run_.links).select((F.col("degree") + 1).alias("size"))
     null = F.lit(None).cast("long")
@@ -188,14 +208,10 @@ def seed_overlap_best_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     count (the smallest phone string on a tie), so an analyst can see which
     single contact knows most of the seed's circle.
     """
-    shared = _build(spark, data_dir).shared()
-    best = (shared.groupBy("phone")
-            .agg(F.max("shared").alias("_top"))
-            .join(shared, "phone")
-            .where(F.col("shared") == F.col("_top"))
-            .groupBy("phone", "shared", "degree").agg(F.min("contact").alias("contact")))
-    return best.select("phone", "contact", "shared", F.col("degree").cast("long").alias("degree"),
-                       (F.col("shared") / F.col("degree")).alias("score"))
+    shared = _build(spark, data_dir).for_scoring().shared()
+    best = shared.groupBy("phone").agg(F.min(F.struct((-F.col("shared")).alias("n"), "contact", "degree")).alias("b"))
+    return best.select("phone", "b.contact", (-F.col("b.n")).alias("shared"), F.col("b.degree").cast("long").alias("degree"),
+                       (-F.col("b.n") / F.col("b.degree")).alias("score"))
 
 
 def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +221,7 @@ def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame
     the estimate is exact: |S ∩ M| / (|S| + |M| - |S ∩ M|).
     """
     run_ = _build(spark, data_dir)
-    shared = run_.shared()
+    shared = run_.for_scoring().shared()
     asked = run_.candidates.select(F.col("contact").alias("phone"), "cutoff")
     member_sizes = C.degrees_before(asked, run_.links).select(
         F.col("phone").alias("contact"), "cutoff", (F.col("degree") + 1).alias("_m"))

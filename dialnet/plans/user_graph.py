@@ -23,8 +23,8 @@ from dialnet.operators import graph as G
 from dialnet.operators import triangles as T
 from dialnet.operators.cohorts import account_labels, as_of
 from dialnet.plans import sql_fragments as Q
-from dialnet.session import materialize
-from dialnet.sources.sinks import write_lines
+from dialnet.session import fresh_path, materialize
+from dialnet.sources.sinks import read_lines, write_lines
 from dialnet.sources.tables import Tables
 
 SNAPSHOT = "20170606"
@@ -68,12 +68,13 @@ def snapshot_edges(calls: DataFrame, snapshot: str = SNAPSHOT, min_duration: int
     return G.call_edges(snap, min_duration)
 
 
-def build(calls: DataFrame, accounts: DataFrame, blacklist: DataFrame, *,
-          snapshot: str = SNAPSHOT, cutoff=LABEL_CUTOFF, min_duration: int = MIN_DURATION) -> UserGraph:
+def build(calls: DataFrame, accounts: DataFrame, blacklist: DataFrame, *, snapshot: str = SNAPSHOT,
+          cutoff=LABEL_CUTOFF, min_duration: int = MIN_DURATION, store_edges: bool = True) -> UserGraph:
+    """Assemble the graph; ``store_edges`` keeps the edge list for jobs that read it more than once."""
     labels = account_labels(accounts, blacklist, cutoff)
-    # The numeric edge list feeds vertices, labels, subgraph and triangles:
-    # compute it from the snapshot once.
-    edges = materialize(snapshot_edges(calls, snapshot, min_duration))
+    edges = snapshot_edges(calls, snapshot, min_duration)
+    if store_edges:
+        edges = materialize(edges)
     vertices = G.label_vertices(G.graph_vertices(edges), labels)
     users, user_edges = G.induced_subgraph(vertices, edges)
     return UserGraph(labels, edges, vertices, users, user_edges)
@@ -85,8 +86,11 @@ def _build(spark: SparkSession, data_dir: str, **kw) -> UserGraph:
 
 
 def run_triangle_export(spark: SparkSession, data_dir: str, output: str, doubled: bool = False) -> DataFrame:
-    """Write 'id<TAB>a<TAB>b' lines for every triangle corner of the user graph."""
-    rows = _build(spark, data_dir).corners(doubled)
+    """Write 'id<TAB>a<TAB>b' lines for every triangle corner of the user graph.
+
+    Fails if ``output`` exists.
+    """
+    rows = materialize(_build(spark, data_dir).corners(doubled))
     write_lines(rows.select(triangle_line("id", "a", "b").alias("line")), output)
     return rows
 
@@ -120,7 +124,7 @@ def phone_digit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(src, dst, weight) of the numeric call graph of 2017-06-06."""
-    return _build(spark, data_dir).all_edges
+    return _build(spark, data_dir, store_edges=False).all_edges
 
 
 def call_row_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +134,12 @@ def call_row_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, label) for every vertex of the numeric call graph."""
-    return _build(spark, data_dir).all_vertices
+    return _build(spark, data_dir, store_edges=False).all_vertices
 
 
 def vertex_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(label, vertices) for labels 0, 1 and 2, always three rows."""
-    v = _build(spark, data_dir).all_vertices
+    v = _build(spark, data_dir, store_edges=False).all_vertices
     counts = v.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     spark_ = v.sparkSession
     labels = spark_.createDataFrame([(0,), (1,), (2,)], "label int")
@@ -145,7 +149,7 @@ def vertex_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_graph_vertices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, label) of the user graph: labels 1 and 2 only."""
-    return _build(spark, data_dir).vertices
+    return _build(spark, data_dir, store_edges=False).vertices
 
 
 def user_graph_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +159,7 @@ def user_graph_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_graph_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten user graph vertices with the largest ids."""
-    return G.top_vertices(_build(spark, data_dir).vertices, 10)
+    return G.top_vertices(_build(spark, data_dir, store_edges=False).vertices, 10)
 
 
 def canonical_user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,19 +180,20 @@ def edge_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triangle_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, a, b): three rows per triangle of the user graph."""
-    return _build(spark, data_dir).corners()
+    """(id, a, b): three rows per triangle of the user graph, written as text."""
+    return run_triangle_export(spark, data_dir, fresh_path(spark, "triangles"))
 
 
 def triangle_export_doubled_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, a, b): every corner row twice, six rows per triangle."""
-    return _build(spark, data_dir).corners(doubled=True)
+    """(id, a, b): every corner row twice, six rows per triangle, written as text."""
+    return run_triangle_export(spark, data_dir, fresh_path(spark, "triangles-doubled"), doubled=True)
 
 
 def triangle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangle export as 'id<TAB>a<TAB>b' text lines."""
-    rows = _build(spark, data_dir).corners()
-    return rows.select(triangle_line("id", "a", "b").alias("line"))
+    """The 'id<TAB>a<TAB>b' text lines of the triangle export, as written."""
+    output = fresh_path(spark, "triangle-lines")
+    run_triangle_export(spark, data_dir, output)
+    return read_lines(spark, output)
 
 
 def vertex_triangle_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,15 +251,35 @@ def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.coalesce(F.max("t"), F.lit(0)).cast("double").alias("triangles_est"))
 
 
+def _without_top_neighbors(adj: DataFrame, degrees: DataFrame, n: int) -> DataFrame:
+    """(w, n): adjacency rows less each vertex n's ``n`` neighbours w of highest (degree, id)."""
+    ranked = adj.join(degrees.select(F.col("id").alias("w"), F.struct("degree", F.col("id").alias("w")).alias("_k")), "w")
+    for _ in range(n):
+        # One partial maximum per vertex at a time, so no neighbour list is gathered.
+        top = ranked.groupBy("n").agg(F.max("_k").alias("_top"))
+        ranked = ranked.join(top, "n").where(F.col("_k") < F.col("_top")).drop("_top")
+    return ranked.select("w", "n")
+
+
 def common_neighbor_pairs(canonical: DataFrame, min_common: int = 1, bucket_rows: int = 2_000) -> DataFrame:
     """(x, y, common): vertex pairs x < y with at least ``min_common`` common neighbours.
 
-    Wedges x-w-y come from ``graph.wedges``, which splits hot centres over
-    tasks; counts are partially aggregated per pair before the shuffle.
+    Of m or more common neighbours of x and y, the one of lowest degree is among
+    neither's m - 1 neighbours of highest degree.  Pairs are therefore looked for
+    around the other neighbours only, which spares most pairs around hubs, and
+    their common neighbours are then counted over the full lists.
     """
-    adj = G.both_directions(canonical).select(F.col("id").alias("w"), F.col("nbr").alias("n"))
-    return (G.wedges(adj, bucket_rows)
-            .groupBy("x", "y").agg(F.count(F.lit(1)).alias("common"))
+    adj = materialize(G.both_directions(canonical).select(F.col("id").alias("w"), F.col("nbr").alias("n")))
+    degrees = G.vertex_degrees(canonical)
+    pairs = materialize(G.wedges(_without_top_neighbors(adj, degrees, min_common - 1), bucket_rows).select("x", "y").distinct())
+    # Walk the shorter list of the two and probe the longer one.
+    dx = degrees.select(F.col("id").alias("x"), F.col("degree").alias("_dx"))
+    dy = degrees.select(F.col("id").alias("y"), F.col("degree").alias("_dy"))
+    shorter = F.when(F.col("_dx") <= F.col("_dy"), F.struct(F.col("x").alias("n"), F.col("y").alias("other")))
+    ends = pairs.join(dx, "x").join(dy, "y").select("x", "y", F.inline(F.array(
+        F.coalesce(shorter, F.struct(F.col("y").alias("n"), F.col("x").alias("other"))))))
+    shared = ends.join(adj, "n").join(adj.select("w", F.col("n").alias("other")), ["w", "other"], "left_semi")
+    return (shared.groupBy("x", "y").agg(F.count(F.lit(1)).alias("common"))
             .where(F.col("common") >= min_common))
 
 

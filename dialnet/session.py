@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,10 +71,9 @@ def materialize(df: DataFrame) -> DataFrame:
     disk-only and fault tolerant, and Spark removes it when unreferenced.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # An eager checkpoint counts the rows, then writes them in a second job;
-    # caching first lets the write reuse the counted partitions instead of
-    # re-reading the snapshot.
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new path for a job's output below the checkpoint folder; nothing exists there yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

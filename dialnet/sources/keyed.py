@@ -25,19 +25,23 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers of the table, ascending."""
+def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Version number -> whether its commit marker exists."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+        return {}
+    return {int(s.getPath().getName()[len(_PREFIX):]): fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+            for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(_PREFIX)}
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers of the table, ascending."""
+    return sorted(n for n, committed in _version_folders(spark, root).items() if committed)
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """One more than any version folder, so a half-written version is passed over."""
+    return max(_version_folders(spark, root), default=0) + 1
 
 
 def version_path(root: str, version: int) -> str:
@@ -64,14 +68,29 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
     """
     current = read_current(spark, root)
     merged = updates if current is None else merge(current, updates, keys)
-    vs = versions(spark, root)
-    target = version_path(root, (vs[-1] + 1) if vs else 1)
+    target = version_path(root, next_version(spark, root))
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
-def latest_by(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """One row per key: the one with the largest ``order`` value."""
-    others = [c for c in rows.columns if c not in keys]
-    return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_r"))
-            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]))
+def replace_days(spark: SparkSession, root: str, rows: DataFrame, days: DataFrame) -> None:
+    """Make ``rows`` the content of every ``dt`` in ``days``, also of those without rows.
+
+    Each load is a folder of its own, partitioned by ``dt``.  The list of days it
+    covers is written last and commits it; until then readers see the earlier
+    load of those days.
+    """
+    load = next_version(spark, f"{root}/rows")
+    rows.write.partitionBy("dt").parquet(version_path(f"{root}/rows", load))
+    days.select("dt", F.lit(load).alias("load")).distinct().write.parquet(version_path(f"{root}/days", load))
+
+
+def read_days(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of each day's latest load, in the columns of ``schema`` (which has ``dt``)."""
+    loads = versions(spark, f"{root}/days")
+    if not loads:
+        return spark.createDataFrame([], schema)
+    days = spark.read.parquet(*[version_path(f"{root}/days", n) for n in loads])
+    latest = days.groupBy("dt").agg(F.max("load").alias("version"))
+    rows = spark.read.schema(f"{schema}, version int").parquet(f"{root}/rows")
+    return rows.join(latest, ["dt", "version"], "left_semi").drop("version")

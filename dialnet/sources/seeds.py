@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialnet.functions.times import parse_cutoff
+from dialnet.sources.sinks import read_lines
 
 
 def _fields(lines: DataFrame) -> DataFrame:
@@ -29,8 +30,12 @@ def _is_short() -> F.Column:
 
 
 def read_seed_text(spark: SparkSession, path: str) -> DataFrame:
-    """The export as a text file: one ``line`` column per text line."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The export as a text file: one ``line`` column per text line.
+
+    A carriage return before the newline belongs to the line, as in the table
+    form of the export.
+    """
+    return read_lines(spark, path)
 
 
 def parse_seed_lines(lines: DataFrame) -> DataFrame:
@@ -76,5 +81,3 @@ def latest_seed_per_phone(seeds: DataFrame) -> DataFrame:
 def seed_cutoffs(lines: DataFrame) -> DataFrame:
     """(phone, cutoff): each seed phone with its latest readable cutoff."""
     return usable_seeds(lines).groupBy("phone").agg(F.max("cutoff").alias("cutoff"))
-
-

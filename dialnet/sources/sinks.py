@@ -19,12 +19,12 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = True) -> None:
     single task.  Very large exports should pass False.
     """
     out = lines.repartition(1) if single_file else lines
-    out.write.mode("errorifexists").text(path)
+    out.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text output back as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Read a text file as a ``line`` column; only a newline ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -33,8 +33,13 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
-    """A per-job, per-source folder under the session's checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    """A job's folder for one source, the same in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the one
+    Spark draws below it for each session, so a restarted job finds its
+    progress.  A local session without that setting starts anew.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{base}/dialnet-streams/{job}-{digest}"
 

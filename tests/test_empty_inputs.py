@@ -37,7 +37,7 @@ def test_graph_jobs_on_empty_tables(empty):
     assert I.pagerank(g.vertices, g.edges).count() == 0
     assert I.personalized_rank(g.vertices, canon, g.vertices.select("id")).count() == 0
     assert I.multi_source_bfs(g.vertices, canon, g.vertices.select("id")).count() == 0
-    assert I.label_propagation(canon).count() == 0
+    assert I.dense_groups(canon).count() == 0
 
 
 def test_fixed_row_jobs_on_an_empty_folder(spark, empty):

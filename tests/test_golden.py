@@ -155,7 +155,7 @@ def test_extreme_ids_survive_graph_jobs(spark):
     canon = G.canonical_edges(g.all_edges)
     assert T.list_triangles(canon).count() == 1
     assert {r["id"]: r["core"] for r in I.core_numbers(canon).collect()}[-1] == 1
-    comm = I.label_propagation(canon).collect()
+    comm = I.dense_groups(canon).collect()
     assert len(comm) == 4
     comp = {r["component"] for r in I.connected_components(G.graph_vertices(canon), canon).collect()}
     assert comp == {-9223372036854775808}
@@ -169,6 +169,21 @@ def test_common_neighbor_pairs_split_hot_centres(spark, sf01):
     assert whole == split and sum(whole.values()) > 0
 
 
+def test_common_neighbors_around_a_hub_match_all_pairs(spark):
+    from collections import Counter
+    from itertools import combinations
+    import random
+    rng = random.Random(4)
+    # Made-up graph: one vertex linked to all others, and random links.
+    edges = {(0, v) for v in range(1, 120)} | {tuple(sorted(rng.sample(range(1, 120), 2))) for _ in range(700)}
+    around = {v: {a + b - v for a, b in edges if v in (a, b)} for v in range(120)}
+    want = Counter(pair for n in around.values() for pair in combinations(sorted(n), 2))
+    canonical = spark.createDataFrame(sorted(edges), "src long, dst long")
+    for least in (1, 3):
+        got = {(r["x"], r["y"]): r["common"] for r in UG.common_neighbor_pairs(canonical, least).collect()}
+        assert got == {pair: n for pair, n in want.items() if n >= least}
+
+
 def test_triangles_with_split_centres(spark, sf01):
     from tests.compare import spark_rows
     canon = G.canonical_edges(UG._build(spark, sf01).all_edges)

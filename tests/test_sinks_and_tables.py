@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from dialnet.plans import cohort_overlap as CO
 from dialnet.plans import registry as R
 from dialnet.plans import seed_overlap as SO
 from dialnet.plans import user_graph as UG
 from dialnet.sources import keyed
+from dialnet.sources.seeds import parse_seed_lines, read_seed_text
 from dialnet.sources.sinks import read_lines, write_lines
 from dialnet.sources.tables import Tables
 from tests.compare import spark_rows
@@ -51,13 +53,25 @@ def test_write_lines_many_files(spark, scratch):
     assert read_lines(spark, out).count() == 100
 
 
-def test_keyed_upsert_is_idempotent(spark, sf01, scratch):
-    root = os.path.join(scratch, "accounts_by_phone")
-    t = Tables(spark, sf01)
-    first = spark_rows(R.upsert_account_dimension(spark, root, t.accounts))
-    again = spark_rows(R.upsert_account_dimension(spark, root, t.accounts))
-    assert first == again == spark_rows(R.account_phone_dimension(spark, sf01))
-    assert keyed.versions(spark, root) == [1, 2]
+def test_account_table_takes_parts_and_repeats(spark, sf01, scratch):
+    root = os.path.join(scratch, "accounts")
+    accounts = Tables(spark, sf01).accounts
+    early = F.coalesce(F.col("created_at") < "2017-01-01", F.lit(True))
+    R.upsert_accounts(spark, root, accounts.where(early))
+    for _ in range(2):
+        view = R.upsert_accounts(spark, root, accounts.where(~early))
+    assert spark_rows(view) == spark_rows(R.account_phone_rows(accounts))
+    assert keyed.versions(spark, root) == [1, 2, 3]
+
+
+def test_upsert_passes_over_a_half_written_version(spark, scratch):
+    root = os.path.join(scratch, "broken")
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    keyed.upsert(spark, root, rows, ["k"])
+    os.makedirs(keyed.version_path(root, 2))
+    out = keyed.upsert(spark, root, spark.createDataFrame([("b", 2)], "k string, v int"), ["k"])
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 2)]
+    assert keyed.versions(spark, root) == [1, 3]
 
 
 def test_keyed_upsert_replaces_matched_keys(spark, scratch):
@@ -67,15 +81,17 @@ def test_keyed_upsert_replaces_matched_keys(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 3), ("c", 4)]
 
 
-def test_blacklist_upsert_is_idempotent(spark, sf01, scratch):
+def test_new_listings_keep_earlier_dates_and_counts(spark, sf01, scratch):
     root = os.path.join(scratch, "listings")
-    bl = Tables(spark, sf01).blacklist
-    a = spark_rows(R.upsert_blacklist_dimension(spark, root, bl))
-    b = spark_rows(R.upsert_blacklist_dimension(spark, root, bl))
-    assert a == b == spark_rows(R.blacklist_merge(spark, sf01))
+    listings = Tables(spark, sf01).blacklist
+    early = F.coalesce(F.col("listed_at") < "2017-01-01", F.lit(True))
+    R.upsert_listings(spark, root, listings.where(early), "early")
+    for _ in range(2):
+        view = R.upsert_listings(spark, root, listings.where(~early), "late")
+    assert spark_rows(view) == spark_rows(R.blacklist_merge(spark, sf01))
 
 
-def test_pair_totals_upserted_in_order_equal_batch(spark, data_root, scratch):
+def test_pair_totals_are_unchanged_by_repeating_a_snapshot(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     root = os.path.join(scratch, "pairs")
     calls = Tables(spark, data_dir).calls
@@ -84,18 +100,36 @@ def test_pair_totals_upserted_in_order_equal_batch(spark, data_root, scratch):
     assert spark_rows(R.pair_totals_view(table)) == spark_rows(R.latest_pair_totals(spark, data_dir))
 
 
-def test_ingest_rerun_replaces_only_loaded_days(spark, sf01, scratch):
-    table, quarantine = os.path.join(scratch, "calls"), os.path.join(scratch, "quarantine")
+def test_reload_replaces_only_its_days_and_clears_repaired_faults(spark, sf01, scratch):
     calls = Tables(spark, sf01).calls
-    clean, bad = R.ingest_calls(calls)
-    R.write_ingest(clean, bad, table, quarantine)
-    one_day = calls.where(F.col("dt") == "20170808")
-    clean2, bad2 = R.ingest_calls(one_day)
-    R.write_ingest(clean2, bad2, table, quarantine)
-    from dialnet.streaming.jobs import read_clean_table
-    back = read_clean_table(spark, table)
-    assert spark_rows(back) == spark_rows(clean)
-    assert bad.count() == calls.where(F.col("caller").isNull() | F.col("callee").isNull()).count()
+    R.load_calls(spark, calls, scratch)
+    assert spark_rows(R.clean_calls(spark, scratch)) == spark_rows(R.ingest_calls(calls)[0])
+    bad = calls.where(F.col("caller").isNull() | F.col("callee").isNull())
+    assert R.quarantined_calls(spark, scratch).count() == bad.count()
+    repaired = calls.where("dt = '20170808'").fillna("13800000000", ["caller", "callee"])
+    R.load_calls(spark, repaired, scratch)
+    assert R.quarantined_calls(spark, scratch).where("dt = '20170808'").count() == 0
+    assert R.quarantined_calls(spark, scratch).count() == bad.where("dt <> '20170808'").count()
+    assert R.clean_calls(spark, scratch).where("dt = '20170808'").count() == repaired.distinct().count()
+
+
+def test_seed_text_keeps_carriage_returns(spark, scratch):
+    # Made-up lines: a carriage return, a blank line and a short one.
+    lines = ["u1\t2017-08-01 10:00:00\t1\tf\t138\r", "", "u2\tx", "u3\t2017-08-02 10:00:00\t1\tf\t139"]
+    with open(os.path.join(scratch, "seeds.txt"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    back = read_seed_text(spark, os.path.join(scratch, "seeds.txt"))
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert spark_rows(back) == spark_rows(table)
+    assert spark_rows(parse_seed_lines(back)) == spark_rows(parse_seed_lines(table))
+
+
+def test_cohort_scores_are_written_once(spark, data_root, scratch):
+    data_dir, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "cohorts")
+    scores = CO.run(spark, data_dir, out)
+    assert read_lines(spark, out).count() == scores.count()
+    with pytest.raises(AnalysisException):
+        CO.run(spark, data_dir, out)
 
 
 def java_double(x: float) -> str:
@@ -122,7 +156,6 @@ def test_score_lines_format_independently(spark, sf01):
 
 
 def test_all_account_scores_table_round_trip(spark, sf01, scratch):
-    from dialnet.plans import cohort_overlap as CO
     path = os.path.join(scratch, "all_scores")
     back = CO.run_all_account_scores(spark, sf01, path)
     assert spark_rows(back) == spark_rows(CO.all_account_overlap_scores(spark, sf01))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialnet.plans import registry as R
 from dialnet.sources.tables import Tables
 from dialnet.streaming import jobs as J
-from dialnet.streaming.sources import KeyedUpdates, call_stream
+from dialnet.streaming.sources import KeyedUpdates, call_stream, state_root
 from tests.compare import spark_rows
 
 
@@ -70,3 +70,10 @@ def test_blacklist_contacts_match_batch(spark, landing, data_root):
     want = hits.groupBy("caller").agg(F.count_distinct("listed").alias("listed_contacts"),
                                       F.min("dt").alias("first_dt"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_progress_folder_is_the_same_in_a_new_session(spark):
+    before = state_root(spark, "job", "source")
+    # A restarted driver draws another checkpoint folder below the configured one.
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert state_root(spark.newSession(), "job", "source") == before
