@@ -13,6 +13,7 @@ A skeleton is written as one line per node, ``parent label``, in page order.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -56,6 +57,7 @@ class _PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes: list[tuple[int, str]] = [(-1, "html")]
         self.open = [(0, "html")]
+        self.n_open: Counter[str] = Counter()
         self.hidden: list[str] = []
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
@@ -74,12 +76,16 @@ class _PageParser(HTMLParser):
                 self.hidden.append(tag)
         elif tag in CONTAINERS:
             self.end_block()
-            if len(self.open) < MAX_DEPTH:
+            if len(self.open) >= MAX_DEPTH:
+                node = self.open[-1][0]
+            else:
                 # Classes of a body or an article tell about the page ("comments-open"), not the element.
                 names = "" if tag == "body" or tag in MAIN else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
                 words = {w.lower() for w in NAME_PART.findall(names)} & ASIDE_WORDS
                 self.nodes.append((self.open[-1][0], ".".join([tag, *sorted(words)])))
-                self.open.append((len(self.nodes) - 1, tag))
+                node = len(self.nodes) - 1
+            self.open.append((node, tag))
+            self.n_open[tag] += 1
         elif tag in BLOCKS:
             self.end_block()
         elif tag == "br":
@@ -98,9 +104,11 @@ class _PageParser(HTMLParser):
             self.end_block()
         elif tag in CONTAINERS:
             self.end_block()
-            if tag in (name for _, name in self.open[1:]):
-                while self.open.pop()[1] != tag:
-                    pass
+            while self.n_open[tag]:
+                closed = self.open.pop()[1]
+                self.n_open[closed] -= 1
+                if closed == tag:
+                    break
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

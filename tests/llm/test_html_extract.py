@@ -35,5 +35,11 @@ def test_alignment_matches_most_nodes_in_order():
     assert H.align(reference, reference) == tuple(range(6))
 
 
+def test_text_after_a_deep_nest_stays_in_its_article():
+    page = "<div><article><p>Before</p>" + "<div>" * 150 + "<p>Deep</p>" + "</div>" * 150 + "<p>After</p></article><p>Outside</p></div>"
+    skeleton, nodes, blocks = H.parse_page(page)
+    assert H._main_text(skeleton, nodes, blocks, *[None] * 2) == "Before\nDeep\nAfter"
+
+
 def test_no_pages(spark):
     assert extract(spark, []) == {}
