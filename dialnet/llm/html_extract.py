@@ -1,11 +1,11 @@
 """Extract the main text of web pages by wrapper induction.
 
 Pages of one host share a layout.  Each page is reduced to its skeleton, the tree
-of elements that contain blocks of text, and aligned with its host's reference
-skeleton by simple tree matching.  Aligned nodes whose text stays the same while
-the pages differ are template; the others are slots for content.  What a node's
-own name gives away (navigation, adverts, comments and the like) is left out on
-every page.
+of its containers and blocks with repeated siblings as one node, and aligned with
+its host's reference skeleton by simple tree matching.  A block whose text stays
+the same at its place while the pages differ is template; the others fill slots
+for content.  What a container's own name gives away (navigation, adverts,
+comments and the like) is left out on every page.
 
 A skeleton is written as one line per node, ``parent label``, in page order.
 """
@@ -44,9 +44,9 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 MAX_DEPTH = 100
 # Reference skeletons have at most so many nodes; pages of any size align with them.
 MAX_REFERENCE_NODES = 200
-MAX_RUN = 50
-# A host's template is only told from this many different pages on, and a node
-# is template if its different texts are at most this share of them.
+# A host's template is only told from this many different pages on.  A text is
+# template if it stands at its place on more than this share of them, and a place
+# is if its different texts are at most this share of all texts there.
 MIN_DIFFERENT_PAGES, TEMPLATE_SHARE = 10, 0.1
 
 
@@ -61,12 +61,22 @@ class _PageParser(HTMLParser):
         self.hidden: list[str] = []
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
-
-    def end_block(self) -> None:
+        self.block: str | None = None
+        self.known: dict[tuple[int, str], int] = {}
+
+    def child(self, label: str) -> int:
+        """The node below the innermost container that all its children of this label share."""
+        key = self.open[-1][0], label
+        if key not in self.known:
+            self.known[key] = len(self.nodes)
+            self.nodes.append(key)
+        return self.known[key]
+
+    def end_block(self, following: str | None = None) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.open[-1][0], text))
-        self.text = []
+            self.blocks.append((self.child(self.block) if self.block else self.open[-1][0], text))
+        self.text, self.block = [], following
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":  # whatever the page's head left open ends here
@@ -82,12 +92,11 @@ class _PageParser(HTMLParser):
                 # Classes of a body or an article tell about the page ("comments-open"), not the element.
                 names = "" if tag == "body" or tag in MAIN else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
                 words = {w.lower() for w in NAME_PART.findall(names)} & ASIDE_WORDS
-                self.nodes.append((self.open[-1][0], ".".join([tag, *sorted(words)])))
-                node = len(self.nodes) - 1
+                node = self.child(".".join([tag, *sorted(words)]))
             self.open.append((node, tag))
             self.n_open[tag] += 1
         elif tag in BLOCKS:
-            self.end_block()
+            self.end_block(tag)
         elif tag == "br":
             self.text.append(" ")
 
@@ -126,22 +135,13 @@ def parse_page(html: str | None) -> tuple[str, list[int], list[str]]:
 
 
 def _tree(skeleton: str) -> tuple[list[str], list[list[int]]]:
-    """Labels and child lists; of a run of equal childless neighbours the first ``MAX_RUN`` are aligned."""
+    """Labels and child lists."""
     lines = [line.split(" ", 1) for line in skeleton.split("\n")]
     children: list[list[int]] = [[] for _ in lines]
     for node, (parent, _) in enumerate(lines):
         if int(parent) >= 0:
             children[int(parent)].append(node)
-    labels = [label for _, label in lines]
-    for own in children:
-        kept, run = [], 0
-        for before, node in zip([None, *own], own):
-            alike = before is not None and not children[node] and labels[node] == labels[before]
-            run = run + 1 if alike else 0
-            if run < MAX_RUN:
-                kept.append(node)
-        own[:] = kept
-    return labels, children
+    return [label for _, label in lines], children
 
 
 @lru_cache(maxsize=4096)
@@ -186,6 +186,21 @@ def align(skeleton: str, reference: str) -> tuple[int, ...]:
     return tuple(matched)
 
 
+@lru_cache(maxsize=4096)
+def places(skeleton: str, reference: str) -> tuple[int, ...]:
+    """For each node its matched reference node or, without one, a negative number for its path."""
+    paths: list[str] = []
+    for line in skeleton.split("\n"):
+        parent, label = line.split(" ", 1)
+        paths.append(f"{paths[int(parent)]} {label}" if paths else label)
+    return tuple(m if m >= 0 else -2 - (xxhash.xxh64_intdigest(path) >> 2) for m, path in zip(align(skeleton, reference), paths))
+
+
+def _text_key(place: int, text: str) -> int:
+    """A signed 64-bit hash of a text at a place."""
+    return xxhash.xxh64_intdigest(f"{place} {text}") - (1 << 63)
+
+
 @lru_cache(maxsize=4096)
 def _readable(skeleton: str) -> tuple[bool, ...]:
     """Whether each node may hold main text, by its own and its ancestors' names.
@@ -218,41 +233,38 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def induce_templates(parsed: DataFrame) -> DataFrame:
-    """(host, reference, template): the reference skeleton and its template nodes.
+    """(host, reference, fixed_places, fixed_texts): the reference skeleton and what is template.
 
-    Counts are of different texts, so copies of one page don't make it template.
+    Counts are of different pages, so copies of one page don't make it template.
     """
 
-    @F.pandas_udf("array<struct<node:int,text:long>>")
-    def node_texts(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for skeletons, references, nodes, blocks in columns:
-            yield pd.Series([_aligned_texts(*row) for row in zip(skeletons, references, nodes, blocks)], dtype=object)
+    @F.pandas_udf("struct<page:long,texts:array<struct<place:long,text:long>>>")
+    def placed_texts(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for rows in columns:
+            yield pd.DataFrame([_placed_texts(*row) for row in zip(*rows)], columns=["page", "texts"])
 
     # The fullest skeleton within bounds; a host without one has no template.
     references = stored(parsed.where(F.col("n_nodes") <= MAX_REFERENCE_NODES).groupBy("host")
                         .agg(F.max(F.struct("n_nodes", "skeleton"))["skeleton"].alias("reference")), "reference-skeletons")
-    texts = (parsed.join(broadcast_if_small(references), "host")
-             .select("host", F.explode(node_texts("skeleton", "reference", "nodes", "blocks")).alias("t")))
-    # Node -1 stands for the whole page.
-    counts = texts.groupBy("host", "t.node").agg(F.approx_count_distinct("t.text").alias("different"))
-    template = F.filter("counts", lambda c: (c["node"] >= 0) & (F.col("pages") >= MIN_DIFFERENT_PAGES)
-                        & (c["different"] <= TEMPLATE_SHARE * F.col("pages")))
-    hosts = (counts.groupBy("host").agg(F.max(F.when(F.col("node") == -1, F.col("different"))).alias("pages"),
-                                        F.collect_list(F.struct("node", "different")).alias("counts"))
-             .select("host", F.transform(template, lambda c: c["node"]).alias("template")))
-    return references.join(hosts, "host")
-
-
-def _aligned_texts(skeleton: str, reference: str, nodes, blocks) -> list[dict[str, int]]:
-    """A hash of each reference node's text on one page, and of the page's whole text."""
-    matched = align(skeleton, reference)
-    hashes: dict[int, xxhash.xxh64] = {-1: xxhash.xxh64()}
-    for node, text in zip(nodes, blocks):
-        data = text.encode() + b"\n"
-        hashes[-1].update(data)
-        if matched[node] >= 0:
-            hashes.setdefault(matched[node], xxhash.xxh64()).update(data)
-    return [{"node": node, "text": h.intdigest() - (1 << 63)} for node, h in hashes.items()]
+    texts = (parsed.where(F.size("blocks") > 0).join(broadcast_if_small(references), "host")
+             .select("host", placed_texts("skeleton", "reference", "nodes", "blocks").alias("t"))
+             .select("host", "t.page", F.inline("t.texts")))
+    counts = stored(texts.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.min("page").alias("page")), "placed-texts")
+    # Place -1 stands for the whole page.
+    pages = stored(counts.where("place = -1").select("host", F.col("n").alias("pages")).where(F.col("pages") >= MIN_DIFFERENT_PAGES), "host-pages")
+    common = F.col("n") > TEMPLATE_SHARE * F.col("pages")
+    judged = counts.where("place != -1").join(broadcast_if_small(pages), "host").withColumn("common", common)
+    fixed_texts = judged.where("common").groupBy("host").agg(F.collect_list("text").alias("fixed_texts"))
+    fixed_places = (judged.groupBy("host", "place").agg((F.count("*") <= TEMPLATE_SHARE * F.sum("n")).alias("fixed"))
+                    .where("fixed").groupBy("host").agg(F.collect_list("place").alias("fixed_places")))
+    return references.join(fixed_places.join(fixed_texts, "host", "full"), "host")
+
+
+def _placed_texts(skeleton: str, reference: str, nodes, blocks) -> tuple[int, list[dict[str, int]]]:
+    """A hash of the whole page, and the different texts at each place."""
+    place = places(skeleton, reference)
+    found = {(place[node], _text_key(place[node], text)) for node, text in zip(nodes, blocks)}
+    return _text_key(-1, "\n".join(blocks)), [{"place": p, "text": t} for p, t in [(-1, 0), *found]]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -272,17 +284,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pd.Series([_main_text(*row) for row in zip(*rows)], dtype=object)
 
     return (parsed.join(broadcast_if_small(templates), "host", "left")
-            .select("page_id", "url", main_text("skeleton", "nodes", "blocks", "reference", "template").alias("text")))
+            .select("page_id", "url", main_text("skeleton", "nodes", "blocks", "reference", "fixed_places", "fixed_texts").alias("text")))
 
 
-def _main_text(skeleton: str, nodes, blocks, reference: str | None, template) -> str:
+def _main_text(skeleton: str, nodes, blocks, reference: str | None, fixed_places, fixed_texts) -> str:
     readable = _readable(skeleton)
-    if template is not None and len(template):
-        constant, matched = set(template), align(skeleton, reference)
-        lines = skeleton.split("\n")
-        # An article may repeat on a host and still be one.
-        marked = any(line.split(" ", 1)[1] in MAIN for line in lines)
-        readable = [ok and (marked or m not in constant) for ok, m in zip(readable, matched)]
+    # An article may repeat on a host and still be one.
+    if reference is not None and not any(line.split(" ", 1)[1] in MAIN for line in skeleton.split("\n")):
+        place = places(skeleton, reference)
+        fixed, texts = (set(() if x is None else x) for x in (fixed_places, fixed_texts))
+        return "\n".join(text for node, text in zip(nodes, blocks)
+                         if readable[node] and place[node] not in fixed and _text_key(place[node], text) not in texts)
     return "\n".join(text for node, text in zip(nodes, blocks) if readable[node])
 
 

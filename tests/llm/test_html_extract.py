@@ -28,6 +28,11 @@ def test_constant_blocks_of_a_host_are_template(spark):
     assert all(got[i] == f"Story {i}" and got[100 + i] == "Only story" for i in range(30))
 
 
+def test_a_constant_paragraph_beside_a_varying_one_is_template(spark):
+    pages = [(i, f"http://a.example/{i}", f"<div><p>Subscribe to our letter</p><p>Story {i}</p></div>") for i in range(20)]
+    assert extract(spark, pages) == {i: f"Story {i}" for i in range(20)}
+
+
 def test_alignment_matches_most_nodes_in_order():
     reference = "-1 html\n0 body\n1 nav\n1 div\n1 article\n1 footer"
     page = "-1 html\n0 body\n1 nav\n1 section\n1 article\n4 div\n1 footer"
@@ -38,7 +43,7 @@ def test_alignment_matches_most_nodes_in_order():
 def test_text_after_a_deep_nest_stays_in_its_article():
     page = "<div><article><p>Before</p>" + "<div>" * 150 + "<p>Deep</p>" + "</div>" * 150 + "<p>After</p></article><p>Outside</p></div>"
     skeleton, nodes, blocks = H.parse_page(page)
-    assert H._main_text(skeleton, nodes, blocks, *[None] * 2) == "Before\nDeep\nAfter"
+    assert H._main_text(skeleton, nodes, blocks, *[None] * 3) == "Before\nDeep\nAfter"
 
 
 def test_no_pages(spark):
