@@ -42,12 +42,13 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 # Containers nested deeper belong to the last one above; bounds the alignment's recursion.
 MAX_DEPTH = 100
-# Reference skeletons have at most so many nodes; pages of any size align with them.
-MAX_REFERENCE_NODES = 200
-# A host's template is only told from this many different pages on.  A text is
-# template if it stands at its place on more than this share of them, and a place
-# is if its different texts are at most this share of all texts there.
-MIN_DIFFERENT_PAGES, TEMPLATE_SHARE = 10, 0.1
+# A text is template if it stands at its place on more than this share of its
+# host's different pages, and a place is if its different texts are at most this
+# share of all texts there.
+TEMPLATE_SHARE = 0.1
+# Chance repeats weigh more on small hosts: there a text must stand on over half of
+# the pages, or on more than this many.
+SURE_PAGES = 5
 
 
 class _PageParser(HTMLParser):
@@ -236,6 +237,8 @@ def induce_templates(parsed: DataFrame) -> DataFrame:
     """(host, reference, fixed_places, fixed_texts): the reference skeleton and what is template.
 
     Counts are of different pages, so copies of one page don't make it template.
+    Nor do cut-off copies: a host has a template only if at least two of its pages
+    have texts of their own.
     """
 
     @F.pandas_udf("struct<page:long,texts:array<struct<place:long,text:long>>>")
@@ -243,21 +246,22 @@ def induce_templates(parsed: DataFrame) -> DataFrame:
         for rows in columns:
             yield pd.DataFrame([_placed_texts(*row) for row in zip(*rows)], columns=["page", "texts"])
 
-    # The fullest skeleton within bounds; a host without one has no template.
-    references = stored(parsed.where(F.col("n_nodes") <= MAX_REFERENCE_NODES).groupBy("host")
-                        .agg(F.max(F.struct("n_nodes", "skeleton"))["skeleton"].alias("reference")), "reference-skeletons")
+    # The skeleton that most pages have, the fullest of these.
+    references = stored(parsed.groupBy("host", "n_nodes", "skeleton").agg(F.count("*").alias("n")).groupBy("host")
+                        .agg(F.max(F.struct("n", "n_nodes", "skeleton"))["skeleton"].alias("reference")), "reference-skeletons")
     texts = (parsed.where(F.size("blocks") > 0).join(broadcast_if_small(references), "host")
              .select("host", placed_texts("skeleton", "reference", "nodes", "blocks").alias("t"))
              .select("host", "t.page", F.inline("t.texts")))
     counts = stored(texts.distinct().groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.min("page").alias("page")), "placed-texts")
     # Place -1 stands for the whole page.
-    pages = stored(counts.where("place = -1").select("host", F.col("n").alias("pages")).where(F.col("pages") >= MIN_DIFFERENT_PAGES), "host-pages")
-    common = F.col("n") > TEMPLATE_SHARE * F.col("pages")
+    pages = stored(counts.where("place = -1").select("host", F.col("n").alias("pages")), "host-pages")
+    common = F.col("n") > F.greatest(F.least(F.col("pages") / 2, F.lit(SURE_PAGES)), TEMPLATE_SHARE * F.col("pages"))
     judged = counts.where("place != -1").join(broadcast_if_small(pages), "host").withColumn("common", common)
+    differing = judged.where("not common").groupBy("host").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a != b").select("host")
     fixed_texts = judged.where("common").groupBy("host").agg(F.collect_list("text").alias("fixed_texts"))
     fixed_places = (judged.groupBy("host", "place").agg((F.count("*") <= TEMPLATE_SHARE * F.sum("n")).alias("fixed"))
                     .where("fixed").groupBy("host").agg(F.collect_list("place").alias("fixed_places")))
-    return references.join(fixed_places.join(fixed_texts, "host", "full"), "host")
+    return references.join(differing, "host").join(fixed_places, "host", "left").join(fixed_texts, "host", "left")
 
 
 def _placed_texts(skeleton: str, reference: str, nodes, blocks) -> tuple[int, list[dict[str, int]]]:

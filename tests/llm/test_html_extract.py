@@ -33,6 +33,15 @@ def test_a_constant_paragraph_beside_a_varying_one_is_template(spark):
     assert extract(spark, pages) == {i: f"Story {i}" for i in range(20)}
 
 
+def test_templates_of_large_layouts_and_small_hosts(spark):
+    tags = ("div", "section", "ul", "dl", "table")
+    nest = "".join(f"<{a}><{b}><{c}><{d}></{d}></{c}></{b}></{a}>" for a in tags for b in tags for c in tags for d in tags)
+    page = lambda i, more: f"<body>{more}<div><p>Our offices</p></div><ul>{'<li>Town' * 60}</ul><div><p>Story {i}</p></div></body>"
+    pages = [(i, f"http://large.example/{i}", page(i, nest)) for i in range(12)] + [(20, "http://large.example/x", "<p>Not found</p>")]
+    pages += [(i, f"http://small.example/{i}", page(i, "")) for i in (30, 31)]
+    assert extract(spark, pages) == {i: f"Story {i}" for i in (*range(12), 30, 31)} | {20: "Not found"}
+
+
 def test_alignment_matches_most_nodes_in_order():
     reference = "-1 html\n0 body\n1 nav\n1 div\n1 article\n1 footer"
     page = "-1 html\n0 body\n1 nav\n1 section\n1 article\n4 div\n1 footer"
