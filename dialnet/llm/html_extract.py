@@ -203,19 +203,18 @@ def _text_key(place: int, text: str) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _readable(skeleton: str) -> tuple[bool, ...]:
-    """Whether each node may hold main text, by its own and its ancestors' names.
-
-    If a page marks its article, only that is main text.
-    """
+def _roles(skeleton: str) -> tuple[tuple[bool, bool, bool], ...]:
+    """By its own and its ancestors' names, whether each node is beside the main text, in what
+    the page marks as its article (everything, if nothing is marked), and that article itself."""
     lines = [line.split(" ", 1) for line in skeleton.split("\n")]
-    aside, main = [], []
+    aside, main, own = [], [], []
     for parent, label in lines:
         tag, *words = label.split(".")
         above = int(parent)
         aside.append((above >= 0 and aside[above]) or tag in ASIDE or bool(words))
-        main.append((above >= 0 and main[above]) or (tag in MAIN and not aside[-1]))
-    return tuple((m or not any(main)) and not a for m, a in zip(main, aside))
+        own.append(tag in MAIN and not aside[-1])
+        main.append((above >= 0 and main[above]) or own[-1])
+    return tuple((a, m or not any(own), o) for a, m, o in zip(aside, main, own))
 
 
 PARSED = "skeleton string, n_nodes int, nodes array<int>, blocks array<string>"
@@ -275,9 +274,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break, white space within them is one space.
-    Null and empty pages, and pages without main text, give an empty text.  A
-    page's marked article is never taken for template.  Pages without an address
-    share a host.
+    Null and empty pages, and pages without main text, give an empty text.  Text
+    that stands directly in a page's marked article is never taken for template.
+    On hosts without a template, only the marked article is main text.  Pages
+    without an address share a host.
     """
     parsed = stored(parse_pages(pages), "parsed-pages")
     templates = stored(induce_templates(parsed), "page-templates")
@@ -292,14 +292,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _main_text(skeleton: str, nodes, blocks, reference: str | None, fixed_places, fixed_texts) -> str:
-    readable = _readable(skeleton)
-    # An article may repeat on a host and still be one.
-    if reference is not None and not any(line.split(" ", 1)[1] in MAIN for line in skeleton.split("\n")):
-        place = places(skeleton, reference)
-        fixed, texts = (set(() if x is None else x) for x in (fixed_places, fixed_texts))
-        return "\n".join(text for node, text in zip(nodes, blocks)
-                         if readable[node] and place[node] not in fixed and _text_key(place[node], text) not in texts)
-    return "\n".join(text for node, text in zip(nodes, blocks) if readable[node])
+    roles = _roles(skeleton)
+    if reference is None:
+        return "\n".join(text for node, text in zip(nodes, blocks) if roles[node][1] and not roles[node][0])
+    place = places(skeleton, reference)
+    fixed, texts = (set(() if x is None else x) for x in (fixed_places, fixed_texts))
+    kept = []
+    for node, text in zip(nodes, blocks):
+        aside, main, article = roles[node]
+        # Outside a marked article only the slots of the host's layout are content.
+        if not aside and (main or place[node] >= 0) and (
+                article or (place[node] not in fixed and _text_key(place[node], text) not in texts)):
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,14 @@ def test_templates_of_large_layouts_and_small_hosts(spark):
     assert extract(spark, pages) == {i: f"Story {i}" for i in (*range(12), 30, 31)} | {20: "Not found"}
 
 
+def test_templates_hold_inside_and_beside_articles(spark):
+    inside = lambda i: f"<article><p>Story {i}</p><div><p>Send this to a friend</p></div></article>"
+    teaser = lambda i: f"<div><p>Call us</p></div><section><p>Story {i}</p></section><aside><article>Teaser {i}</article></aside>"
+    pages = [(i, f"http://inside.example/{i}", inside(i)) for i in range(12)]
+    pages += [(i, f"http://teaser.example/{i}", teaser(i)) for i in range(20, 32)]
+    assert extract(spark, pages) == {i: f"Story {i}" for i in (*range(12), *range(20, 32))}
+
+
 def test_alignment_matches_most_nodes_in_order():
     reference = "-1 html\n0 body\n1 nav\n1 div\n1 article\n1 footer"
     page = "-1 html\n0 body\n1 nav\n1 section\n1 article\n4 div\n1 footer"
