@@ -1,11 +1,11 @@
 """Find personal data by format and by the contexts it appears in.
 
 Formats that can be checked (e-mail and IP addresses, card and phone numbers,
-long hexadecimal keys) are the seeds.  The words before a seed and its shape form
-a pattern; identifiers that follow the same words in the same shape are its
-instances.  Spark scores patterns by their instances and instances by their
-patterns in turn, and patterns that end with high confidence mark identifiers
-that no format describes.
+long hexadecimal keys) are the seeds.  The words before a seed are a pattern;
+whatever identifier follows the same words is its instance, in any shape.  A
+pattern whose instances are mostly known personal data makes the others known
+too, and these may prove further patterns, until nothing new is found.  A known
+value is marked wherever it stands.
 """
 
 from __future__ import annotations
@@ -37,11 +37,10 @@ CONTEXT_PART = re.compile(r"\w+|[^\w\s]")
 CONTEXT_CHARS, CONTEXT_PARTS = 48, 3
 MIN_TOKEN_CHARS = 6
 
-# A pattern counts once this many different seeds support it, and marks its
+# A pattern counts once this many different known values support it, and marks its
 # other instances from this confidence on.
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.7
-ROUNDS = 3
 
 SPAN = "struct<kind:string,start:int,end:int>"
 MENTION = "struct<start:int,end:int,value:string,pattern:string,kind:string>"
@@ -84,26 +83,27 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _pattern(text: str, start: int, end: int) -> str:
-    """The last words and marks before a place, and the shape of what stands there."""
+def _pattern(text: str, start: int) -> str | None:
+    """The last words and marks before a place; None without a word, as marks alone tell nothing."""
     before = CONTEXT_PART.findall(text[max(0, start - CONTEXT_CHARS):start].lower())[-CONTEXT_PARTS:]
-    return " ".join(before) + " > " + re.sub(r"[^\W_]+", "x", text[start:min(end, start + 200)])
+    return " ".join(before) if any(part[0].isalpha() for part in before) else None
 
 
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple]:
     """(start, end, value, pattern, kind) of seeds and of other tokens with a digit (kind null)."""
     if not spans and not DIGIT.search(text):
         return []
-    found = [(s, e, text[s:e], _pattern(text, s, e), kind) for kind, s, e in spans]
+    found = [(s, e, text[s:e], _pattern(text, s), kind) for kind, s, e in spans]
     taken = sorted((s, e) for _, s, e in spans)
     i = 0
     for m in TOKEN.finditer(text):
-        if m.end() - m.start() < MIN_TOKEN_CHARS or not DIGIT.search(m[0]):
+        value = m[0].rstrip(".!?")  # ends a sentence, not the identifier
+        if len(value) < MIN_TOKEN_CHARS or not DIGIT.search(value):
             continue
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
         if i == len(taken) or taken[i][0] >= m.end():
-            found.append((*m.span(), m[0], _pattern(text, *m.span()), None))
+            found.append((m.start(), m.start() + len(value), value, _pattern(text, m.start()), None))
     return found
 
 
@@ -123,44 +123,43 @@ def scan_formats(docs: DataFrame) -> DataFrame:
             .select("doc_id", "row_key", "_found.spans", "_found.mentions"))
 
 
-def score_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(pattern, kind, confidence) of patterns that enough seeds support.
+def discover_values(found: DataFrame) -> DataFrame:
+    """(value, kind) of identifiers that trusted patterns mark; ``value`` is a hash.
 
-    ``found`` has value, pattern and kind (null unless a seed).  Values are
+    ``found`` has value (hashed), pattern and kind (null unless a seed).  Values are
     counted once per pattern, so copies of a text lend a pattern no weight.
     """
-    edges = stored(found.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("kind").alias("seed")), "pattern-instances")
-    support = (edges.groupBy("pattern").agg(F.count("*").alias("n"), F.count("seed").alias("seeds"))
-               .where(F.col("seeds") >= MIN_SEEDS).select("pattern", "n"))
-    edges = stored(edges.join(broadcast_if_small(stored(support, "pattern-support")), "pattern"), "supported-instances")
-    patterns = (edges.where("seed is not null").groupBy("pattern", F.col("seed").alias("kind"))
-                .agg((F.count("*") / (F.first("n") + 1)).alias("confidence")))
-    for _ in range(rounds):
-        patterns = stored(patterns, "pattern-scores")
-        doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
-        instances = (edges.where("seed is null").join(broadcast_if_small(patterns), "pattern")
-                     .groupBy("value", "kind").agg((1 - doubt).alias("score")))
-        # Seeds count in full for their own kind; the rest as far as their patterns are trusted.
-        trusted = (edges.where("seed is null").join(instances, "value").select("pattern", "n", "kind", "score")
-                   .unionByName(edges.where("seed is not null").select("pattern", "n", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))))
-        patterns = trusted.groupBy("pattern", "kind").agg((F.sum("score") / (F.first("n") + 1)).alias("confidence"))
-    return patterns
+    edges = stored(found.where("pattern is not null").groupBy("pattern", "value").agg(F.max("kind").alias("seed")), "pattern-instances")
+    # Patterns with fewer values can never have enough known ones.
+    support = stored(edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SEEDS), "pattern-support")
+    edges = stored(edges.join(broadcast_if_small(support), "pattern"), "supported-instances")
+    known = edges.where("seed is not null").select("value", F.col("seed").alias("kind")).distinct()
+    discovered = stored(known.limit(0), "discovered-values")
+    while True:
+        kinds = edges.join(broadcast_if_small(discovered), "value", "left").select("pattern", "n", "value", F.coalesce("seed", "kind").alias("kind"))
+        trusted = (kinds.where("kind is not null").groupBy("pattern", "n", "kind").agg(F.count("*").alias("known"))
+                   .withColumn("confidence", F.col("known") / (F.col("n") + 1))
+                   .where((F.col("known") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+                   .select("pattern", F.col("kind").alias("found_kind"), "confidence"))
+        new = stored(kinds.where("kind is null").join(trusted, "pattern").groupBy("value")
+                     .agg(F.max_by("found_kind", F.struct("confidence", "found_kind")).alias("kind")), "new-values")
+        if new.isEmpty():
+            return discovered
+        discovered = stored(discovered.unionByName(new), "discovered-values")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, base, spans) for every row of ``docs`` (doc_id, text).
 
     ``base`` are the spans whose format was checked, ``spans`` these and the ones
-    found by context, both as (kind, start, end) in code points.  Repeated rows
+    found by context anywhere, both as (kind, start, end) in code points.  Repeated rows
     get equal spans.
     """
     scanned = stored(scan_formats(docs), "format-scan")
-    found = scanned.select("row_key", F.inline("mentions"))
-    best = (score_patterns(found.select("value", "pattern", "kind")).where(F.col("confidence") >= MIN_CONFIDENCE)
-            .groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("found_kind")))
-    trusted = stored(best, "trusted-patterns")
-    discovered = (found.where("kind is null").join(broadcast_if_small(trusted), "pattern")
-                  .groupBy("row_key").agg(F.collect_set(F.struct(F.col("found_kind").alias("kind"), "start", "end")).alias("_more")))
+    found = scanned.select("row_key", F.inline("mentions")).withColumn("value", F.xxhash64("value"))
+    values = discover_values(found.select("value", "pattern", "kind"))
+    discovered = (found.where("kind is null").drop("kind").join(broadcast_if_small(values), "value")
+                  .groupBy("row_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("_more")))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return (scanned.select("doc_id", "row_key", "spans").join(broadcast_if_small(stored(discovered, "discovered-spans")), "row_key", "left")
             .select("doc_id", "row_key", base.alias("base"),

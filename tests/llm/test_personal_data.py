@@ -53,6 +53,18 @@ def test_context_finds_identifiers_without_a_known_format(spark):
     assert rows[20][1][span["start"]:span["end"]] == key(30).upper()
 
 
+def test_discovered_values_prove_new_contexts_and_are_marked_everywhere(spark):
+    # Made-up phone and account numbers.
+    rows = [(i, f"{prose(i)} please call me +1 555 010 {2000 + i} {prose(i)}", "a") for i in range(40)]
+    rows += [(100 + i, f"{prose(i)} please call me 030-12345{i:02} {prose(i)}", "a") for i in range(8)]
+    rows += [(200 + i, f"my desk line 030-12345{i:02}.", "a") for i in range(8)] + [(300, "my desk line AB/12/3456", "a")]
+    rows += [(301, "seen again: AB/12/3456!", "a"), (302, "seen again: XY/98/7654", "a")]
+    masked = {r["doc_id"]: r["text"] for r in P.mask_personal_data(documents(spark, rows)).collect()}
+    assert all("please call me <phone> " in masked[i] for i in (*range(40), *range(100, 108)))
+    assert all(masked[200 + i] == "my desk line <phone>." for i in range(8)) and masked[300] == "my desk line <phone>"
+    assert masked[301] == "seen again: <phone>!" and masked[302] == "seen again: XY/98/7654"
+
+
 def test_masking_keeps_rows_and_columns(spark):
     # Made-up contact details.
     docs = documents(spark, ODD + [(9, "write to jo@example.com or +1 (555) 010-2030!", "a"), (10, "nothing here", "a")])
