@@ -34,7 +34,7 @@ GRANT_PHRASES = (
 LICENSE_NAMES = (
     ("afl", "academic", "academic free license"),
     ("agpl-3", "gnu", "gnu affero general public license"),
-    ("agpl-3", "agpl", "agpl(?: ?v?3)?"),
+    ("agpl-3", "agpl", "agpl(?: v?3)?"),
     ("apache-1", "apache", "apache (?:software )?license (?:version |v ?)?1"),
     ("apache-2", "apache", "apache (?:software )?(?:license )?(?:version |v ?)?2"),
     ("artistic-2", "artistic", "artistic license(?: 2)?"),
@@ -84,6 +84,38 @@ LICENSE_NAMES = (
     ("wtfpl", "wtfpl", "wtfpl"),
     ("x11", "x11", "x11 license"),
     ("zlib", "zlib", "zlib license"),
+    # The notices that name the version after the publisher.
+    ("gpl-2", "gnu", "gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3", "gnu", "gnu general public license as published by the free software foundation (?:either )?version 3"),
+    # Name and version in one word.
+    *((label, word, word) for label, words in (
+        ("agpl-3", "agplv3 agpl3"), ("apache-2", "apachev2"), ("gpl-2", "gplv2 gpl2"), ("gpl-3", "gplv3 gpl3"),
+        ("lgpl", "lgplv2 lgpl2 lgplv3 lgpl3"), ("mpl-2", "mplv2 mpl2"), ("osl", "oslv3 osl3")) for word in words.split()),
+)
+
+# Wording of the licence texts themselves: label, anchor word, words before the
+# anchor, words from the anchor on.
+LICENSE_TEXTS = (
+    ("0bsd", "hereby", "this software for any purpose with or without fee is", "hereby granted the software is provided"),
+    ("apache-2", "irrevocable", "worldwide non exclusive no charge royalty free", "irrevocable (?:copyright license|except as stated)"),
+    ("beerware", "beer", "you can buy me a", "beer in return"),
+    ("boost-1", "organization", "permission is hereby granted free of charge to any person or", "organization obtaining a copy of the software"),
+    ("bsd", "redistribution", "", "redistribution and use in source and binary forms"),
+    ("bsd-3", "endorse", "may be used to", "endorse or promote products derived from this software"),
+    ("cc0", "waiving", "dedicated the work to the public domain by", "waiving all of"),
+    ("epl", "hereby", "each contributor", "hereby grants recipient a non exclusive worldwide royalty free"),
+    ("gpl", "licenses", "the", "licenses for most software (?:and other practical works )?are designed to take away"),
+    ("isc", "hereby", "this software for any purpose with or without fee is", "hereby granted provided that the above copyright notice"),
+    ("json", "evil", "the software shall be used for good not", "evil"),
+    ("mit", "hereby", "permission is", "hereby granted free of charge(?! to any person (?:or organization|obtaining a copy of the font))"),
+    ("mpl-2", "hereby", "each contributor", "hereby grants you a world wide royalty free non exclusive license"),
+    ("ofl", "hereby", "permission is", "hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("postgresql", "hereby", "without fee and without a written agreement is", "hereby granted"),
+    ("psf", "hereby", "psf", "hereby grants licensee a nonexclusive royalty free"),
+    ("unlicense", "unencumbered", "this is free and", "unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "do what the", "fuck you want to"),
+    ("x11", "advertising", "shall not be used in", "advertising or otherwise to promote the sale use or other dealings"),
+    ("zlib", "misrepresented", "the origin of this software must not be", "misrepresented"),
 )
 
 # How a statement introduces or follows the name: words before, words after,
@@ -98,13 +130,13 @@ STATEMENTS = (
 )
 
 # Words around an anchor that the rules may look at.
-WORDS_BEFORE, WORDS_AFTER = 10, 12
+WORDS_BEFORE, WORDS_AFTER = 12, 16
 
 RULE_TYPE = "struct<label:string,before:string,after:string,priority:int,score:double,pinned:boolean>"
 
 
 def signature_rules() -> dict[str, list[dict]]:
-    """All rules by anchor word: every name in every kind of statement, and the grant phrases."""
+    """All rules by anchor word: every name in every kind of statement, the licence texts and the grant phrases."""
     rules: dict[str, list[dict]] = {}
 
     def add(anchor: str, label: str, before: str, after: str, priority: int, score: float, pinned: bool) -> None:
@@ -114,6 +146,8 @@ def signature_rules() -> dict[str, list[dict]]:
 
     for label, anchor, before, after in GRANT_PHRASES:
         add(anchor, label, before, after, 5, 1.0, True)
+    for label, anchor, before, after in LICENSE_TEXTS:
+        add(anchor, label, before, after, 4, 0.95, False)
     for label, anchor, name in LICENSE_NAMES:
         for before, after, priority, score in STATEMENTS:
             add(anchor, label, before, name + after, priority, score, False)

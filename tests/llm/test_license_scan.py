@@ -29,6 +29,20 @@ def test_the_longer_statement_covers_the_name_inside_it(spark):
     assert found(spark, "the apache tribe under a free sky") == []
 
 
+def test_joined_spellings_and_licence_texts(spark):
+    texts = {"GPLv3": "gpl-3", "released under GPLv2+": "gpl-2", "AGPLv3": "agpl-3", "an LGPLv3 library": "lgpl",
+             'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files (the "Software")': "mit",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use": "ofl",
+             "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "boost-1",
+             "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+             "use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+             "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
+             "the evil organization may hereby endorse advertising": None}
+    rows = L.scan_licenses(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), ["doc_id"]).collect()
+    got = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in rows}
+    assert got == {i: {label} - {None} for i, label in enumerate(texts.values())}
+
+
 def test_odd_rows(spark):
     rows = L.scan_licenses(documents(spark, ODD), ["doc_id"]).collect()
     assert len(rows) == len(ODD) and all(r["detections"] == [] for r in rows)
