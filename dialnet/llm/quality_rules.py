@@ -114,11 +114,18 @@ def fit_rules(labelled: DataFrame, poor: Column, features: tuple[str, ...] = FEA
     separates the classes, the list is empty.
     """
     shares = [i / bins for i in range(1, bins)]
-    cuts = labelled.agg(*[F.percentile_approx(f, shares, 10_000).alias(f) for f in features]).first()
-    edges = {f: sorted(set(cuts[f] or ())) for f in features}
-    place = {f: sum([F.when(F.col(f) > e, 1).otherwise(0) for e in edges[f]], F.lit(0)) for f in features}
+    # Rare kinds of poor text lie beyond the outermost quantile of all rows, so the poor
+    # rows' own quantiles are cuts too, each with the next smaller number to include its value.
+    cuts = labelled.agg(*[F.percentile_approx(f, shares, 10_000).alias(f) for f in features],
+                        *[F.percentile_approx(F.when(poor, F.col(f)), [0.0, *shares, 1.0], 10_000).alias(f"poor_{f}") for f in features]).first()
+    edges = {f: sorted({*map(float, cuts[f] or ()), *(e for v in cuts[f"poor_{f}"] or () for e in (float(v), math.nextafter(v, -math.inf)))})
+             for f in features}
+
+    def place(f: str) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, edges[f])).cast("array<double>"), lambda e: F.col(f) > e))
+
     # Rows that agree on every bin are one row with a count from here on.
-    cells = stored(labelled.where(poor.isNotNull()).groupBy("in_growing", poor.alias("poor"), *[place[f].alias(f) for f in features])
+    cells = stored(labelled.where(poor.isNotNull()).groupBy("in_growing", poor.alias("poor"), *[place(f).alias(f) for f in features])
                    .agg(F.count("*").alias("n")), "quality-cells")
 
     def histogram(rows: DataFrame) -> dict:

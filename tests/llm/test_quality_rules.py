@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from dialnet.llm import quality_rules as Q
 from tests.llm.rows import ODD, documents, prose
 
@@ -39,6 +41,14 @@ def test_rules_find_the_planted_fault_and_keep_good_texts(spark):
     assert good.columns == docs.columns and {r["doc_id"] for r in good.collect()} == {i for i, k in kept.items() if k}
 
 
+def test_a_rare_extreme_fault_gets_a_rule(spark):
+    rows = [(i % 3 > 0, i % 100 == 0, 0.9 if i % 100 == 0 else (i * 37 % 1000) / 2000) for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "in_growing boolean, poor boolean, mark_share double")
+    rules = Q.fit_rules(labelled, F.col("poor"), ("mark_share",))
+    assert labelled.where(~Q.verdict(rules)).count() == labelled.where("poor").count() == 30
+    assert labelled.where(~Q.verdict(rules) & ~F.col("poor")).count() == 0
+
+
 def test_without_labels_only_the_fixed_limits_apply(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     judged = Q.judge_documents(documents(spark, ODD), none).collect()
