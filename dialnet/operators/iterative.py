@@ -24,6 +24,10 @@ from dialnet.operators.triangles import list_triangles
 from dialnet.session import ensure_checkpoint_dir
 
 
+# Tables of two ids are broadcast up to this many rows (16 bytes each).
+BROADCAST_ROWS = 1_000_000
+
+
 class NotConverged(RuntimeError):
     """The allowed number of rounds did not suffice."""
 
@@ -52,26 +56,27 @@ def connected_components(vertices: DataFrame, canonical: DataFrame, max_rounds:
 
     Min-label propagation with pointer jumping: after each exchange with
     the neighbours a vertex also adopts its label's own label, which
-    shortens long chains to logarithmic rounds in practice.
+    shortens long chains to logarithmic rounds in practice.  Each label is
+    looked up once, not once per vertex, so a component that holds most
+    vertices is not gathered in one task.
     """
     nb = _persist(both_directions(canonical))
     labels = _persist(vertices.select("id", F.col("id").alias("comp")))
     for _ in _rounds(max_rounds):
         msgs = (nb.join(labels.withColumnRenamed("id", "nbr"), "nbr")
                 .groupBy("id").agg(F.min("comp").alias("_m")))
-        step = (labels.join(msgs, "id", "left")
-                .select("id", F.col("comp").alias("_old"),
-                        F.least("comp", F.coalesce("_m", "comp")).alias("comp")))
-        jump = step.select(F.col("id").alias("_j"), F.col("comp").alias("_jc"))
-        step = (step.join(jump, step["comp"] == jump["_j"], "left")
-                .select("id", "_old", F.least("comp", F.coalesce("_jc", "comp")).alias("comp")))
-        step = _persist(step)
+        step = _persist(labels.join(msgs, "id", "left")
+                        .select("id", F.col("comp").alias("_old"),
+                                F.least("comp", F.coalesce("_m", "comp")).alias("comp")))
+        roots = _persist(step.select("comp").distinct()
+                         .join(step.select(F.col("id").alias("comp"), F.col("comp").alias("_root")), "comp")
+                         .where("_root < comp"))
+        n_roots = roots.count()
         # Labels only decrease, so a round changed something iff some label dropped.
-        changed = step.where(F.col("comp") < F.col("_old")).limit(1).count()
-        labels = step.drop("_old")
-        if changed == 0:
-            break
-    return labels.select("id", F.col("comp").alias("component"))
+        if n_roots == 0 and step.where(F.col("comp") < F.col("_old")).isEmpty():
+            return step.select("id", F.col("comp").alias("component"))
+        labels = (step.join(F.broadcast(roots) if n_roots <= BROADCAST_ROWS else roots, "comp", "left")
+                  .select("id", F.coalesce("_root", "comp").alias("comp")))
 
 
 def multi_source_bfs(vertices: DataFrame, canonical: DataFrame, sources: DataFrame,
