@@ -112,6 +112,7 @@ class WordItems(dict):
     def __init__(self, lang: str, frequent: FrequentItems):
         super().__init__({b"\xff": -1})
         self.seed = xxhash.xxh64_intdigest(lang, 42)
+        self.numbers = dict(zip(frequent.keys.tolist(), frequent.numbers.tolist()))
         self.frequent = frequent
 
     def __missing__(self, word: bytes) -> int:
@@ -119,7 +120,10 @@ class WordItems(dict):
             self.clear()
             self[b"\xff"] = -1
         key = xxhash.xxh64_intdigest(word, self.seed) >> 2 | HASHED
-        self[word] = item = int(self.frequent.items(np.array([key]))[0])
+        item = self.numbers.get(key, -1)
+        if item < 0 and self.frequent.bits is not None:
+            item = int(self.frequent.items(np.array([key]))[0])
+        self[word] = item
         return item
 
 

@@ -2,9 +2,9 @@
 
 A prefix-filtered join: the n-grams of every set are put in one global order, rare
 ones first.  Two sets that are similar enough share an n-gram among the first few
-of each, their prefixes, so only prefixes are joined.  Lengths, the positions of
-the shared n-gram and the make-up of what follows it then rule out most
-candidates; each pair that is left is compared exactly, once.
+of each, their prefixes, so only prefixes are joined.  Three filters then rule out
+most candidates: their lengths, the positions of the shared n-gram, and how much
+their suffixes must differ.  Each pair that is left is compared exactly, once.
 
 Documents with equal sets are one set.  Large groups of similar texts are first
 linked through one of their members; all other pairs are only formed between texts
@@ -33,10 +33,10 @@ MIN_PERCENT = 90
 COUNT_BITS = 18
 # N-grams whose count is more than this many times the average come later, by powers of two.
 FREQUENT = 2
-# Parts that the n-grams after a shared one are split into; eight bits of a long each.
-PARTS = 8
-# Rounds in which large groups are linked through one member each.
-LEADER_ROUNDS = 2
+# Bits that sum up a set, each the parity of the n-grams that fall on it.
+PARITY_BITS = 256
+# Rounds in which groups are first linked through one member each.
+LEADER_ROUNDS = 1
 
 
 class WordHashes(dict):
@@ -111,65 +111,62 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, row_key, set_id, n, ngrams, parts): the rarest n-grams of every row's set.
+    """(doc_id, row_key, set_id, n, parity, ngrams): the rarest n-grams of every row's set.
 
-    Equal sets have one ``set_id``, a 64-bit hash.  ``parts`` tells for each of
-    these n-grams how the ones after it are spread over ``PARTS`` parts.
+    Equal sets have one ``set_id``, a 64-bit hash.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            ids, sizes, offsets, firsts, spreads = [], [], [0], [], []
+            ids, sizes, parities, firsts = [], [], [], []
             for ngrams in _ngrams_of(batch, "text", size, hashes):
                 n = len(ngrams)
-                length = prefix_length(n, percent) if n else 0
                 ordered = ngrams[np.argsort(levels[_bucket(ngrams)], kind="stable")]
-                part = (ordered % np.uint64(PARTS)).astype(np.int64)
-                passed = np.cumsum(part[:length, None] == np.arange(PARTS), axis=0)
-                after = np.minimum(np.bincount(part, minlength=PARTS) - passed, 255)
+                odd = np.bincount((ngrams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
                 sizes.append(n)
-                offsets.append(offsets[-1] + length)
-                firsts.append(ordered[:length].view(np.int64))
-                spreads.append(after.astype(np.uint8).view("<i8").ravel())
-            starts = pa.array(offsets, pa.int32())
-            lists = [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(v))) for v in (firsts, spreads)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), *lists],
-                                             names=["doc_id", "row_key", "set_id", "n", "ngrams", "parts"])
+                parities.append(np.packbits(odd.astype(bool), bitorder="little").view("<i8"))
+                firsts.append(ordered[:prefix_length(n, percent) if n else 0].view(np.int64))
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                                              pa.array(parities, longs), pa.array(firsts, longs)],
+                                             names=["doc_id", "row_key", "set_id", "n", "parity", "ngrams"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", text_key("text").alias("row_key"))
-            .mapInArrow(prefixes, f"doc_id {id_type}, row_key binary, set_id long, n long, ngrams array<long>, parts array<long>"))
+            .mapInArrow(prefixes, f"doc_id {id_type}, row_key binary, set_id long, n long, parity array<long>, ngrams array<long>"))
 
 
 def shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(place, set_id, n, position, parts) of the prefix n-grams that different sets have.
+    """(place, set_id, n, position, parity) of the prefix n-grams that different sets have.
 
     A ``place`` is an n-gram together with a range of lengths.  Every set is in
     two neighbouring ranges, so that any two of similar length meet in one.
     """
-    entries = (prefixes.select("set_id", "n", F.posexplode(F.arrays_zip("ngrams", "parts")).alias("position", "_entry"))
-               .select("set_id", "n", "position", "_entry.*"))
-    shared = entries.groupBy("ngrams").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a != _b").select("ngrams")
+    entries = prefixes.select("set_id", "n", "parity", F.posexplode("ngrams").alias("position", "ngram"))
+    shared = entries.groupBy("ngram").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a != _b").select("ngram")
     # A little wider than the similarity asks for, so that rounding can't part two sets.
     band = F.floor(F.log("n") / -math.log(percent / 100 - 0.01))
-    return (entries.join(broadcast_if_small(stored(shared, "shared-ngrams")), "ngrams")
+    return (entries.join(broadcast_if_small(stored(shared, "shared-ngrams")), "ngram")
             .withColumn("band", F.explode(F.array(band, band + 1)))
-            .select(F.xxhash64("ngrams", "band").alias("place"), "set_id", "n", "position", "parts").distinct())
+            .select(F.xxhash64("ngram", "band").alias("place"), "set_id", "n", "position", "parity").distinct())
 
 
 def can_be_similar(percent: int) -> Column:
-    """Whether two rows x and y of one place may belong to similar sets."""
+    """Whether two rows x and y of one place may belong to similar sets.
+
+    Every parity bit in which two sets differ stands for an n-gram that only one of
+    them has.  That bounds the difference of the whole sets, and so of the suffixes
+    after the shared n-gram.
+    """
     x_after, y_after = (F.col(f"{side}.n") - F.col(f"{side}.position") - 1 for side in "xy")
     both = F.col("x.n") + F.col("y.n")
     needed = F.ceil(percent * both / (100 + percent) - 1e-6)
-    shared_so_far = F.least("x.position", "y.position") + 1
-    part = lambda side, i: F.shiftrightunsigned(f"{side}.parts", 8 * i).bitwiseAND(F.lit(255))
-    apart = sum((F.abs(part("x", i) - part("y", i)) for i in range(PARTS)), F.lit(0))
+    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (shared_so_far + F.least(x_after, y_after) >= needed)
-            & (shared_so_far + (x_after + y_after - apart) / 2 >= needed))
+            & (F.least("x.position", "y.position") + 1 + F.least(x_after, y_after) >= needed)
+            & (both - apart >= 2 * needed))
 
 
 def candidates(some: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +212,7 @@ def similar_sets(docs: DataFrame, prefixes: DataFrame, size: int, percent: int)
     compared = None
     for leaders in range(LEADER_ROUNDS, -1, -1):
         if leaders:  # one set of each place stands for the place
-            chosen = F.min_by(F.struct("set_id", "n", "position", "parts", "component"), F.xxhash64("set_id", F.lit(leaders)))
+            chosen = F.min_by(F.struct("set_id", "n", "position", "parity", "component"), F.xxhash64("set_id", F.lit(leaders)))
             some = (members.groupBy("place").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), chosen.alias("_row"))
                     .where("_a != _b").select("place", "_row.*"))
         else:  # any two that are not connected have one outside the place's largest component
