@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 from dialnet.llm.common import stored
 from dialnet.sources.tables import read_table
 
-# Labelled texts that the lexicon and the model are fitted on, at most about so many.
+# Labelled texts that the lexicon and the model are fitted on, about so many at most.
 TRAINING_ROWS = 40_000
-# Terms in the lexicon, most telling first, and toxic texts that must use a term.
-MAX_TERMS, MIN_TEXTS = 2_000, 3
+# Toxic texts that must use a term of the lexicon.
+MIN_TEXTS = 3
 # Log odds from which a term is telling.
 MIN_WEIGHT = 2.0
 # Shorter terms must be spelled exactly.
 MIN_FUZZY_CHARS = 5
 
 WORD = re.compile(r"[^\W_]+")
-# Words on either side of a hit that may show it to be quoted.
+# Characters before a hit that may show it to be quoted or reported.
 WINDOW_CHARS = 60
-OPEN_QUOTE = re.compile(r"""(?:["'`“”„«»‘’‹›])\s*(?:[^\s"'`“”„«»‘’‹›]+\s+){0,3}$""")
+# A quotation opens after white space and closes before white space or punctuation; between its
+# marks stand at most three words before the hit and three after it.
+OPEN_QUOTE = re.compile(r"""(?:\A|(?<=[\s(\[]))["'`“„«»‘‹›]\s*(?:[^\s"`“”„«»‹›]+\s+){0,3}\Z""")
+CLOSE_QUOTE = re.compile(r"""(?:\s+[^\s"`“”„«»‹›]+?){0,3}\s*[.,;:!?]?["'`“”«»’‹›](?!\w)""")
 REPORTING = re.compile(r"\b(?:quot\w+|said|says|wrote|called|the (?:word|term)|zitat\w*|sagte|nannte|das wort|citation|"
                        r"disait|appelé|le mot|cita\w*|dijo|llamó|la palabra)\b")
 
@@ -121,10 +124,12 @@ class FuzzyLexicon:
         return self.matches[state]
 
 
-def is_quoted(text: str, start: int) -> bool:
-    """Whether the words before a place open a quotation or report speech."""
-    before = text[max(0, start - WINDOW_CHARS):start]
-    return bool(OPEN_QUOTE.search(before) or REPORTING.search(before.lower()))
+def is_quoted(text: str, start: int, end: int) -> bool:
+    """Whether a word stands between quotation marks or after a word that reports speech."""
+    first = max(0, start - WINDOW_CHARS)
+    if REPORTING.search(text, first, start):
+        return True
+    return bool(CLOSE_QUOTE.match(text, end) and OPEN_QUOTE.search(text, first, start))
 
 
 def hit_features(text: str | None, lexicon: FuzzyLexicon) -> list[float]:
@@ -140,7 +145,7 @@ def hit_features(text: str | None, lexicon: FuzzyLexicon) -> list[float]:
         if found:
             weight, spelled = found
             hits += spelled
-            (quoted if is_quoted(lower, m.start()) else exact if spelled else fuzzy)[m[0]] = weight
+            (quoted if is_quoted(lower, m.start(), m.end()) else exact if spelled else fuzzy)[m[0]] = weight
     # Random near misses grow with a text's length, so misspelled hits count by share.
     share = 100 / (n + 100)
     return [sum(exact.values()) / 10, share * sum(exact.values()) / 10, share * sum(fuzzy.values()) / 10,
@@ -207,21 +212,33 @@ def telling_terms(counts: DataFrame, sizes: dict[tuple[int, int], int], halves:
     n_toxic, n_clean = (sum(sizes.get((half, toxic), 0) for half in halves) for toxic in (1, 0))
     odds = F.log((used("toxic") + 0.5) / F.lit(n_toxic + 1.0)) - F.log((used("clean") + 0.5) / F.lit(n_clean + 1.0))
     telling = counts.select("word", used("toxic").alias("n"), odds.alias("weight")).where((F.col("n") >= MIN_TEXTS) & (F.col("weight") >= MIN_WEIGHT))
-    best = telling.orderBy((F.col("weight") * F.col("n")).desc(), "word").limit(MAX_TERMS)
-    return {r["word"]: r["weight"] for r in best.collect()}
+    return {r["word"]: r["weight"] for r in telling.orderBy("word").collect()}
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn from rows with text and toxic (0 or 1).
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic, half): one text for each label of a sample of about ``TRAINING_ROWS`` labels.
 
-    Terms are learned on one half and the model on the other, so that the model
-    sees how terms do on new texts; the final terms then come from all rows.
-    At most about ``TRAINING_ROWS`` rows are used, chosen by a hash of the text.
-    Without labelled rows no text is toxic.
+    Labels are drawn by a hash of their doc_id, so copies of a text are drawn
+    apart, and before the texts are read, so that no other text is moved.  An id
+    labelled twice is toxic if any of its labels says so; of several texts with
+    one id, the first in order is taken.
     """
-    n = labelled.count()
-    draw = F.pmod(F.xxhash64("text", F.lit("training")), F.lit(1_000_000))
-    rows = stored(labelled.where(draw < F.lit(1e6 * min(1.0, TRAINING_ROWS / max(n, 1)))).withColumn("half", draw % 2), "toxicity-training")
+    labels = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    share = TRAINING_ROWS / max(labels.count(), 1)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000))
+    drawn = labels.where(draw < F.lit(1e6 * min(1.0, share))).withColumn("half", draw % 2)
+    return (docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic", "half").agg(F.min("text").alias("text"))
+            .select("text", "toxic", "half"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from documents (doc_id, text) and their labels (doc_id, toxic: 0 or 1).
+
+    Terms are learned on one half of the training texts and the model on the
+    other, so that the model sees how terms do on new texts; the final terms then
+    come from both.  Without labelled documents no text is toxic.
+    """
+    rows = stored(training_texts(docs, labels), "toxicity-training")
     counts, sizes = count_words(rows), {(r["half"], r["toxic"]): r["count"] for r in rows.groupBy("half", "toxic").count().collect()}
     halves = [telling_terms(counts, sizes, (half,)) for half in (0, 1)]
 
@@ -245,10 +262,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A toxicity score for every document, learned without the held-out fifth."""
+    """A toxicity score for every document, learned without the held-out fifth.
+
+    Every row has a score of its own, repeated rows the same one; null and empty
+    texts score like any text without telling words.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = (read_table(spark, data_dir, "labels").where("toxic is not null and doc_id is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    model = fit_toxicity(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    model = fit_toxicity(docs, labels)
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.scorer()("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
