@@ -40,8 +40,6 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A tag that a cut-off page ends in.
 CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
-# Containers nested deeper belong to the last one above; bounds the alignment's recursion.
-MAX_DEPTH = 100
 # A text is template if it stands at its place on more than this share of its
 # host's different pages, and a place is if its different texts are at most this
 # share of all texts there.
@@ -87,14 +85,10 @@ class _PageParser(HTMLParser):
                 self.hidden.append(tag)
         elif tag in CONTAINERS:
             self.end_block()
-            if len(self.open) >= MAX_DEPTH:
-                node = self.open[-1][0]
-            else:
-                # Classes of a body or an article tell about the page ("comments-open"), not the element.
-                names = "" if tag == "body" or tag in MAIN else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-                words = {w.lower() for w in NAME_PART.findall(names)} & ASIDE_WORDS
-                node = self.child(".".join([tag, *sorted(words)]))
-            self.open.append((node, tag))
+            # Classes of a body or an article tell about the page ("comments-open"), not the element.
+            names = "" if tag == "body" or tag in MAIN else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            words = {w.lower() for w in NAME_PART.findall(names)} & ASIDE_WORDS
+            self.open.append((self.child(".".join([tag, *sorted(words)])), tag))
             self.n_open[tag] += 1
         elif tag in BLOCKS:
             self.end_block(tag)
@@ -154,47 +148,47 @@ def align(skeleton: str, reference: str) -> tuple[int, ...]:
     """
     labels, children = _tree(skeleton)
     other_labels, other_children = _tree(reference)
-    pairs: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    def match(a: int, b: int) -> int:
-        """Size of the best matching of two subtrees; 0 if the roots differ."""
-        if labels[a] != other_labels[b]:
-            return 0
-        if (a, b) not in pairs:
-            rows, columns = children[a], other_children[b]
-            best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-            for i, x in enumerate(rows):
-                for j, y in enumerate(columns):
-                    best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(x, y))
-            chosen, i, j = [], len(rows), len(columns)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    chosen.append((rows[i], columns[j]))
-            pairs[a, b] = 1 + best[-1][-1], chosen
-        return pairs[a, b][0]
+    # All pairs of nodes that could match, parents before their children.
+    pairs = [(0, 0)] if labels[0] == other_labels[0] else []
+    for a, b in pairs:
+        pairs += [(x, y) for x in children[a] for y in other_children[b] if labels[x] == other_labels[y]]
+    # For each, the size of its best matching and the children matched in it.
+    matchings: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    for a, b in reversed(pairs):
+        rows, columns = children[a], other_children[b]
+        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+        for i, x in enumerate(rows):
+            for j, y in enumerate(columns):
+                size = matchings[x, y][0] if (x, y) in matchings else 0
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
+        chosen, i, j = [], len(rows), len(columns)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                chosen.append((rows[i], columns[j]))
+        matchings[a, b] = 1 + best[-1][-1], chosen
 
     matched = [-1] * len(labels)
-    todo = [(0, 0)] if match(0, 0) else []
+    todo = pairs[:1]
     while todo:
         a, b = todo.pop()
         matched[a] = b
-        todo += pairs[a, b][1]
+        todo += matchings[a, b][1]
     return tuple(matched)
 
 
 @lru_cache(maxsize=4096)
 def places(skeleton: str, reference: str) -> tuple[int, ...]:
     """For each node its matched reference node or, without one, a negative number for its path."""
-    paths: list[str] = []
+    paths: list[int] = []
     for line in skeleton.split("\n"):
         parent, label = line.split(" ", 1)
-        paths.append(f"{paths[int(parent)]} {label}" if paths else label)
-    return tuple(m if m >= 0 else -2 - (xxhash.xxh64_intdigest(path) >> 2) for m, path in zip(align(skeleton, reference), paths))
+        paths.append(xxhash.xxh64_intdigest(label, paths[int(parent)] if paths else 0))
+    return tuple(m if m >= 0 else -2 - (path >> 2) for m, path in zip(align(skeleton, reference), paths))
 
 
 def _text_key(place: int, text: str) -> int:
@@ -203,18 +197,28 @@ def _text_key(place: int, text: str) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _roles(skeleton: str) -> tuple[tuple[bool, bool, bool], ...]:
-    """By its own and its ancestors' names, whether each node is beside the main text, in what
-    the page marks as its article (everything, if nothing is marked), and that article itself."""
-    lines = [line.split(" ", 1) for line in skeleton.split("\n")]
-    aside, main, own = [], [], []
-    for parent, label in lines:
+def _roles(skeleton: str) -> tuple[tuple[str, ...], bool]:
+    """The role of each node by its own and its ancestors' names, and whether the page marks an article.
+
+    A node is ``aside`` of the main text, ``direct`` if it is a marked article or a
+    block right below one, ``inside`` if it is deeper in one, or else ``outside``.
+    """
+    roles: list[str] = []
+    articles = set()
+    for node, line in enumerate(skeleton.split("\n")):
+        parent, label = line.split(" ", 1)
         tag, *words = label.split(".")
-        above = int(parent)
-        aside.append((above >= 0 and aside[above]) or tag in ASIDE or bool(words))
-        own.append(tag in MAIN and not aside[-1])
-        main.append((above >= 0 and main[above]) or own[-1])
-    return tuple((a, m or not any(own), o) for a, m, o in zip(aside, main, own))
+        above = roles[int(parent)] if roles else "outside"
+        if above == "aside" or tag in ASIDE or words:
+            roles.append("aside")
+        elif tag in MAIN:
+            articles.add(node)
+            roles.append("direct")
+        elif above == "outside":
+            roles.append("outside")
+        else:
+            roles.append("direct" if int(parent) in articles and tag in BLOCKS else "inside")
+    return tuple(roles), bool(articles)
 
 
 PARSED = "skeleton string, n_nodes int, nodes array<int>, blocks array<string>"
@@ -274,10 +278,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break, white space within them is one space.
-    Null and empty pages, and pages without main text, give an empty text.  Text
-    that stands directly in a page's marked article is never taken for template.
-    On hosts without a template, only the marked article is main text.  Pages
-    without an address share a host.
+    Null and empty pages, and pages without main text, give an empty text.  What
+    stands directly in a page's marked article is never taken for template, and
+    what is deeper in it only if its place holds the same text on most pages of
+    the host.  On hosts without a template, only the marked article is main text.
+    Pages without an address share a host.  Repeated rows each keep their row.
     """
     parsed = stored(parse_pages(pages), "parsed-pages")
     templates = stored(induce_templates(parsed), "page-templates")
@@ -292,17 +297,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _main_text(skeleton: str, nodes, blocks, reference: str | None, fixed_places, fixed_texts) -> str:
-    roles = _roles(skeleton)
+    roles, marked = _roles(skeleton)
     if reference is None:
-        return "\n".join(text for node, text in zip(nodes, blocks) if roles[node][1] and not roles[node][0])
+        return "\n".join(text for node, text in zip(nodes, blocks) if roles[node] in ("direct", "inside") or roles[node] == "outside" and not marked)
     place = places(skeleton, reference)
     fixed, texts = (set(() if x is None else x) for x in (fixed_places, fixed_texts))
     kept = []
     for node, text in zip(nodes, blocks):
-        aside, main, article = roles[node]
-        # Outside a marked article only the slots of the host's layout are content.
-        if not aside and (main or place[node] >= 0) and (
-                article or (place[node] not in fixed and _text_key(place[node], text) not in texts)):
+        role = roles[node]
+        if role == "direct" or role == "inside" and place[node] not in fixed:
+            kept.append(text)
+        # Beside a marked article only the slots of the host's layout are content.
+        elif role == "outside" and (not marked or place[node] >= 0) and place[node] not in fixed and _text_key(place[node], text) not in texts:
             kept.append(text)
     return "\n".join(kept)
 

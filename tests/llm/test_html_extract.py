@@ -63,5 +63,20 @@ def test_text_after_a_deep_nest_stays_in_its_article():
     assert H._main_text(skeleton, nodes, blocks, *[None] * 3) == "Before\nDeep\nAfter"
 
 
+def test_names_count_at_any_depth(spark):
+    beside = '<div class="comments"><p>Me too</p></div><div role=menu><p>Home</p></div>'
+    pages = [(d, f"http://d{d}.example/", "<article><p>Story</p>" + "<div>" * d + f"<p>Deep</p>{beside}</article>") for d in (1, 5, 120, 900)]
+    assert extract(spark, pages) == {d: "Story\nDeep" for d in (1, 5, 120, 900)}
+
+
+def test_versions_of_a_story_stay_whole(spark):
+    notice = '<section><p>Send this to a friend</p></section>'
+    story = lambda i, end: f"<article><h1>Bridge opens</h1><p>It took years.</p><div><p>Ann said so.</p><p>{end}</p></div>{notice * (i > 9)}</article>"
+    pages = [(i, "http://small.example/", story(i, f"Version {i}")) for i in (1, 2)]
+    pages += [(i, "http://large.example/", story(i, f"Version {i}")) for i in range(10, 40)]
+    got = extract(spark, pages + [(50, "http://large.example/", story(39, "Version 39"))] * 2)
+    assert got == {i: f"Bridge opens\nIt took years.\nAnn said so.\nVersion {min(i, 39)}" for i in (1, 2, *range(10, 40), 50)}
+
+
 def test_no_pages(spark):
     assert extract(spark, []) == {}
