@@ -42,6 +42,14 @@ def text_key(*columns: str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\x00", *parts)))
 
 
+def free_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with underscores added until no column of the tables is called so."""
+    taken = {c.lower() for table in tables for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared checkpoint folder; nothing exists there yet."""
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")

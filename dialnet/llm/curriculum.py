@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialnet.llm.common import SPACES, broadcast_if_small, split_words, stored
+from dialnet.llm.common import SPACES, broadcast_if_small, free_name, split_words, stored
 from dialnet.sources.tables import read_table
 
 # Weights of the sources in name order, repeating.
@@ -136,17 +136,18 @@ def in_training_order(plan: DataFrame) -> DataFrame:
 def training_set(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mix reads, in training order.
 
-    Their columns are followed by ``words_taken`` and ``positions``.  Rows that
-    are equal in doc_id and text are one document here.
+    Their columns are followed by ``words_taken`` and ``positions``, with an
+    underscore if a column is called so already.  Rows that are equal in doc_id,
+    text and source are one document here.
     """
+    draw, doc_id, source, taken, positions = (free_name(c, docs) for c in ("draw", "planned_id", "planned_source", "words_taken", "positions"))
     plan = (plan_mix(docs).where((F.col("copy") == 0) & (F.col("taken") > 0))
-            .select(F.col("draw").alias("_draw"), F.col("doc_id").alias("_doc_id"), F.col("taken").alias("words_taken"), "positions"))
-    named = [c for c in docs.columns if c not in ("words_taken", "positions")]
-    keyed = docs.select(*named, F.xxhash64("doc_id", "text").alias("_draw"))
-    plan = broadcast_if_small(stored(plan.dropDuplicates(["_draw", "_doc_id"]), "mix-plan"))
-    joined = keyed.join(plan, (keyed["_draw"] == plan["_draw"]) & keyed["doc_id"].eqNullSafe(plan["_doc_id"]))
-    return (joined.select(*named, "words_taken", "positions", keyed["_draw"])
-            .orderBy(F.get("positions", F.lit(0)), "_draw").drop("_draw"))
+            .select("draw", F.col("doc_id").alias(doc_id), F.col("source").alias(source), F.col("taken").alias(taken), F.col("positions").alias(positions)))
+    plan = broadcast_if_small(stored(plan, "mix-plan"))
+    joined = docs.withColumn(draw, F.xxhash64("doc_id", "text")).join(
+        plan.withColumnRenamed("draw", draw + "_"), (F.col(draw) == F.col(draw + "_")) & F.col("doc_id").eqNullSafe(F.col(doc_id))
+        & F.col("source").eqNullSafe(F.col(source)))
+    return (joined.orderBy(F.get(positions, F.lit(0)), draw).select(*docs.columns, taken, positions))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

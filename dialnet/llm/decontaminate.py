@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialnet.llm.common import NON_WORD, broadcast_if_small, lower_ascii, split_words, stored, text_key
+from dialnet.llm.common import NON_WORD, broadcast_if_small, free_name, lower_ascii, split_words, stored, text_key
 from dialnet.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -122,9 +122,9 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS)
 
 def without_passages(docs: DataFrame, items: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which no passage of ``items`` occurs, with all columns."""
-    hit = stored(find_passages(docs, items, length).where("n_hit > 0").select(F.col("row_key").alias("_row_key")).distinct(), "contaminated")
-    return (docs.withColumn("_row_key", text_key("doc_id", "text"))
-            .join(broadcast_if_small(hit), "_row_key", "left_anti").select(*docs.columns))
+    key = free_name("row_key", docs)
+    hit = stored(find_passages(docs, items, length).where("n_hit > 0").select(F.col("row_key").alias(key)).distinct(), "contaminated")
+    return docs.withColumn(key, text_key("doc_id", "text")).join(broadcast_if_small(hit), key, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def signature_rules() -> dict[str, list[dict]]:
 
     def add(anchor: str, label: str, before: str, after: str, priority: int, score: float, pinned: bool) -> None:
         rules.setdefault(anchor, []).append({
-            "label": label, "before": f"(?:^| ){before}$" if before else "", "after": f"^{after}(?: |$)",
+            "label": label, "before": rf"(?:^| ){before}\z" if before else "", "after": rf"^{after}(?: |\z)",
             "priority": priority, "score": score, "pinned": pinned})
 
     for label, anchor, before, after in GRANT_PHRASES:

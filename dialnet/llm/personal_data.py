@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialnet.llm.common import broadcast_if_small, stored, text_key
+from dialnet.llm.common import broadcast_if_small, free_name, stored, text_key
 from dialnet.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -174,10 +174,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         return pd.Series([_masked(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["row_key"])
-    spans = stored(found.select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans")), "personal-spans")
-    keyed = docs.withColumn("_row_key", text_key("doc_id", "text"))
-    joined = keyed.join(broadcast_if_small(spans), "_row_key", "left")
-    masked = F.when(F.col("_spans").isNotNull(), mask("text", "_spans")).otherwise(F.col("text"))
+    key, places = free_name("row_key", docs), free_name("spans", docs)
+    spans = stored(found.select(F.col("row_key").alias(key), F.col("spans").alias(places)), "personal-spans")
+    joined = docs.withColumn(key, text_key("doc_id", "text")).join(broadcast_if_small(spans), key, "left")
+    masked = F.when(F.col(places).isNotNull(), mask("text", places)).otherwise(F.col("text"))
     return joined.withColumn("text", masked).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialnet.llm.common import broadcast_if_small, stored, text_key
+from dialnet.llm.common import broadcast_if_small, free_name, stored, text_key
 from dialnet.operators.iterative import connected_components
 from dialnet.sources.tables import read_table
 
@@ -116,12 +116,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     rows = grouped.groupBy(group.alias("group"), "doc_id", "row_key").agg(F.count("*").alias("copies"))
     chosen = stored(rows.groupBy("group").agg(F.min_by(F.struct("row_key", "copies"), order).alias("row"))
                     .select("row.row_key", "row.copies"), "group-representatives")
-    kept = (docs.withColumn("_row_key", text_key("doc_id", "text"))
-            .join(broadcast_if_small(chosen.select(F.col("row_key").alias("_row_key"), F.col("copies").alias("_copies"))), "_row_key"))
-    single = kept.where("_copies = 1").select(*docs.columns)
+    key, copies = free_name("row_key", docs), free_name("copies", docs)
+    kept = (docs.withColumn(key, text_key("doc_id", "text"))
+            .join(broadcast_if_small(chosen.select(F.col("row_key").alias(key), F.col("copies").alias(copies))), key))
+    single = kept.where(F.col(copies) == 1).select(*docs.columns)
     if chosen.where("copies > 1").isEmpty():
         return single
-    return single.unionByName(kept.where("_copies > 1").dropDuplicates(["_row_key"]).select(*docs.columns))
+    return single.unionByName(kept.where(F.col(copies) > 1).dropDuplicates([key]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

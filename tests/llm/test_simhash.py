@@ -8,9 +8,9 @@ from tests.llm.rows import ODD, documents, prose
 
 
 def plain_fingerprint(text):
-    w = (text or "").lower().split()
-    shingles = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
-    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    w = (text or "").encode().lower().split()
+    shingles = [b" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
+    hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
