@@ -86,7 +86,7 @@ class FrequentItems:
 
     @staticmethod
     def places(keys, n_bits: int):
-        """The two bits of each key in a filter of that size; keys are an array or a column."""
+        """The two bits of each key in a filter of that size; keys are an array or a number."""
         return (keys & (n_bits - 1), keys >> 30 & (n_bits - 1))
 
     @classmethod
@@ -113,7 +113,7 @@ class WordItems(dict):
         super().__init__({b"\xff": -1})
         self.seed = xxhash.xxh64_intdigest(lang, 42)
         self.numbers = dict(zip(frequent.keys.tolist(), frequent.numbers.tolist()))
-        self.frequent = frequent
+        self.bits = b"" if frequent.bits is None else frequent.bits.astype("<u8").tobytes()
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= COUNTED_AT_ONCE:
@@ -121,8 +121,8 @@ class WordItems(dict):
             self[b"\xff"] = -1
         key = xxhash.xxh64_intdigest(word, self.seed) >> 2 | HASHED
         item = self.numbers.get(key, -1)
-        if item < 0 and self.frequent.bits is not None:
-            item = int(self.frequent.items(np.array([key]))[0])
+        if item < 0 and self.bits and all(self.bits[p >> 3] >> (p & 7) & 1 for p in FrequentItems.places(key, 8 * len(self.bits))):
+            item = key
         self[word] = item
         return item
 

@@ -33,8 +33,9 @@ MIN_PERCENT = 90
 COUNT_BITS = 18
 # N-grams whose count is more than this many times the average come later, by powers of two.
 FREQUENT = 2
-# Bits that sum up a set, each the parity of the n-grams that fall on it.
-PARITY_BITS = 256
+# Bits that sum up a set, each the parity of the n-grams that fall on it: some to join
+# with, and more to look at before two long texts are compared.
+PARITY_BITS, FINE_PARITY_BITS = 256, 4096
 # Rounds in which groups are first linked through one member each.
 LEADER_ROUNDS = 1
 
@@ -74,6 +75,12 @@ def _ngrams_of(batch: pa.RecordBatch, column: str, size: int, hashes: WordHashes
     return (ngram_set(text.as_py(), size, hashes) for text in batch.column(column))
 
 
+def parity(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """For each of so many bits whether an odd number of n-grams falls on it, as 64-bit integers."""
+    odd = np.bincount((ngrams.view(np.uint64) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
+
+
 def _bucket(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
@@ -123,10 +130,9 @@ def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int)
             for ngrams in _ngrams_of(batch, "text", size, hashes):
                 n = len(ngrams)
                 ordered = ngrams[np.argsort(levels[_bucket(ngrams)], kind="stable")]
-                odd = np.bincount((ngrams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
                 sizes.append(n)
-                parities.append(np.packbits(odd.astype(bool), bitorder="little").view("<i8"))
+                parities.append(parity(ngrams, PARITY_BITS))
                 firsts.append(ordered[:prefix_length(n, percent) if n else 0].view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
@@ -153,6 +159,11 @@ def shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
             .select(F.xxhash64("ngram", "band").alias("place"), "set_id", "n", "position", "parity").distinct())
 
 
+def _needed(both: Column, percent: int) -> Column:
+    """How many n-grams two similar sets of so many in total must share."""
+    return F.ceil(percent * both / (100 + percent) - 1e-6)
+
+
 def can_be_similar(percent: int) -> Column:
     """Whether two rows x and y of one place may belong to similar sets.
 
@@ -162,7 +173,7 @@ def can_be_similar(percent: int) -> Column:
     """
     x_after, y_after = (F.col(f"{side}.n") - F.col(f"{side}.position") - 1 for side in "xy")
     both = F.col("x.n") + F.col("y.n")
-    needed = F.ceil(percent * both / (100 + percent) - 1e-6)
+    needed = _needed(both, percent)
     apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             & (F.least("x.position", "y.position") + 1 + F.least(x_after, y_after) >= needed)
@@ -177,7 +188,7 @@ def candidates(some: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(docs: DataFrame, prefixes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(set_id, ngrams): all n-grams of the wanted sets, read from one text of each."""
+    """(set_id, ngrams, parity): all n-grams of the wanted sets, read from one text of each."""
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, done = WordHashes(), set()
@@ -186,23 +197,36 @@ def whole_sets(docs: DataFrame, prefixes: DataFrame, wanted: DataFrame, size: in
             new = [row for row, i in enumerate(ids) if i not in done and not done.add(i)]
             for row in new:
                 values = ngram_set(batch.column("text")[row].as_py(), size, hashes).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([ids[row]], pa.int64()), pa.array([values], pa.list_(pa.int64()))], names=["set_id", "ngrams"])
+                yield pa.RecordBatch.from_arrays([pa.array([ids[row]], pa.int64()), pa.array([values], pa.list_(pa.int64())),
+                                                  pa.array([parity(values, FINE_PARITY_BITS)], pa.list_(pa.int64()))], names=["set_id", "ngrams", "parity"])
 
     texts = prefixes.join(broadcast_if_small(wanted), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     found = (docs.select("text", text_key("text").alias("row_key")).join(broadcast_if_small(stored(texts, "compared-texts")), "row_key")
-             .select("set_id", "text").mapInArrow(ngrams, "set_id long, ngrams array<long>"))
+             .select("set_id", "text").mapInArrow(ngrams, "set_id long, ngrams array<long>, parity array<long>"))
     # Copies of a text in several tasks give a set more than once.
-    return found.groupBy("set_id").agg(F.first("ngrams").alias("ngrams"))
+    return found.groupBy("set_id").agg(F.first("ngrams").alias("ngrams"), F.first("parity").alias("parity"))
 
 
 def compare(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b, similar) for pairs of sets, by counting their common n-grams."""
+    """(a, b, similar) for pairs of sets, by counting their common n-grams.
+
+    Pairs whose parities differ in too many bits are told apart without their n-grams.
+    """
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-ids")
     sets = stored(whole_sets(docs, prefixes, wanted, size), "compared-sets")
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("ngrams").alias("_x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("ngrams").alias("_y")), "b"))
-    common = F.size(F.array_intersect("_x", "_y"))
-    return both.select("a", "b", (100 * common >= percent * (F.size("_x") + F.size("_y") - common)).alias("similar"))
+    side = lambda name, *columns: sets.select(F.col("set_id").alias(name), *[c.alias(f"{c_name}_{name}") for c_name, c in columns])
+    summed = pairs
+    for name in "ab":
+        summed = summed.join(side(name, ("n", F.size("ngrams")), ("parity", F.col("parity"))), name)
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("n_a") + F.col("n_b")
+    summed = stored(summed.select("a", "b", (both - apart >= 2 * _needed(both, percent)).alias("close")), "summed-pairs")
+    compared = summed.where("close").drop("close")
+    for name in "ab":
+        compared = compared.join(side(name, ("ngrams", F.col("ngrams"))), name)
+    common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
+    similar = 100 * common >= percent * (F.size("ngrams_a") + F.size("ngrams_b") - common)
+    return compared.select("a", "b", similar.alias("similar")).unionByName(summed.where("not close").select("a", "b", F.lit(False).alias("similar")))
 
 
 def similar_sets(docs: DataFrame, prefixes: DataFrame, size: int, percent: int) -> DataFrame:
