@@ -141,3 +141,21 @@ def account_labels(accounts: DataFrame, blacklist: DataFrame, cutoff: TimeLike)
               .withColumn("_listed", F.lit(True)))
     return (users.join(listed, "id", "left")
             .select("id", F.when(F.col("_listed"), F.lit(1)).otherwise(F.lit(2)).alias("label")))
+
+
+def label_history(accounts: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """(id, label, valid_from, valid_to): each account id's periods of one label, in one plan.
+
+    The periods that cover a cutoff, ``valid_from < cutoff`` and ``valid_to`` null or
+    not before it, give the labels of ``account_labels`` at that cutoff.
+    """
+    first = lambda table, phone, time, name: (table.where(F.col(time).isNotNull()).groupBy(digit_id(phone).alias("id"))
+                                              .agg(F.min(time).alias(name)).where("id is not null"))
+    known = (first(accounts, "phone_no", "created_at", "_signup")
+             .join(first(blacklist, "phone", "listed_at", "_listing"), "id", "left"))
+    period = lambda label, start, end: F.struct(F.lit(label).alias("label"), start.alias("valid_from"), end.alias("valid_to"))
+    signup, listing = F.col("_signup"), F.col("_listing")
+    clean = period(2, signup, listing)
+    listed = period(1, F.greatest(signup, listing), F.lit(None).cast("timestamp"))
+    periods = (F.when(listing.isNull(), F.array(clean)).when(listing > signup, F.array(clean, listed)).otherwise(F.array(listed)))
+    return known.select("id", F.inline(periods))

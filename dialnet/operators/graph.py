@@ -19,14 +19,14 @@ def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return edges.where(F.col(src) != F.col(dst))
 
 
-def call_edges(snapshot: DataFrame, min_duration: int = 10) -> DataFrame:
-    """(src, dst, weight): rows with duration > min_duration and numeric ends.
+def call_edges(snapshot: DataFrame, min_duration: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(src, dst, weight) and the ``keep`` columns: rows with duration > min_duration and numeric ends.
 
     Self loops are dropped; parallel edges and both directions stay.
     """
     e = (snapshot.where(F.col("duration") > F.lit(min_duration))
          .select(numeric_id("caller").alias("src"), numeric_id("callee").alias("dst"),
-                 F.col("n_calls").alias("weight")))
+                 F.col("n_calls").alias("weight"), *keep))
     return drop_self_loops(e.where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
 
 

@@ -185,25 +185,31 @@ def personalized_rank(vertices: DataFrame, canonical: DataFrame, sources: DataFr
     return ranks.select("id", "rank")
 
 
+def _h_indexes(values: DataFrame) -> DataFrame:
+    """(id, _h) from (id, x) rows: the largest h so that h of an id's values are h or more.
+
+    Taken from per-(id, value) counts, so many values of one id are aggregated
+    partially instead of being gathered.
+    """
+    from_top = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    counts = values.groupBy("id", "x").agg(F.count(F.lit(1)).alias("_cnt"))
+    return (counts.withColumn("_ge", F.sum("_cnt").over(from_top))
+            .groupBy("id").agg(F.max(F.least("x", "_ge")).alias("_h")))
+
+
 def core_numbers(canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, core): k-core number of every vertex with an edge.
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
     2013): each estimate starts at the degree and becomes the h-index of
     the neighbours' estimates, capped by its own, until nothing changes.
-    The h-index is taken from per-(vertex, value) counts, so a hub's
-    neighbourhood is aggregated partially instead of being gathered.
     """
     nb = _persist(both_directions(canonical))
     est = _persist(nb.groupBy("id").agg(F.count(F.lit(1)).alias("core")))
-    wdw = Window.partitionBy("id").orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, 0)
     for _ in _rounds(max_rounds):
         e_nbr = est.select(F.col("id").alias("nbr"), F.col("core").alias("x"))
-        vals = nb.join(e_nbr, "nbr").groupBy("id", "x").agg(F.count(F.lit(1)).alias("_cnt"))
-        # c(x) = neighbours with estimate >= x; h = max_x min(x, c(x)).  Capping
-        # h by the vertex's own estimate equals capping every value first.
-        h = (vals.withColumn("_ge", F.sum("_cnt").over(wdw))
-             .groupBy("id").agg(F.max(F.least("x", "_ge")).alias("_h")))
+        # Capping h by the vertex's own estimate equals capping every value first.
+        h = _h_indexes(nb.join(e_nbr, "nbr").select("id", "x"))
         new = _persist(est.withColumnRenamed("core", "_old").join(h, "id")
                        .select("id", "_old", F.least("_old", "_h").alias("core")))
         # Estimates never increase, so a round changed something iff one dropped.
@@ -214,6 +220,36 @@ def core_numbers(canonical: DataFrame, max_rounds: int | None = None) -> DataFra
     return est.select("id", F.col("core").cast("int").alias("core"))
 
 
+def truss_numbers(canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(src, dst, truss): k-truss number of every edge of the simple graph.
+
+    The same iteration as for core numbers, over triangles (Sariyuce, Seshadhri
+    and Pinar, 2018): an edge's estimate starts at its number of triangles.  A
+    triangle is worth the smaller estimate of its other two edges, and each
+    estimate becomes the h-index of its triangles' worths until nothing changes.
+    Triangles are listed once.  An edge in no triangle has truss number 2.
+    """
+    edges = _persist(canonical.select("src", "dst", F.monotonically_increasing_id().alias("id")))
+    corners = list_triangles(edges.select("src", "dst"))
+    for name, a, b in (("_e", "x", "y"), ("_f", "x", "z"), ("_g", "y", "z")):
+        corners = corners.join(edges.select(F.col("src").alias(a), F.col("dst").alias(b), F.col("id").alias(name)), [a, b])
+    sides = _persist(corners.select(F.inline(F.array(*[
+        F.struct(F.col(a).alias("id"), F.col(b).alias("f"), F.col(c).alias("g"))
+        for a, b, c in (("_e", "_f", "_g"), ("_f", "_e", "_g"), ("_g", "_e", "_f"))]))))
+    est = _persist(sides.groupBy("id").agg(F.count(F.lit(1)).alias("truss")))
+    for _ in _rounds(max_rounds):
+        other = lambda name: est.select(F.col("id").alias(name), F.col("truss").alias(f"_{name}"))
+        worths = sides.join(other("f"), "f").join(other("g"), "g").select("id", F.least("_f", "_g").alias("x"))
+        new = _persist(est.withColumnRenamed("truss", "_old").join(_h_indexes(worths), "id")
+                       .select("id", "_old", F.least("_old", "_h").alias("truss")))
+        # Estimates never increase, so a round changed something iff one dropped.
+        changed = not new.where(F.col("truss") < F.col("_old")).isEmpty()
+        est = new.drop("_old")
+        if not changed:
+            break
+    return edges.join(est, "id", "left").select("src", "dst", (F.coalesce("truss", F.lit(0)) + 2).cast("int").alias("truss"))
+
+
 def _edge_strengths(canonical: DataFrame) -> DataFrame:
     """(id, nbr, w) in both directions: one more than the triangles on the edge."""
     triangles = list_triangles(canonical)

@@ -112,3 +112,21 @@ def max_overlap(shared: DataFrame, degrees: DataFrame, truncate: bool = False) -
     return (degrees.join(best, "phone", "left")
             .select("phone", F.col("degree").cast("long").alias("degree"),
                     F.coalesce("_s", F.lit(0.0)).alias("score")))
+
+
+def sketched_similarity(candidates: DataFrame, contacts: DataFrame, links: DataFrame, lg_entries: int = 12) -> DataFrame:
+    """(phone, contact, jaccard_est): similarity of N(A, tA) and N(B, tA) with B added.
+
+    Each set is summed up in a theta sketch of at most ``2 ** lg_entries`` hashes, and
+    only sketches are compared.  Sets with fewer members than that are exact; the
+    standard error of the others is at most half of 2 ** (-lg_entries / 2), under 0.01.
+    """
+    circle = contacts.groupBy("phone").agg(F.theta_sketch_agg("contact", lg_entries).alias("_own"))
+    asked = candidates.select(F.col("contact").alias("src"), "cutoff").distinct()
+    met = asked.join(links, "src").where(F.col("ts") < F.col("cutoff")).select("src", "cutoff", "dst")
+    members = met.unionByName(asked.withColumn("dst", F.col("src")))
+    closed = members.groupBy(F.col("src").alias("contact"), "cutoff").agg(F.theta_sketch_agg("dst", lg_entries).alias("_other"))
+    both = candidates.select("phone", "contact", "cutoff").join(closed, ["contact", "cutoff"]).join(circle, "phone")
+    size = lambda combine: F.theta_sketch_estimate(combine("_own", "_other"))
+    union = size(lambda a, b: F.theta_union(a, b, lg_entries))
+    return both.select("phone", "contact", (size(F.theta_intersection) / union).alias("jaccard_est"))

@@ -215,20 +215,10 @@ def seed_overlap_best_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seed_contact_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(phone, contact, jaccard_est): similarity of seed set and closed set.
-
-    Computed from the exact intersection counts of the overlap scorer, so
-    the estimate is exact: |S ∩ M| / (|S| + |M| - |S ∩ M|).
-    """
+    """(phone, contact, jaccard_est): similarity of a seed's contacts and a contact's circle."""
     run_ = _build(spark, data_dir)
-    shared = run_.for_scoring().shared()
-    asked = run_.candidates.select(F.col("contact").alias("phone"), "cutoff")
-    member_sizes = C.degrees_before(asked, run_.links).select(
-        F.col("phone").alias("contact"), "cutoff", (F.col("degree") + 1).alias("_m"))
-    hop_sizes = run_.candidates.join(member_sizes, ["contact", "cutoff"]).select("phone", "contact", "_m")
-    j = shared.join(hop_sizes, ["phone", "contact"])
-    return j.select("phone", "contact",
-                    (F.col("shared") / (F.col("degree") + F.col("_m") - F.col("shared"))).alias("jaccard_est"))
+    run_ = replace(run_, contacts=materialize(run_.contacts))
+    return O.sketched_similarity(run_.candidates, run_.contacts, run_.links)
 
 
 # Link tables of the latest snapshot ------------------------------------------------

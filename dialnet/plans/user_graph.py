@@ -21,7 +21,8 @@ from dialnet.functions.phones import digit_id
 from dialnet.functions.text import triangle_line
 from dialnet.operators import graph as G
 from dialnet.operators import triangles as T
-from dialnet.operators.cohorts import account_labels, as_of
+from dialnet.operators.cohorts import account_labels, as_of, label_history
+from dialnet.operators.iterative import truss_numbers
 from dialnet.plans import sql_fragments as Q
 from dialnet.session import fresh_path, materialize
 from dialnet.sources.sinks import read_lines, write_lines
@@ -236,19 +237,31 @@ def call_graph_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """(vertices, edges, triangles_est) of the whole numeric call graph.
 
-    The degree-ordered listing is cheap enough to count exactly, so the
-    estimate carries no sampling error.
+    Only the triangles are estimated, from a sample of wedges.
     """
-    g = _build(spark, data_dir)
-    canon = G.canonical_edges(g.all_edges)
-    null = F.lit(None).cast("long")
-    parts = (G.graph_vertices(canon).agg(F.count(F.lit(1)).alias("v")).select("v", null.alias("e"), null.alias("t"))
-             .unionByName(canon.agg(F.count(F.lit(1)).alias("e")).select(null.alias("v"), "e", null.alias("t")))
-             .unionByName(T.list_triangles(canon).agg(F.count(F.lit(1)).alias("t"))
-                          .select(null.alias("v"), null.alias("e"), "t")))
-    return parts.agg(F.coalesce(F.max("v"), F.lit(0)).cast("long").alias("vertices"),
-                     F.coalesce(F.max("e"), F.lit(0)).cast("long").alias("edges"),
-                     F.coalesce(F.max("t"), F.lit(0)).cast("double").alias("triangles_est"))
+    canon = materialize(G.canonical_edges(snapshot_edges(Tables(spark, data_dir).calls)))
+    estimate = T.estimate_triangles(canon)
+    sizes = G.vertex_degrees(canon).agg(F.count(F.lit(1)).alias("vertices"), F.coalesce(F.expr("sum(degree) div 2"), F.lit(0)).alias("edges"))
+    return sizes.select("vertices", "edges", F.lit(estimate).alias("triangles_est"))
+
+
+def call_graph_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src, dst, truss): how tightly the circle around each call link is knit."""
+    return truss_numbers(G.canonical_edges(snapshot_edges(Tables(spark, data_dir).calls)))
+
+
+def triangle_changes_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(dt, id, gained, lost): call triangles each number gained and lost since the snapshot before."""
+    calls = Tables(spark, data_dir).calls
+    edges = G.call_edges(calls, MIN_DURATION, keep=("dt",))
+    graphs = edges.select("dt", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    return T.triangle_changes(graphs, calls.select("dt").distinct())
+
+
+def user_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, label, valid_from, valid_to): the periods in which each user id is clean or blacklisted."""
+    t = Tables(spark, data_dir)
+    return label_history(t.accounts, t.blacklist)
 
 
 def _without_top_neighbors(adj: DataFrame, degrees: DataFrame, n: int) -> DataFrame:
@@ -377,6 +390,23 @@ wt AS (SELECT id, count(*) AS t FROM wc GROUP BY id)
 SELECT d.id, d.degree, coalesce(wt.t, 0) AS triangles
 FROM (SELECT id, count(*) AS degree FROM wnb GROUP BY id) d LEFT JOIN wt USING (id)"""
 
+TRIANGLE_CHANGES_BY_SNAPSHOT_SQL = f"""WITH days AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS before FROM (SELECT DISTINCT dt FROM call_pairs)),
+edges AS (SELECT dt, {Q.numeric_id('caller')} AS s, {Q.numeric_id('callee')} AS d FROM call_pairs WHERE duration > 10),
+canon AS (SELECT DISTINCT dt, least(s, d) AS src, greatest(s, d) AS dst FROM edges WHERE s <> d),
+tri AS (SELECT a.dt, a.src AS x, a.dst AS y, b.dst AS z FROM canon a JOIN canon b ON a.dt = b.dt AND a.src = b.src AND a.dst < b.dst
+        JOIN canon c ON c.dt = a.dt AND c.src = a.dst AND c.dst = b.dst),
+now AS (SELECT days.dt, x, y, z FROM tri JOIN days USING (dt) WHERE before IS NOT NULL),
+was AS (SELECT days.dt, x, y, z FROM tri JOIN days ON tri.dt = days.before),
+changes AS (SELECT *, 1 AS gained, 0 AS lost FROM (FROM now EXCEPT FROM was) UNION ALL SELECT *, 0, 1 FROM (FROM was EXCEPT FROM now)),
+corners AS (SELECT dt, unnest([x, y, z]) AS id, gained, lost FROM changes)
+SELECT dt, id, sum(gained)::BIGINT AS gained, sum(lost)::BIGINT AS lost FROM corners GROUP BY dt, id"""
+
+USER_LABEL_HISTORY_SQL = f"""WITH u AS (SELECT {Q.digit_id('phone_no')} AS id, min(created_at) AS f FROM accounts GROUP BY 1),
+b AS (SELECT {Q.digit_id('phone')} AS id, min(listed_at) AS l FROM blacklist GROUP BY 1),
+j AS (SELECT u.id, f, l FROM u LEFT JOIN b USING (id) WHERE u.id IS NOT NULL AND f IS NOT NULL)
+SELECT id, 2 AS label, f AS valid_from, l AS valid_to FROM j WHERE l IS NULL OR l > f
+UNION ALL SELECT id, 1, greatest(f, l), NULL FROM j WHERE l IS NOT NULL"""
+
 APPROX_TRIANGLE_TOTAL_SQL = _whole_graph_ctes() + """
 SELECT (SELECT count(DISTINCT id) FROM wnb) AS vertices, (SELECT count(*) FROM wcanon) AS edges,
        CAST((SELECT count(*) FROM wtri) AS DOUBLE) AS triangles_est"""
