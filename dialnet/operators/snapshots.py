@@ -26,14 +26,12 @@ def pick_per_snapshot(calls: DataFrame) -> DataFrame:
             .select("caller", "callee", "dt", *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def latest_pair_totals(calls: DataFrame) -> DataFrame:
+def current_pairs(picked: DataFrame) -> DataFrame:
     """(caller, callee, dt, n_calls, duration, first_call, last_call, snapshots).
 
-    The row of the pair's latest snapshot (picked as in
-    ``pick_per_snapshot``) and the number of snapshots holding the pair.
-    One aggregation per pair.
+    ``picked`` is a ``pick_per_snapshot`` table.  A pair has the row of its latest
+    snapshot and the number of snapshots that hold it.
     """
-    picked = pick_per_snapshot(calls)
     cols = ["dt", "n_calls", "duration", "first_call", "last_call"]
     return (picked.groupBy("caller", "callee")
             .agg(F.max_by(F.struct(*cols), F.col("dt")).alias("_r"),

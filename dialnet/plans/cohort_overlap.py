@@ -97,6 +97,25 @@ def cohort_overlap(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame,
     return build(accounts, blacklist, calls, **kw).scores(truncate).select("phone", "cohort", "score")
 
 
+def scores_by_snapshot(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
+                       start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """(phone, dt, cohort, degree, score): every account of the window in every snapshot.
+
+    All snapshots are scored in one plan: a phone is taken together with the day of
+    its snapshot, so phones of different days never meet.
+    """
+    days = [r["dt"] for r in calls.select("dt").distinct().collect()]
+    seeds = cohort_seeds(seed_cohorts(accounts, blacklist, start, end, None))
+    every_day = F.explode(F.array(*map(F.lit, days)).cast("array<string>"))
+    on_day = lambda phone: F.struct("dt", F.col(phone).alias("phone"))
+    seeds = seeds.withColumn("dt", every_day).select(on_day("phone").alias("phone"), "cutoff", "cohort")
+    rows = C.usable_links(calls).select(on_day("caller").alias("caller"), on_day("callee").alias("callee"), "last_call")
+    pairs = C.pair_first_times(C.timed_calls(rows, "last_call")).withColumns({"_x": F.col("x.phone"), "_y": F.col("y.phone")})
+    links = C.both_ways(C.calls_touching_phones(pairs, accounts.select(F.col("phone_no").alias("phone")), ends=("_x", "_y")))
+    run_ = CohortOverlap(seeds, rows, links, C.contacts_before(seeds.select("phone", "cutoff"), links))
+    return run_.scores().select("phone.phone", "phone.dt", "cohort", "degree", "score")
+
+
 def run(spark: SparkSession, data_dir: str, output: str, **kw) -> DataFrame:
     """Score the cohorts of ``data_dir`` and write '(phone,score)' lines.
 

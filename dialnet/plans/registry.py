@@ -11,7 +11,7 @@ from dialnet.functions.times import parse_call_time
 from dialnet.operators import cohorts as K
 from dialnet.operators import snapshots as S
 from dialnet.plans import sql_fragments as Q
-from dialnet.session import fresh_path
+from dialnet.session import fresh_path, materialize
 from dialnet.sources import keyed
 from dialnet.sources.tables import CALL_COLUMNS, Tables, snapshot_scan
 
@@ -48,7 +48,7 @@ def load_calls(spark: SparkSession, calls: DataFrame, root: str) -> None:
     been repaired leaves no old rows in the quarantine.  Other days stay.
     """
     clean, quarantine = ingest_calls(calls)
-    days = calls.select("dt")
+    days = materialize(calls.select("dt").distinct())
     keyed.replace_days(spark, f"{root}/calls", clean, days)
     keyed.replace_days(spark, f"{root}/quarantine", quarantine, days)
 
@@ -77,53 +77,23 @@ def snapshot_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Pair totals --------------------------------------------------------------------------
 
-PAIR_KEYS = ["caller", "callee"]
+PAIR_COLUMNS = "caller string, callee string, dt string, n_calls long, duration long, first_call long, last_call long"
 
 
-def merge_pair_totals(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Fold one snapshot's picked rows into the pair table.
+def upsert_pair_totals(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
+    """Apply the snapshots in ``calls`` to the pair table at ``root``; returns its current rows.
 
-    Tables carry ``dts``, the snapshots seen per pair, so re-applying a
-    snapshot changes nothing.  The later snapshot's figures win; within one
-    snapshot the pick order of ``pick_per_snapshot`` decides.
+    The table holds each snapshot's row of a pair under its ``dt``, so a new snapshot
+    adds its own rows only and a repeated one replaces them.  The current row of a
+    pair is picked on reading.
     """
-    cols = ["dt", "n_calls", "duration", "first_call", "last_call"]
-    both = current.unionByName(updates)
-    key = F.struct(F.col("dt"), S.pair_pick_key())
-    return (both.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), key).alias("_r"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("dts")))).alias("dts"))
-            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols], "dts"))
-
-
-def snapshot_updates(calls: DataFrame, dt: str) -> DataFrame:
-    """One snapshot's rows picked per pair, shaped for ``merge_pair_totals``."""
-    picked = S.pick_per_snapshot(calls.where(F.col("dt") == F.lit(dt)))
-    return picked.select("caller", "callee", "dt", "n_calls", "duration", "first_call", "last_call",
-                         F.array("dt").alias("dts"))
-
-
-def upsert_pair_totals(spark: SparkSession, root: str, calls: DataFrame, dt: str) -> DataFrame:
-    """Apply snapshot ``dt`` to the pair table at ``root``; returns the new version."""
-    return keyed.upsert(spark, root, snapshot_updates(calls, dt), PAIR_KEYS, merge_pair_totals)
-
-
-def pair_totals_view(table: DataFrame) -> DataFrame:
-    """The pair table as published: ``snapshots`` instead of the dt list."""
-    return table.select(*PAIR_KEYS, "dt", "n_calls", "duration", "first_call", "last_call",
-                        F.size("dts").cast("int").alias("snapshots"))
+    keyed.replace_days(spark, root, S.pick_per_snapshot(calls), calls.select("dt").distinct())
+    return S.current_pairs(keyed.read_days(spark, root, PAIR_COLUMNS))
 
 
 def latest_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(caller, callee, dt, n_calls, duration, first_call, last_call, snapshots).
-
-    Applies every snapshot in ``dt`` order to a new pair table.
-    """
-    calls, root = Tables(spark, data_dir).calls, fresh_path(spark, "pair-totals")
-    table = snapshot_updates(calls, "").limit(0)
-    for row in calls.select("dt").distinct().orderBy("dt").collect():
-        table = upsert_pair_totals(spark, root, calls, row["dt"])
-    return pair_totals_view(table)
+    """(caller, callee, dt, n_calls, duration, first_call, last_call, snapshots) from a new pair table."""
+    return upsert_pair_totals(spark, fresh_path(spark, "pair-totals"), Tables(spark, data_dir).calls)
 
 
 def snapshot_pair_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,23 +113,36 @@ def snapshot_contact_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Phone dimensions ---------------------------------------------------------------------
 
+def _account_table(rows: DataFrame) -> DataFrame:
+    """One row per phone from (phone, uuid, created_at): its figures and, in ``registered``, its accounts."""
+    registered = F.array_sort(F.collect_list(F.struct("created_at", "uuid")))
+    return (rows.groupBy("phone").agg(registered.alias("registered"))
+            # Nulls count as the smallest here, so an account without a date is never the latest of several.
+            .select("phone", F.array_max("registered")["uuid"].alias("uuid"),
+                    F.array_min(F.transform("registered", lambda a: a["created_at"])).alias("first_created"),
+                    F.size("registered").cast("long").alias("accounts"), "registered"))
+
+
 def account_phone_rows(accounts: DataFrame) -> DataFrame:
     """(phone, uuid, first_created, accounts) per normal phone."""
-    a = accounts.withColumn("_p", normal_phone("phone_no")).where(F.col("_p").isNotNull())
-    order = F.struct(F.col("created_at").isNotNull(), F.col("created_at"), F.col("uuid"))
-    return (a.groupBy(F.col("_p").alias("phone"))
-            .agg(F.max_by("uuid", order).alias("uuid"), F.min("created_at").alias("first_created"),
-                 F.count(F.lit(1)).alias("accounts")))
+    return _account_table(_phone_accounts(accounts)).drop("registered")
+
+
+def _phone_accounts(accounts: DataFrame) -> DataFrame:
+    return accounts.select(normal_phone("phone_no").alias("phone"), "uuid", "created_at").where(F.col("phone").isNotNull())
 
 
 def upsert_accounts(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
-    """Merge registry rows into the account table at ``root``; returns its phone view.
+    """Merge registry rows into the table at ``root``, which has one row per phone; returns it without the accounts.
 
-    The table is keyed by account, so loading part of the registry, or the
-    same part twice, leaves every phone's counts and dates right.
+    An account that is loaded again replaces itself, also on another phone, so
+    loading part of the registry, or the same part twice, leaves every phone right.
     """
-    table = keyed.upsert(spark, root, accounts.select("uuid", "phone_no", "created_at"), ["uuid"])
-    return account_phone_rows(table)
+    def merge(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+        others = current.select("phone", F.inline("registered")).join(accounts.select("uuid").distinct(), "uuid", "left_anti")
+        return _account_table(others.unionByName(_phone_accounts(accounts)))
+
+    return keyed.upsert(spark, root, _account_table(_phone_accounts(accounts)), ["phone"], merge).drop("registered")
 
 
 def listing_rows(blacklist: DataFrame, load: str) -> DataFrame:
@@ -167,20 +150,29 @@ def listing_rows(blacklist: DataFrame, load: str) -> DataFrame:
     b = blacklist.withColumn("_p", normal_phone("phone")).where(F.col("_p").isNotNull())
     return (b.groupBy(F.lit(load).alias("load"), F.col("_p").alias("phone"))
             .agg(F.min("listed_at").alias("first_listed"), F.max("listed_at").alias("last_listed"),
-                 F.count(F.lit(1)).alias("rows"), F.collect_set("phone").alias("spellings")))
+                 F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set("phone")).alias("spellings")))
+
+
+def _listing_table(rows: DataFrame) -> DataFrame:
+    """One row per phone from ``listing_rows``: its figures and, in ``loads``, those of each load."""
+    load = F.struct("load", "first_listed", "last_listed", "rows", "spellings")
+    return (rows.groupBy("phone")
+            .agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"), F.sum("rows").alias("rows"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("spellings")))).cast("long").alias("spellings"),
+                 F.array_sort(F.collect_list(load)).alias("loads")))
 
 
 def upsert_listings(spark: SparkSession, root: str, blacklist: DataFrame, load: str) -> DataFrame:
-    """Merge the listings of one ``load`` into the table at ``root``; returns its phone view.
+    """Merge the listings of one ``load`` into the table at ``root``, which has one row per phone; returns it without the loads.
 
-    The table keeps each load's figures apart: a new load adds to the earlier
-    ones, and repeating a load replaces only its own.
+    Each phone keeps its loads' figures apart: a new load adds to the earlier ones,
+    and repeating a load replaces only its own.
     """
-    table = keyed.upsert(spark, root, listing_rows(blacklist, load), ["load"])
-    return (table.groupBy("phone")
-            .agg(F.min("first_listed").alias("first_listed"), F.max("last_listed").alias("last_listed"),
-                 F.sum("rows").alias("rows"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("spellings")))).cast("long").alias("spellings")))
+    def merge(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+        others = current.select("phone", F.inline("loads")).where(F.col("load") != load)
+        return _listing_table(others.unionByName(listing_rows(blacklist, load)))
+
+    return keyed.upsert(spark, root, _listing_table(listing_rows(blacklist, load)), ["phone"], merge).drop("loads")
 
 
 def account_phone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

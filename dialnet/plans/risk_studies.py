@@ -7,8 +7,6 @@ was known about an account when it signed up, and whether a snapshot is fit to u
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +39,7 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 def cohort_overlap_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """(phone, dt, cohort, degree, score): every August account's score in each snapshot."""
     t = Tables(spark, data_dir)
-    days = [r["dt"] for r in t.calls.select("dt").distinct().orderBy("dt").collect()]
-    scores = [CO.build(t.accounts, t.blacklist, t.calls, cohort_size=None, snapshot=day).scores()
-              .select("phone", F.lit(day).alias("dt"), "cohort", "degree", "score") for day in days]
-    if not scores:
-        return spark.createDataFrame([], "phone string, dt string, cohort string, degree long, score double")
-    return _written(reduce(DataFrame.unionByName, scores), "scores-by-snapshot")
+    return _written(CO.scores_by_snapshot(t.accounts, t.blacklist, t.calls), "scores-by-snapshot")
 
 
 def hub_exposure_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

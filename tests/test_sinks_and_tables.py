@@ -62,6 +62,15 @@ def test_account_table_takes_parts_and_repeats(spark, sf01, scratch):
         view = R.upsert_accounts(spark, root, accounts.where(~early))
     assert spark_rows(view) == spark_rows(R.account_phone_rows(accounts))
     assert keyed.versions(spark, root) == [1, 2, 3]
+    stored = spark.read.parquet(keyed.version_path(root, 3))
+    assert stored.count() == stored.select("phone").distinct().count() == view.count()
+
+
+def test_an_account_leaves_its_old_phone(spark, scratch):
+    root, ddl = os.path.join(scratch, "moved"), "uuid string, phone_no string, created_at timestamp"
+    R.upsert_accounts(spark, root, spark.createDataFrame([("a", "138", None), ("b", "138", None), ("c", "139", None)], ddl))
+    view = R.upsert_accounts(spark, root, spark.createDataFrame([("b", "+137", None), ("c", None, None)], ddl))
+    assert sorted((r["phone"], r["uuid"], r["accounts"]) for r in view.collect()) == [("137", "b", 1), ("138", "a", 1)]
 
 
 def test_upsert_passes_over_a_half_written_version(spark, scratch):
@@ -89,15 +98,17 @@ def test_new_listings_keep_earlier_dates_and_counts(spark, sf01, scratch):
     for _ in range(2):
         view = R.upsert_listings(spark, root, listings.where(~early), "late")
     assert spark_rows(view) == spark_rows(R.blacklist_merge(spark, sf01))
+    stored = spark.read.parquet(keyed.version_path(root, 3))
+    assert stored.count() == stored.select("phone").distinct().count() == view.count()
 
 
 def test_pair_totals_are_unchanged_by_repeating_a_snapshot(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     root = os.path.join(scratch, "pairs")
     calls = Tables(spark, data_dir).calls
-    for dt in ("20170606", "20170808", "20171008", "20171008"):
-        table = R.upsert_pair_totals(spark, root, calls, dt)
-    assert spark_rows(R.pair_totals_view(table)) == spark_rows(R.latest_pair_totals(spark, data_dir))
+    for dt in ("20170606", "20171008", "20170808", "20171008"):
+        table = R.upsert_pair_totals(spark, root, calls.where(F.col("dt") == dt))
+    assert spark_rows(table) == spark_rows(R.latest_pair_totals(spark, data_dir))
 
 
 def test_reload_replaces_only_its_days_and_clears_repaired_faults(spark, sf01, scratch):
