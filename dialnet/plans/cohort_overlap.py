@@ -154,9 +154,9 @@ def all_account_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all_account_scores(spark, data_dir, fresh_path(spark, "account-scores"))
 
 
-def run_all_account_scores(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Score every August account and write the scores as a parquet table."""
-    write_table(_build(spark, data_dir, cohort_size=None).scores(), table_path)
+def run_all_account_scores(spark: SparkSession, data_dir: str, table_path: str, **kw) -> DataFrame:
+    """Score every account of the signup window (August 2017) and write the scores as a parquet table."""
+    write_table(_build(spark, data_dir, cohort_size=None, **kw).scores(), table_path)
     return spark.read.parquet(table_path)
 
 

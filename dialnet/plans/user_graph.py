@@ -86,12 +86,12 @@ def _build(spark: SparkSession, data_dir: str, **kw) -> UserGraph:
     return build(t.calls, t.accounts, t.blacklist, **kw)
 
 
-def run_triangle_export(spark: SparkSession, data_dir: str, output: str, doubled: bool = False) -> DataFrame:
+def run_triangle_export(spark: SparkSession, data_dir: str, output: str, doubled: bool = False, **kw) -> DataFrame:
     """Write 'id<TAB>a<TAB>b' lines for every triangle corner of the user graph.
 
     Fails if ``output`` exists.
     """
-    rows = materialize(_build(spark, data_dir).corners(doubled))
+    rows = materialize(_build(spark, data_dir, **kw).corners(doubled))
     write_lines(rows.select(triangle_line("id", "a", "b").alias("line")), output)
     return rows
 

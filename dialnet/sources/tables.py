@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 CALL_COLUMNS = ("caller", "callee", "n_calls", "duration", "first_call", "last_call", "dt")
 
 
+# Starts the name of a catalog schema where a data folder is expected.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder: ``<data_dir>/<name>.parquet``."""
+    """One table of a data folder, ``<data_dir>/<name>.parquet``, or of a schema, ``catalog:<schema>``."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
