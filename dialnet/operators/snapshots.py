@@ -8,22 +8,17 @@ from pyspark.sql import functions as F
 from dialnet.functions.times import parse_call_time
 
 
-def pair_pick_key() -> F.Column:
-    """Order of rows of one pair within one snapshot: the most calls, then
-    the longest talk, then the latest last call, then the latest first call
-    (so that full ties still pick one row deterministically); nulls lowest."""
-    def nn(c):
-        return [F.col(c).isNotNull(), F.col(c)]
-    return F.struct(*nn("n_calls"), *nn("duration"), *nn("last_call"), *nn("first_call"))
-
-
 def pick_per_snapshot(calls: DataFrame) -> DataFrame:
-    """One row per (caller, callee, dt): the pair's row with the top key."""
-    cols = ["n_calls", "duration", "first_call", "last_call"]
+    """One row per (caller, callee, dt).
+
+    Of several rows, the one with the most calls, then the longest talk, then the
+    latest last call, then the latest first call (so that full ties still pick one
+    row deterministically); nulls lowest, as Spark orders them in a struct.
+    """
+    figures = F.struct("n_calls", "duration", "last_call", "first_call")
     return (calls.where(F.col("caller").isNotNull() & F.col("callee").isNotNull())
-            .groupBy("caller", "callee", "dt")
-            .agg(F.max_by(F.struct(*cols), pair_pick_key()).alias("_r"))
-            .select("caller", "callee", "dt", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+            .groupBy("caller", "callee", "dt").agg(F.max(figures).alias("_r"))
+            .select("caller", "callee", "dt", *[F.col(f"_r.{c}").alias(c) for c in ("n_calls", "duration", "first_call", "last_call")]))
 
 
 def current_pairs(picked: DataFrame) -> DataFrame:
@@ -34,7 +29,7 @@ def current_pairs(picked: DataFrame) -> DataFrame:
     """
     cols = ["dt", "n_calls", "duration", "first_call", "last_call"]
     return (picked.groupBy("caller", "callee")
-            .agg(F.max_by(F.struct(*cols), F.col("dt")).alias("_r"),
+            .agg(F.max(F.struct(*cols)).alias("_r"),
                  F.count(F.lit(1)).cast("int").alias("snapshots"))
             .select("caller", "callee", *[F.col(f"_r.{c}").alias(c) for c in cols], "snapshots"))
 
