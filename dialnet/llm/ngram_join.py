@@ -29,10 +29,10 @@ from dialnet.sources.tables import read_table
 SHINGLE_WORDS = 3
 # Smallest similarity of a link, in percent.
 MIN_PERCENT = 90
-# N-grams are counted by this many bits of their hash.
-COUNT_BITS = 18
-# N-grams whose count is more than this many times the average come later, by powers of two.
-FREQUENT = 2
+# N-grams in so many prefixes are put behind rarer ones, by powers of two, in so many rounds.
+FREQUENT, ORDER_ROUNDS = 8, 2
+# Size of the table that holds their levels.
+SLOTS = 1 << 24
 # Bits that sum up a set, each the parity of the n-grams that fall on it: some to join
 # with, and more to look at before two long texts are compared.
 PARITY_BITS, FINE_PARITY_BITS = 256, 4096
@@ -81,35 +81,27 @@ def parity(ngrams: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
 
 
-def _bucket(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+def _slot(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How frequent n-grams are by the first bits of their hash: 0 for most, then powers of two.
+def learn_order(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+    """A level for each slot of n-grams, by which prefixes put rare ones first.
 
-    The table has a fixed size, however many n-grams there are.
+    Starts without any order.  The n-grams that many prefixes hold then get a level by
+    their count, which moves them out of the prefixes, and the next round counts
+    what took their place.  The table has a fixed size; n-grams that share a slot
+    share its level, which costs time at most.
     """
-    buckets = 1 << COUNT_BITS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(buckets, dtype=np.int64)
-        waiting, n = [np.empty(0, dtype=np.int64)], 0
-        for batch in batches:
-            for ngrams in _ngrams_of(batch, "text", size, hashes):
-                waiting.append(_bucket(ngrams))
-                n += len(ngrams)
-                if n > buckets:
-                    total += np.bincount(np.concatenate(waiting), minlength=buckets)
-                    waiting, n = waiting[:1], 0
-        total += np.bincount(np.concatenate(waiting), minlength=buckets)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["bucket", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(buckets)
-    total[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return np.log2(np.maximum(1, total / (FREQUENT * max(total.mean(), 1 / buckets)))).astype(np.uint8)
+    levels = np.zeros(SLOTS, dtype=np.uint8)
+    for _ in range(ORDER_ROUNDS):
+        counts = (read_prefixes(docs, levels, size, percent).select(F.explode("ngrams").alias("ngram"))
+                  .groupBy("ngram").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT))
+        found = (counts.groupBy(F.col("ngram").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))
+                 .agg(F.max(F.floor(F.log2("n"))).cast("int").alias("level")).toArrow())
+        slots = found["slot"].to_numpy()
+        levels[slots] = np.maximum(levels[slots], found["level"].to_numpy())
+    return levels
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -129,7 +121,7 @@ def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int)
             ids, sizes, parities, firsts = [], [], [], []
             for ngrams in _ngrams_of(batch, "text", size, hashes):
                 n = len(ngrams)
-                ordered = ngrams[np.argsort(levels[_bucket(ngrams)], kind="stable")]
+                ordered = ngrams[np.argsort(levels[_slot(ngrams)], kind="stable")]
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
                 sizes.append(n)
                 parities.append(parity(ngrams, PARITY_BITS))
@@ -267,7 +259,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     a doc_id gets the smallest id it is linked with, or null.
     """
     docs = docs.select("doc_id", "text")
-    levels = frequency_levels(docs, shingle_words)
+    levels = learn_order(docs, shingle_words, min_percent)
     prefixes = stored(read_prefixes(docs, levels, shingle_words, min_percent), "ngram-prefixes")
     components = similar_sets(docs, prefixes, shingle_words, min_percent)
     rows = stored(prefixes.select("doc_id", "set_id", "n").join(broadcast_if_small(components.withColumnRenamed("id", "set_id")), "set_id", "left")
