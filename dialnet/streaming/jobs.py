@@ -1,4 +1,4 @@
-"""Streaming jobs: call ingest, running contact counts, listed-contact alerts.
+"""Streaming jobs: call ingest, running contact counts, listed-contact alerts, contacts at signup.
 
 Each job is a ``start_*`` function that returns running queries for any
 trigger, plus a batch-style ``(spark, data_dir)`` wrapper that drains the
@@ -16,8 +16,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from dialnet.functions.phones import normal_phone
 from dialnet.functions.times import parse_call_time
+from dialnet.operators import contacts as C
+from dialnet.plans import sql_fragments as Q
 from dialnet.sources.tables import CALL_COLUMNS, Tables
-from dialnet.streaming.sources import KeyedUpdates, call_stream, state_root, table_glob
+from dialnet.streaming.sources import KeyedUpdates, account_stream, call_stream, state_root, table_glob
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -155,5 +157,55 @@ def streaming_blacklist_contacts(spark: SparkSession, data_dir: str) -> DataFram
     return blacklist_contacts(spark, sink)
 
 
+# Contacts at signup ---------------------------------------------------------------------
+
+SIGNUP_CONTACT_COLUMNS = "uuid string, contact string, listed boolean"
+
+
+def start_signup_contacts(accounts: DataFrame, calls: DataFrame, blacklist: DataFrame, table_path: str, checkpoint: str,
+                          available_now: bool = True, parts: int = 8) -> StreamingQuery:
+    """Each account's contacts from before its signup, and whether they were listed by then.
+
+    Joins the two streams in any order of arrival.  A call of any age can belong to an
+    account that has yet to sign up, so both streams stay in the state; repeated calls
+    are dropped before they get there.  The links of one number are kept in
+    ``parts`` parts, so that a hub's do not end up in one task.  Every row is written once.
+    """
+    numbers = calls.select(normal_phone("caller").alias("caller"), normal_phone("callee").alias("callee"), "first_call")
+    pairs = (C.usable_links(C.timed_calls(numbers))
+             .select(F.least("caller", "callee").alias("x"), F.greatest("caller", "callee").alias("y"), "ts").dropDuplicates())
+    links = C.both_ways(pairs).withColumn("_link_part", F.pmod(F.xxhash64("dst"), F.lit(parts)))
+    people = (accounts.select("uuid", normal_phone("phone_no").alias("phone"), "created_at").dropna()
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    met = (people.join(links, F.expr("phone = src and _part = _link_part and ts < created_at"))
+           .select("uuid", F.col("dst").alias("contact"), "created_at").dropDuplicates(["uuid", "contact"]))
+    listings = blacklist.groupBy(normal_phone("phone").alias("contact")).agg(F.min("listed_at").alias("_listed"))
+    rows = (met.join(listings, "contact", "left")
+            .select("uuid", "contact", F.coalesce(F.col("_listed") < F.col("created_at"), F.lit(False)).alias("listed")))
+    w = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start(table_path)
+
+
+def streaming_signup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain ``accounts`` and ``call_pairs`` through the join of the two; returns its table."""
+    accounts, calls = table_glob(data_dir, "accounts"), table_glob(data_dir, "call_pairs")
+    root = state_root(spark, "signup-contacts", f"{accounts} {calls}")
+    start_signup_contacts(account_stream(spark, accounts), call_stream(spark, calls), Tables(spark, data_dir).blacklist,
+                          f"{root}/table", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.schema(SIGNUP_CONTACT_COLUMNS).parquet(f"{root}/table")
+
+
 def _schema(spark: SparkSession, ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+# Result statement in SQL (DuckDB), checked against the job by the tests -------------------
+
+STREAMING_SIGNUP_CONTACTS_SQL = f"""WITH raw AS (SELECT {Q.normal_phone('caller')} AS x, {Q.normal_phone('callee')} AS y, {Q.call_time('first_call')} AS ts
+             FROM call_pairs),
+e AS (SELECT x AS src, y AS dst, ts FROM raw WHERE x <> y UNION ALL SELECT y, x, ts FROM raw WHERE x <> y),
+a AS (SELECT uuid, {Q.normal_phone('phone_no')} AS p, {Q.utc('created_at')} AS t FROM accounts),
+b AS (SELECT {Q.normal_phone('phone')} AS p, min({Q.utc('listed_at')}) AS lo FROM blacklist GROUP BY 1)
+SELECT DISTINCT a.uuid, e.dst AS contact, coalesce(b.lo < a.t, false) AS listed
+FROM a JOIN e ON e.src = a.p AND e.ts < a.t LEFT JOIN b ON b.p = e.dst"""

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from dialnet.session import ensure_checkpoint_dir
 
@@ -18,10 +18,21 @@ CALL_SCHEMA = StructType([
     StructField("dt", StringType()),
 ])
 
+ACCOUNT_SCHEMA = StructType([StructField("uuid", StringType()), StructField("phone_no", StringType()), StructField("created_at", TimestampType())])
+
 
 def call_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Call-pair parquet files arriving under ``path`` (a folder or a glob)."""
-    reader = spark.readStream.schema(CALL_SCHEMA)
+    return _file_stream(spark, path, CALL_SCHEMA, max_files_per_trigger)
+
+
+def account_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of new accounts arriving under ``path`` (a folder or a glob)."""
+    return _file_stream(spark, path, ACCOUNT_SCHEMA, max_files_per_trigger)
+
+
+def _file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

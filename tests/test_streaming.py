@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from dialnet.plans import registry as R
 from dialnet.sources.tables import Tables
 from dialnet.streaming import jobs as J
-from dialnet.streaming.sources import KeyedUpdates, call_stream, state_root
-from tests.compare import spark_rows
+from dialnet.streaming.sources import KeyedUpdates, account_stream, call_stream, state_root
+from tests.compare import duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,19 @@ def test_progress_folder_is_the_same_in_a_new_session(spark):
     # A restarted driver draws another checkpoint folder below the configured one.
     spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     assert state_root(spark.newSession(), "job", "source") == before
+
+
+def test_signup_contacts_resume_and_match_batch(spark, landing, data_root):
+    """Calls come first, accounts one file at a time, with a stop in between."""
+    path, _ = landing
+    odd = os.path.join(data_root, "odd")
+    root = tempfile.mkdtemp(prefix="dialnet-stream-")
+    t = Tables(spark, odd)
+    start = lambda **kw: J.start_signup_contacts(account_stream(spark, f"{root}/accounts", 1), call_stream(spark, path, 3), t.blacklist,
+                                                 f"{root}/table", f"{root}/ckpt", **kw)
+    halves = t.accounts.withColumn("_half", F.pmod(F.xxhash64("uuid"), F.lit(2)))
+    for half in (0, 1):
+        halves.where(F.col("_half") == half).drop("_half").coalesce(1).write.mode("append").parquet(f"{root}/accounts")
+        start().awaitTermination()
+    got = spark.read.schema(J.SIGNUP_CONTACT_COLUMNS).parquet(f"{root}/table")
+    assert spark_rows(got) == duck_rows(odd, J.STREAMING_SIGNUP_CONTACTS_SQL)
