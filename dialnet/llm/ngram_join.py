@@ -95,8 +95,7 @@ def learn_order(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     """
     levels = np.zeros(SLOTS, dtype=np.uint8)
     for _ in range(ORDER_ROUNDS):
-        counts = (read_prefixes(docs, levels, size, percent).select(F.explode("ngrams").alias("ngram"))
-                  .groupBy("ngram").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT))
+        counts = count_prefixes(docs, levels, size, percent).where(F.col("n") >= FREQUENT)
         found = (counts.groupBy(F.col("ngram").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))
                  .agg(F.max(F.floor(F.log2("n"))).cast("int").alias("level")).toArrow())
         slots = found["slot"].to_numpy()
@@ -109,6 +108,24 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def rarest(ngrams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The prefix of a set: its first n-grams by level, then by value."""
+    return ngrams[np.argsort(levels[_slot(ngrams)], kind="stable")[:prefix_length(len(ngrams), percent) if len(ngrams) else 0]]
+
+
+def count_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
+    """(ngram, n): in how many rows' prefixes each n-gram is."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            firsts = [rarest(ngrams, levels, percent) for ngrams in _ngrams_of(batch, "text", size, hashes)]
+            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *firsts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["ngram", "n"])
+
+    return docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+
+
 def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
     """(doc_id, row_key, set_id, n, parity, ngrams): the rarest n-grams of every row's set.
 
@@ -120,12 +137,10 @@ def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int)
         for batch in batches:
             ids, sizes, parities, firsts = [], [], [], []
             for ngrams in _ngrams_of(batch, "text", size, hashes):
-                n = len(ngrams)
-                ordered = ngrams[np.argsort(levels[_slot(ngrams)], kind="stable")]
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
-                sizes.append(n)
+                sizes.append(len(ngrams))
                 parities.append(parity(ngrams, PARITY_BITS))
-                firsts.append(ordered[:prefix_length(n, percent) if n else 0].view(np.int64))
+                firsts.append(rarest(ngrams, levels, percent).view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                                               pa.array(parities, longs), pa.array(firsts, longs)],
