@@ -68,7 +68,8 @@ def ngram_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     for i in range(size):
         mixed = (mixed + values[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    mixed.sort()  # several times faster than np.unique
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def _ngrams_of(batch: pa.RecordBatch, column: str, size: int, hashes: WordHashes) -> Iterator[np.ndarray]:
