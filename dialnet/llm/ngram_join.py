@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,40 +41,92 @@ PARITY_BITS, FINE_PARITY_BITS = 256, 4096
 LEADER_ROUNDS = 1
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a number of words."""
+# Words are hashed as polynomials modulo 2**64 in this odd number.
+BASE = 0x9E3779B97F4A7C15
+# So many bytes of text are hashed at a time; a longer word or text is taken whole.
+BLOCK_BYTES = 1 << 19
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-    KEPT = 1 << 20
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.KEPT:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values; different values stay different."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
 
-def ngram_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct word n-grams.
+def _byte_values() -> np.ndarray:
+    """A number for each byte: the same for A-Z as for a-z."""
+    codes = np.arange(256, dtype=np.uint64)
+    return _scramble(_scramble(np.where((codes >= ord("A")) & (codes <= ord("Z")), codes + np.uint64(32), codes) + np.uint64(1)))
 
-    A-Z are lower-cased and words split at ASCII white space.  A text of fewer
-    words than ``size`` is one n-gram; a text without words has none.
+
+BYTE_VALUES = _byte_values()
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of an odd number, modulo 2**64."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
+
+
+def hash_words(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in the bytes of some texts, and the position where each starts.
+
+    Words are parted by ASCII white space and by the starts of the texts.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    if len(words) < size:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(words), len(words))], dtype=np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    mixed = np.zeros(len(words) - size + 1, dtype=np.uint64)
+    in_word = np.concatenate([[False], ~IS_SPACE[data], [False]])
+    parted = np.zeros(len(data) + 1, dtype=bool)
+    parted[row_starts] = True
+    starts = np.flatnonzero(in_word[1:] & (parted | ~in_word[:-1]))
+    ends = np.flatnonzero(in_word[:-1] & (parted | ~in_word[1:]))
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), BLOCK_BYTES)), len(starts)))
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        low, high = starts[first], ends[last - 1]
+        size = max(BLOCK_BYTES, 1 << int(high - low).bit_length())
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[data[low:high]] * _powers(BASE, size)[:high - low], out=sums[1:])
+        words = sums[ends[first:last] - low] - sums[starts[first:last] - low]
+        hashes[first:last] = _scramble(words * _powers(pow(BASE, -1, 1 << 64), size)[starts[first:last] - low])
+    return hashes, starts
+
+
+def _joined(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` words."""
+    mixed = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for i in range(size):
-        mixed = (mixed + values[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed + words[i:i + len(mixed)]) * np.uint64(BASE)
         mixed ^= mixed >> np.uint64(32)
-    mixed.sort()  # several times faster than np.unique
-    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
+    return mixed
+
 
+def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """For each text the sorted 64-bit hashes of its distinct word n-grams.
 
-def _ngrams_of(batch: pa.RecordBatch, column: str, size: int, hashes: WordHashes) -> Iterator[np.ndarray]:
-    return (ngram_set(text.as_py(), size, hashes) for text in batch.column(column))
+    A-Z are lower-cased and words split at ASCII white space.  A text of fewer
+    words than ``size`` is one n-gram; a null text or one without words has none.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(data or b"", dtype=np.uint8)
+    row = 0
+    while row < len(texts):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
+        bounds = offsets[row:stop + 1] - offsets[row]
+        words, starts = hash_words(data[offsets[row]:offsets[stop]], bounds)
+        mixed = _joined(words, size)
+        places = np.searchsorted(starts, bounds)
+        for first, last in zip(places[:-1], places[1:]):
+            if first == last:
+                yield words[:0]
+            elif last - first < size:
+                yield _joined(np.pad(words[first:last], (0, size - (last - first))), size)
+            else:
+                ngrams = mixed[first:last - size + 1]
+                ngrams.sort()  # several times faster than np.unique
+                yield ngrams[np.concatenate([[True], ngrams[1:] != ngrams[:-1]])]
+        row = stop
 
 
 def parity(ngrams: np.ndarray, bits: int) -> np.ndarray:
@@ -118,9 +171,8 @@ def count_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int)
     """(ngram, n): in how many rows' prefixes each n-gram is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            firsts = [rarest(ngrams, levels, percent) for ngrams in _ngrams_of(batch, "text", size, hashes)]
+            firsts = [rarest(ngrams, levels, percent) for ngrams in ngram_sets(batch.column("text"), size)]
             found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *firsts]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["ngram", "n"])
 
@@ -134,10 +186,9 @@ def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int)
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             ids, sizes, parities, firsts = [], [], [], []
-            for ngrams in _ngrams_of(batch, "text", size, hashes):
+            for ngrams in ngram_sets(batch.column("text"), size):
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
                 sizes.append(len(ngrams))
                 parities.append(parity(ngrams, PARITY_BITS))
@@ -199,13 +250,12 @@ def whole_sets(docs: DataFrame, prefixes: DataFrame, wanted: DataFrame, size: in
     """(set_id, ngrams, parity): all n-grams of the wanted sets, read from one text of each."""
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, done = WordHashes(), set()
+        done = set()
         for batch in batches:
-            ids = batch.column("set_id").to_pylist()
-            new = [row for row, i in enumerate(ids) if i not in done and not done.add(i)]
-            for row in new:
-                values = ngram_set(batch.column("text")[row].as_py(), size, hashes).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([ids[row]], pa.int64()), pa.array([values], pa.list_(pa.int64())),
+            batch = batch.filter(pa.array([i not in done and not done.add(i) for i in batch.column("set_id").to_pylist()], pa.bool_()))
+            for i, found in zip(batch.column("set_id"), ngram_sets(batch.column("text"), size)):
+                values = found.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([i.as_py()], pa.int64()), pa.array([values], pa.list_(pa.int64())),
                                                   pa.array([parity(values, FINE_PARITY_BITS)], pa.list_(pa.int64()))], names=["set_id", "ngrams", "parity"])
 
     texts = prefixes.join(broadcast_if_small(wanted), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
