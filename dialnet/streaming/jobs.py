@@ -160,37 +160,59 @@ def streaming_blacklist_contacts(spark: SparkSession, data_dir: str) -> DataFram
 # Contacts at signup ---------------------------------------------------------------------
 
 SIGNUP_CONTACT_COLUMNS = "uuid string, contact string, listed boolean"
+PEOPLE_COLUMNS = "uuid string, phone string, created_at timestamp"
+PAIR_COLUMNS = "x string, y string, ts timestamp"
 
 
 def start_signup_contacts(accounts: DataFrame, calls: DataFrame, blacklist: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = True, parts: int = 8) -> StreamingQuery:
+                          available_now: bool = True) -> StreamingQuery:
     """Each account's contacts from before its signup, and whether they were listed by then.
 
     Joins the two streams in any order of arrival.  A call of any age can belong to an
-    account that has yet to sign up, so both streams stay in the state; repeated calls
-    are dropped before they get there.  The links of one number are kept in
-    ``parts`` parts, so that a hub's do not end up in one task.  Every row is written once.
+    account that has yet to sign up, so both streams are kept: as plain tables in the
+    checkpoint folder, since a state store would hold and look up every call row by
+    row.  A batch joins its accounts with all calls and its calls with the earlier accounts.
+
+    A batch that is repeated after a stop adds rows to the kept tables again, which
+    changes no result, and leaves out what the result table has already.
     """
-    numbers = calls.select(normal_phone("caller").alias("caller"), normal_phone("callee").alias("callee"), "first_call")
-    pairs = (C.usable_links(C.timed_calls(numbers))
-             .select(F.least("caller", "callee").alias("x"), F.greatest("caller", "callee").alias("y"), "ts").dropDuplicates())
-    links = C.both_ways(pairs).withColumn("_link_part", F.pmod(F.xxhash64("dst"), F.lit(parts)))
-    people = (accounts.select("uuid", normal_phone("phone_no").alias("phone"), "created_at").dropna()
-              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    met = (people.join(links, F.expr("phone = src and _part = _link_part and ts < created_at"))
-           .select("uuid", F.col("dst").alias("contact"), "created_at").dropDuplicates(["uuid", "contact"]))
+    spark = accounts.sparkSession
+    spark.createDataFrame([], SIGNUP_CONTACT_COLUMNS).write.mode("ignore").parquet(table_path)
     listings = blacklist.groupBy(normal_phone("phone").alias("contact")).agg(F.min("listed_at").alias("_listed"))
-    rows = (met.join(listings, "contact", "left")
-            .select("uuid", "contact", F.coalesce(F.col("_listed") < F.col("created_at"), F.lit(False)).alias("listed")))
-    w = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    both = (accounts.select("uuid", "phone_no", "created_at").where("uuid is not null")
+            .unionByName(calls.select("caller", "callee", "first_call"), allowMissingColumns=True))
+
+    def kept(batch: DataFrame, batch_id: int, name: str, columns: str) -> tuple[DataFrame, DataFrame]:
+        """Adds a batch's rows to a kept table; returns these rows and the earlier ones."""
+        path = f"{checkpoint}/kept/{name}"
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("_batch").parquet(path)
+        rows = batch.sparkSession.read.schema(f"{columns}, _batch long").parquet(path)
+        return rows.where(F.col("_batch") == batch_id), rows.where(F.col("_batch") < batch_id)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        people = batch.where("uuid is not null").select("uuid", normal_phone("phone_no").alias("phone"), "created_at").dropna()
+        numbers = batch.where("uuid is null").select(normal_phone("caller").alias("caller"), normal_phone("callee").alias("callee"), "first_call")
+        new_people, old_people = kept(people, batch_id, "accounts", PEOPLE_COLUMNS)
+        new_pairs, old_pairs = kept(C.pair_first_times(C.usable_links(C.timed_calls(numbers))), batch_id, "calls", PAIR_COLUMNS)
+        met = lambda who, pairs: (who.join(C.both_ways(pairs), F.expr("phone = src and ts < created_at"))
+                                  .select("uuid", F.col("dst").alias("contact"), "created_at"))
+        found = met(new_people, new_pairs).unionByName(met(old_people, new_pairs))
+        if not new_people.isEmpty():
+            found = found.unionByName(met(new_people, old_pairs))
+        written = batch.sparkSession.read.schema(SIGNUP_CONTACT_COLUMNS).parquet(table_path)
+        (found.distinct().join(written, ["uuid", "contact"], "left_anti").join(listings, "contact", "left")
+         .select("uuid", "contact", F.coalesce(F.col("_listed") < F.col("created_at"), F.lit(False)).alias("listed"))
+         .write.mode("append").parquet(table_path))
+
+    w = both.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start(table_path)
+    return w.start()
 
 
 def streaming_signup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain ``accounts`` and ``call_pairs`` through the join of the two; returns its table."""
     accounts, calls = table_glob(data_dir, "accounts"), table_glob(data_dir, "call_pairs")
-    root = state_root(spark, "signup-contacts", f"{accounts} {calls}")
+    root = state_root(spark, "contacts-at-signup", f"{accounts} {calls}")
     start_signup_contacts(account_stream(spark, accounts), call_stream(spark, calls), Tables(spark, data_dir).blacklist,
                           f"{root}/table", f"{root}/_checkpoint").awaitTermination()
     return spark.read.schema(SIGNUP_CONTACT_COLUMNS).parquet(f"{root}/table")

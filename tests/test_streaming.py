@@ -1,5 +1,6 @@
 """Streaming jobs: stop part-way, resume, and match the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from dialnet.plans import registry as R
 from dialnet.sources.tables import Tables
 from dialnet.streaming import jobs as J
-from dialnet.streaming.sources import KeyedUpdates, account_stream, call_stream, state_root
+from dialnet.streaming.sources import ACCOUNT_SCHEMA, CALL_SCHEMA, KeyedUpdates, account_stream, call_stream, state_root
 from tests.compare import duck_rows, spark_rows
 
 
@@ -93,3 +94,19 @@ def test_signup_contacts_resume_and_match_batch(spark, landing, data_root):
         start().awaitTermination()
     got = spark.read.schema(J.SIGNUP_CONTACT_COLUMNS).parquet(f"{root}/table")
     assert spark_rows(got) == duck_rows(odd, J.STREAMING_SIGNUP_CONTACTS_SQL)
+
+
+def test_signup_contacts_keep_calls_out_of_the_state_store(spark):
+    """All numbers are made up.  A batch that comes again after a stop writes no row twice."""
+    root = tempfile.mkdtemp(prefix="dialnet-stream-")
+    first = dt.datetime(2017, 8, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("u", "13900000001", first)], ACCOUNT_SCHEMA).write.parquet(f"{root}/accounts")
+    call = ("13900000001", "13900000002", 1, 60, 20170701120000, 20170701120000, "20170808")
+    spark.createDataFrame([call], CALL_SCHEMA).write.parquet(f"{root}/calls")
+    blacklist = spark.createDataFrame([("13900000002", first - dt.timedelta(days=1))], "phone string, listed_at timestamp")
+    for checkpoint in ("ckpt", "lost"):
+        query = J.start_signup_contacts(account_stream(spark, f"{root}/accounts"), call_stream(spark, f"{root}/calls"), blacklist,
+                                        f"{root}/table", f"{root}/{checkpoint}")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/table").collect()] == [("u", "13900000002", True)]
