@@ -1,9 +1,12 @@
 """Plan shape: snapshot filters reach the scan, and no Python UDF,
 cartesian product or nested-loop join appears in the headline jobs."""
 
+import os
+
 import pytest
 
 from dialnet.operators import overlap as O
+from dialnet.plans import risk_studies
 from dialnet.plans import cohort_overlap as CO
 from dialnet.plans import seed_overlap as SO
 from dialnet.plans import user_graph as UG
@@ -68,3 +71,13 @@ def test_splitting_a_large_seed_changes_no_score(spark, sf01):
     run = SO._build(spark, sf01).for_scoring()
     split = O.shared_counts(run.candidate_rows(), run.contacts, run.links, "tb", bucket_rows=3)
     assert spark_rows(split) == spark_rows(run.shared())
+
+
+def test_load_audit_does_not_gather_a_snapshot_in_one_task(spark, data_root):
+    """Too few days to deal out by: the pairs must stay where they are when days are looked up."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audit = risk_studies.snapshot_load_audit(spark, os.path.join(data_root, "sf0.001"))
+        assert "BroadcastHashJoin" in audit._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
