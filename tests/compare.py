@@ -45,3 +45,18 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+
+
+def join_rows(df) -> int:
+    """Rows that the joins of an executed plan made, in all."""
+    def total(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(plan.plan())
+        metric = plan.metrics().get("numOutputRows")
+        own = metric.get().value() if "Join" in name and metric.isDefined() else 0
+        children = plan.children()
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+    return total(df._jdf.queryExecution().executedPlan())

@@ -6,9 +6,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from dialnet.operators import matching
 from dialnet.operators.matching import closest_pairs, most_similar_listed
 from dialnet.plans import listing_studies as LS
 from dialnet.plans.cohort_overlap import all_account_overlap_scores
+from dialnet.session import materialize
+from tests.compare import join_rows
 
 START = dt.datetime(2017, 8, 1, tzinfo=dt.timezone.utc)
 PEOPLE_DDL = "id string, is_treated boolean, stratum int, time timestamp"
@@ -70,3 +73,15 @@ def test_lookalikes_are_found_behind_busy_contacts(spark):
         got = most_similar_listed(accounts, listed, links, bucket_rows=bucket_rows)
         assert [tuple(r) for r in got.collect()] == [("u", "x", 3, 0.75)]
     assert most_similar_listed(accounts, listed.withColumn("listed_at", F.lit(late)), links).count() == 0
+
+
+def test_lookalikes_do_not_pair_candidates_with_every_contact(spark, monkeypatch):
+    """Made-up numbers: n has 100 contacts, and each of them is known to another listed number."""
+    steps = []
+    monkeypatch.setattr(matching, "materialize", lambda df: (steps.append(df), materialize(df))[1])
+    pairs = [(p, f"c{i}") for i in range(100) for p in ("n", f"l{i}")] + [("l0", "c1"), ("l0", "c2")]
+    links = spark.createDataFrame([(a, b, START) for x, y in pairs for a, b in ((x, y), (y, x))], "src string, dst string, ts timestamp")
+    accounts = spark.createDataFrame([("u", "n", START + dt.timedelta(days=1))], "uuid string, phone string, cutoff timestamp")
+    listed = spark.createDataFrame([(f"l{i}", START) for i in range(100)], "phone string, listed_at timestamp")
+    assert [tuple(r) for r in most_similar_listed(accounts, listed, links).collect()] == [("u", "l0", 3, 0.03)]
+    assert 0 < sum(map(join_rows, steps)) < 3_000
