@@ -6,27 +6,26 @@ candidate cutoff ``tB``::
     shared(A, B) = | N(A, tA) ∩ (N(B, tB) ∪ {B}) |
     score(A)     = max over candidates B of shared(A, B) / |N(A, tA)|
 
-``shared - 1`` is the number of wedges A-C-B closed by a link B-C before
-``tB`` with C in N(A, tA).  Counting them by expanding B's contacts costs
-deg(B) per pair, which explodes on hub numbers (a collection line linked to
-a tenth of all rows).  ``shared_counts`` therefore expands from whichever
-side is smaller:
-
-* deg(A) <= deg(B): pair each candidate with A's other contacts C and probe
-  the link (B, C) by an equi-join on the pair;
-* otherwise: expand B's contacts before ``tB`` and probe (A, C) in A's
-  contact set by an equi-join.
-
-The work is the sum over pairs of min(deg A, deg B) and no hub's
+``shared - 1`` is the number of contacts C of A that a link before ``tB`` joins
+with B.  Counting them by expanding B's contacts costs deg(B) per pair, which
+explodes on hub numbers (a collection line linked to a tenth of all rows).
+``shared_counts`` therefore takes each link B-C once, from the end that fewer
+seeds have as a contact, and looks for the other end among those seeds'
+contacts.  A match counts for both ends.
+
+The work is the sum over links of the smaller number of seeds, and no hub's
 neighbourhood is ever materialised per seed.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialnet.functions.text import overlap_ratio
+from dialnet.session import materialize
 
 
 def link_degrees(links: DataFrame) -> DataFrame:
@@ -46,52 +45,71 @@ def links_among(links: DataFrame, contacts: DataFrame) -> DataFrame:
             .join(known.withColumnRenamed("contact", "dst"), "dst", "left_semi").select("src", "dst", "ts"))
 
 
+@dataclass
+class ClosedCounts:
+    """How many of the seed's other contacts each contact is linked to, on compact keys."""
+
+    seeds: DataFrame       # (phone, seed, degree, latest)
+    reached: DataFrame     # (contact, id, n): phones that are contacts of n seeds
+    counts: DataFrame      # (seed, id, closed), where there are any
+
+
+def closed_counts(members: DataFrame, links: DataFrame, bucket_rows: int = 2_000) -> ClosedCounts:
+    """The links among each seed's contacts, counted per contact.
+
+    ``members`` is (phone, contact, cutoff) = N(A, tA) with the time before which a
+    contact's links count; a contact without a time gets no count.  ``links`` is a
+    ``first_links`` table.  Phones are numbered first, since the numbers are moved far
+    more often than there are contacts.  The seeds of a contact that many have are
+    split into groups of about ``bucket_rows``.
+    """
+    number = F.monotonically_increasing_id()
+    seeds = materialize(members.groupBy("phone").agg(F.count(F.lit(1)).alias("degree"), F.max("cutoff").alias("latest")).withColumn("seed", number))
+    reached = materialize(members.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).withColumn("id", number))
+    groups = lambda n: F.ceil(F.col(n) / bucket_rows).cast("int")
+    near = materialize(members.join(seeds, "phone").join(reached, "contact")
+                       .select("seed", "id", "cutoff", "latest", F.pmod(F.xxhash64("seed"), groups("n")).cast("int").alias("k")))
+
+    # Each link once, from the end that fewer seeds have.
+    end = lambda name: reached.select(F.col("contact").alias(name), F.struct("n", "id").alias(f"_{name}"))
+    between = (links.where("src < dst").join(end("src"), "src").join(end("dst"), "dst")
+               .select(F.least("_src", "_dst").alias("_near"), F.greatest("_src", "_dst")["id"].alias("other"), "ts")
+               .select(F.col("_near.id").alias("id"), "other", "ts", F.explode(F.sequence(F.lit(0), groups("_near.n") - 1)).alias("k")))
+    wedges = (near.join(between, ["id", "k"]).where("ts < latest")
+              .select("seed", "id", "other", "ts", (F.col("ts") < F.col("cutoff")).alias("_counts")))
+    far = near.select("seed", F.col("id").alias("other"), F.col("cutoff").alias("_until"))
+    ends = F.array(F.when(F.col("_counts"), F.col("id")), F.when(F.col("ts") < F.col("_until"), F.col("other")))
+    counts = (wedges.join(far, ["seed", "other"]).select("seed", F.explode(ends).alias("id")).where("id is not null")
+              .groupBy("seed", "id").agg(F.count(F.lit(1)).alias("closed")))
+    return ClosedCounts(seeds, reached, counts)
+
+
 def shared_counts(candidates: DataFrame, contacts: DataFrame, links: DataFrame,
                   candidate_cutoff: str = "cutoff", bucket_rows: int = 2_000) -> DataFrame:
-    """(phone, contact, shared) for every candidate row.
+    """(phone, contact, shared, degree) for every candidate row.
 
     ``candidates``: (phone, contact, <candidate_cutoff>) rows, a subset of
     ``contacts``; ``contacts``: (phone, contact) = N(A, tA); ``links``: a
-    ``first_links`` table (src, dst, ts), one row per ordered pair, cut down
-    with ``links_among``.  The pairs of a seed with many contacts are split
-    into groups of about ``bucket_rows`` candidates.
+    ``first_links`` table (src, dst, ts), one row per ordered pair.
+    """
+    asked = candidates.select("phone", "contact", F.col(candidate_cutoff).alias("cutoff"))
+    found = closed_counts(contacts.select("phone", "contact").join(asked, ["phone", "contact"], "left"), links, bucket_rows)
+    closed = found.counts.join(found.seeds, "seed").join(found.reached, "id").select("phone", "contact", "closed")
+    return (asked.join(found.seeds, "phone").join(closed, ["phone", "contact"], "left")
+            .select("phone", "contact", (F.lit(1) + F.coalesce("closed", F.lit(0))).cast("long").alias("shared"), "degree"))
+
+
+def best_overlap(contacts: DataFrame, links: DataFrame, truncate: bool = False) -> DataFrame:
+    """(phone, degree, score) of every seed with a contact, if all its contacts are candidates.
+
+    ``contacts`` is (phone, contact, cutoff).  The same as ``max_overlap`` of the
+    ``shared_counts``, without a row for each candidate.
     """
-    deg_a = seed_degrees(contacts)
-    deg_b = link_degrees(links).withColumnRenamed("src", "_b")
-    cand = (candidates.select("phone", "contact", F.col(candidate_cutoff).alias("_tb"))
-            .join(deg_a, "phone")
-            .join(deg_b, F.col("contact") == F.col("_b"), "left")
-            .select("phone", "contact", "_tb", "degree",
-                    F.coalesce("link_degree", F.lit(0)).alias("_db")))
-
-    # Seed side is smaller: pair the candidate with the seed's other contacts.
-    groups = F.ceil(F.col("degree") / F.lit(bucket_rows)).cast("int")
-    a_pairs = (cand.where(F.col("degree") <= F.col("_db"))
-               .select("phone", "contact", "_tb", F.pmod(F.xxhash64("contact"), groups).cast("int").alias("_k")))
-    others = (contacts.join(deg_a, "phone")
-              .select("phone", F.col("contact").alias("_c"), F.explode(F.sequence(F.lit(0), groups - 1)).alias("_k")))
-    wedges_a = (a_pairs.join(others, ["phone", "_k"])
-                .where(F.col("_c") != F.col("contact")))
-    closed_a = (wedges_a.join(links, (wedges_a["contact"] == links["src"])
-                              & (wedges_a["_c"] == links["dst"])
-                              & (links["ts"] < wedges_a["_tb"]), "left_semi")
-                .groupBy("phone", "contact").agg(F.count(F.lit(1)).alias("_n")))
-
-    # Candidate side is smaller: expand its links, probe the seed's set.
-    b_pairs = cand.where(F.col("degree") > F.col("_db")).select("phone", "contact", "_tb")
-    hop = (b_pairs.join(links, (b_pairs["contact"] == links["src"])
-                        & (links["ts"] < b_pairs["_tb"]), "inner")
-           .select("phone", "contact", F.col("dst").alias("_c")))
-    member = contacts.select(F.col("phone").alias("_a"), F.col("contact").alias("_m"))
-    closed_b = (hop.join(member, (hop["phone"] == member["_a"]) & (hop["_c"] == member["_m"]),
-                         "left_semi")
-                .groupBy("phone", "contact").agg(F.count(F.lit(1)).alias("_n")))
-
-    closed = closed_a.unionByName(closed_b)
-    return (cand.select("phone", "contact", "degree")
-            .join(closed, ["phone", "contact"], "left")
-            .select("phone", "contact", (F.lit(1) + F.coalesce("_n", F.lit(0))).cast("long").alias("shared"),
-                    "degree"))
+    found = closed_counts(contacts, links)
+    most = found.counts.groupBy("seed").agg(F.max("closed").alias("_most"))
+    shared = F.lit(1) + F.coalesce("_most", F.lit(0))
+    return (found.seeds.join(most, "seed", "left")
+            .select("phone", "degree", overlap_ratio(shared, "degree", truncate).alias("score")))
 
 
 def shared_table(shared: DataFrame) -> DataFrame:

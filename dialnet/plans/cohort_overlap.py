@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialnet.functions.text import score_line
 from dialnet.operators import contacts as C
@@ -40,21 +41,28 @@ COHORT_SIZE = 500
 class CohortOverlap:
     seeds: DataFrame       # (phone, cutoff, cohort), one per phone
     timed: DataFrame       # (caller, callee, ts) qualifying link rows (lazy; incident calls only)
-    links: DataFrame       # (src, dst, ts) earliest per ordered pair
-    contacts: DataFrame    # (phone, contact, cutoff)
+    links: DataFrame       # (src, dst, ts) earliest per ordered pair, registered or not
+    contacts: DataFrame    # (phone, contact, cutoff) over links that touch a registered phone
+    registered: DataFrame  # (phone)
 
     def scores(self, truncate: bool = False) -> DataFrame:
         """(phone, cohort, degree, score) for every seed."""
-        # Scoring reads the contacts and the links among them several times, and no other links.
         contacts = materialize(self.contacts)
-        links = materialize(O.links_among(self.links, contacts))
-        shared = O.shared_counts(contacts, contacts.select("phone", "contact"), links)
-        best = O.max_overlap(shared, O.seed_degrees(contacts), truncate)
+        best = O.best_overlap(contacts, _touching(O.links_among(self.links, contacts), self.registered, "src", "dst"), truncate)
         return (self.seeds.join(best, "phone", "left")
                 .select("phone", "cohort", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
                         F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
+def _touching(links: DataFrame, registered: DataFrame, *ends: str) -> DataFrame:
+    """Links of which one end is registered; on phones taken with a day, the phone alone counts.
+
+    This depends on the pair only, so it is asked of the few links that a score needs.
+    """
+    plain = [f"{end}.phone" if isinstance(links.schema[end].dataType, StructType) else end for end in ends]
+    return C.calls_touching_phones(links, registered, ends=tuple(plain))
+
+
 def usable_rows(calls: DataFrame, snapshot: str = SNAPSHOT, folded: bool = False) -> DataFrame:
     """(caller, callee, ts): usable rows of the snapshot at their last-call time."""
     snap = calls.where(F.col("dt") == F.lit(snapshot)).select("caller", "callee", "last_call")
@@ -86,9 +94,13 @@ def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
     """Assemble the cohort overlap relations from raw tables."""
     seeds = cohort_seeds(seed_cohorts(accounts, blacklist, start, end, cohort_size))
     timed = cohort_links(calls, accounts, snapshot, folded)
-    links = cohort_first_links(calls, accounts, snapshot, folded)
-    contacts = C.contacts_before(seeds.select("phone", "cutoff"), links)
-    return CohortOverlap(seeds, timed, links, contacts)
+    return _overlap(seeds, timed, C.first_links(usable_rows(calls, snapshot, folded)), accounts)
+
+
+def _overlap(seeds: DataFrame, timed: DataFrame, links: DataFrame, accounts: DataFrame) -> CohortOverlap:
+    registered = accounts.select(F.col("phone_no").alias("phone"))
+    contacts = _touching(C.contacts_before(seeds.select("phone", "cutoff"), links), registered, "phone", "contact")
+    return CohortOverlap(seeds, timed, links, contacts, registered)
 
 
 def cohort_overlap(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
@@ -110,9 +122,7 @@ def scores_by_snapshot(accounts: DataFrame, blacklist: DataFrame, calls: DataFra
     on_day = lambda phone: F.struct("dt", F.col(phone).alias("phone"))
     seeds = seeds.withColumn("dt", every_day).select(on_day("phone").alias("phone"), "cutoff", "cohort")
     rows = C.usable_links(calls).select(on_day("caller").alias("caller"), on_day("callee").alias("callee"), "last_call")
-    pairs = C.pair_first_times(C.timed_calls(rows, "last_call")).withColumns({"_x": F.col("x.phone"), "_y": F.col("y.phone")})
-    links = C.both_ways(C.calls_touching_phones(pairs, accounts.select(F.col("phone_no").alias("phone")), ends=("_x", "_y")))
-    run_ = CohortOverlap(seeds, rows, links, C.contacts_before(seeds.select("phone", "cutoff"), links))
+    run_ = _overlap(seeds, rows, C.first_links(C.timed_calls(rows, "last_call")), accounts)
     return run_.scores().select("phone.phone", "phone.dt", "cohort", "degree", "score")
 
 
