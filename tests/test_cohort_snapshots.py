@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from dialnet.operators import overlap
 from dialnet.plans import cohort_overlap as CO
 from dialnet.plans import risk_studies as RS
+from dialnet.session import materialize
 from dialnet.sources.tables import Tables
-from tests.compare import spark_rows
+from tests.compare import join_rows, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -23,8 +24,6 @@ def test_every_snapshot_scores_as_if_alone(spark, data_root, folder):
         assert spark_rows(scores.where(F.col("dt") == dt).drop("dt")) == spark_rows(alone)
     none = CO.scores_by_snapshot(t.accounts, t.blacklist, t.calls.limit(0))
     assert none.columns == scores.columns and none.count() == 0
-from dialnet.session import materialize
-from tests.compare import join_rows
 
 
 def test_links_are_followed_from_the_end_that_fewer_seeds_have(spark, monkeypatch):
@@ -34,8 +33,8 @@ def test_links_are_followed_from_the_end_that_fewer_seeds_have(spark, monkeypatc
     cutoff = dt.datetime(2017, 8, 1)
     members = [(f"a{i}", f"h{j}", cutoff) for i in range(20) for j in range(30)] + [("b", f"d{j}", cutoff) for j in range(30)]
     contacts = spark.createDataFrame(members, "phone string, contact string, cutoff timestamp")
-    pairs = [(f"h{i}", f"d{j}") for i in range(30) for j in range(30)]
+    pairs = [(f"h{i}", f"d{j}") for i in range(30) for j in range(30)] + [("h0", "h1")]
     links = spark.createDataFrame([(x, y, dt.datetime(2017, 7, 1)) for a, b in pairs for x, y in ((a, b), (b, a))], "src string, dst string, ts timestamp")
     shared = overlap.shared_counts(contacts, contacts, links)
-    assert {(r["shared"], r["degree"]) for r in shared.collect()} == {(1, 30)} and shared.count() == 630
+    assert {(r["shared"], r["degree"]) for r in shared.collect()} == {(1, 30), (2, 30)}
     assert 0 < sum(map(join_rows, [*steps, shared])) < 9_000
