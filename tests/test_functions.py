@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialnet.functions import phones, text, times
+from dialnet.operators.contacts import timed_calls
 from dialnet.sources import seeds
 
 
@@ -82,3 +83,9 @@ def test_seed_lines(spark):
                       ("5\r", "u5", dt.datetime(2017, 8, 11))]
     rejects = sorted((r["line"], r["reason"]) for r in seeds.seed_line_rejects(df).collect())
     assert rejects == sorted([(lines[1], "short"), (lines[2], "short"), ("", "short"), (lines[3], "bad_cutoff")])
+
+
+def test_filtered_call_times_are_read_once(spark):
+    calls = spark.range(3).selectExpr("string(id) AS caller", "string(id + 1) AS callee", "id AS first_call")
+    plan = timed_calls(calls)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_timestamp") == 1
