@@ -54,7 +54,8 @@ class ClosedCounts:
     counts: DataFrame      # (seed, id, closed), where there are any
 
 
-def closed_counts(members: DataFrame, links: DataFrame, bucket_rows: int = 2_000) -> ClosedCounts:
+def closed_counts(members: DataFrame, links: DataFrame, bucket_rows: int = 2_000,
+                  anchors: DataFrame | None = None, anchor_key: str = "contact") -> ClosedCounts:
     """The links among each seed's contacts, counted per contact.
 
     ``members`` is (phone, contact, cutoff) = N(A, tA) with the time before which a
@@ -62,17 +63,25 @@ def closed_counts(members: DataFrame, links: DataFrame, bucket_rows: int = 2_000
     ``first_links`` table.  Phones are numbered first, since the numbers are moved far
     more often than there are contacts.  The seeds of a contact that many have are
     split into groups of about ``bucket_rows``.
+
+    With ``anchors``, a one-column 'phone' table, only links with an end among these
+    count; ``anchor_key`` is what is looked up there.  This is asked of every contact
+    once, not of the links.
     """
     number = F.monotonically_increasing_id()
     seeds = materialize(members.groupBy("phone").agg(F.count(F.lit(1)).alias("degree"), F.max("cutoff").alias("latest")).withColumn("seed", number))
-    reached = materialize(members.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).withColumn("id", number))
+    reached, anchored = members.groupBy("contact").agg(F.count(F.lit(1)).alias("n")), F.lit(True)
+    if anchors is not None:
+        known, anchored = anchors.select(F.col("phone").alias("_known")).dropna().distinct(), F.col("_known").isNotNull()
+        reached = reached.join(known, F.col(anchor_key) == F.col("_known"), "left")
+    reached = materialize(reached.select("contact", "n", anchored.alias("anchored"), number.alias("id")))
     groups = lambda n: F.ceil(F.col(n) / bucket_rows).cast("int")
     near = materialize(members.join(seeds, "phone").join(reached, "contact")
                        .select("seed", "id", "cutoff", "latest", F.pmod(F.xxhash64("seed"), groups("n")).cast("int").alias("k")))
 
     # Each link once, from the end that fewer seeds have.
-    end = lambda name: reached.select(F.col("contact").alias(name), F.struct("n", "id").alias(f"_{name}"))
-    between = (links.where("src < dst").join(end("src"), "src").join(end("dst"), "dst")
+    end = lambda name: reached.select(F.col("contact").alias(name), F.struct("n", "id", "anchored").alias(f"_{name}"))
+    between = (links.where("src < dst").join(end("src"), "src").join(end("dst"), "dst").where("_src.anchored or _dst.anchored")
                .select(F.least("_src", "_dst").alias("_near"), F.greatest("_src", "_dst")["id"].alias("other"), "ts")
                .select(F.col("_near.id").alias("id"), "other", "ts", F.explode(F.sequence(F.lit(0), groups("_near.n") - 1)).alias("k")))
     wedges = (near.join(between, ["id", "k"]).where("ts < latest")
@@ -99,13 +108,15 @@ def shared_counts(candidates: DataFrame, contacts: DataFrame, links: DataFrame,
             .select("phone", "contact", (F.lit(1) + F.coalesce("closed", F.lit(0))).cast("long").alias("shared"), "degree"))
 
 
-def best_overlap(contacts: DataFrame, links: DataFrame, truncate: bool = False) -> DataFrame:
+def best_overlap(contacts: DataFrame, links: DataFrame, truncate: bool = False,
+                 anchors: DataFrame | None = None, anchor_key: str = "contact") -> DataFrame:
     """(phone, degree, score) of every seed with a contact, if all its contacts are candidates.
 
     ``contacts`` is (phone, contact, cutoff).  The same as ``max_overlap`` of the
-    ``shared_counts``, without a row for each candidate.
+    ``shared_counts``, without a row for each candidate.  ``anchors`` are those of
+    ``closed_counts``.
     """
-    found = closed_counts(contacts, links)
+    found = closed_counts(contacts, links, anchors=anchors, anchor_key=anchor_key)
     most = found.counts.groupBy("seed").agg(F.max("closed").alias("_most"))
     shared = F.lit(1) + F.coalesce("_most", F.lit(0))
     return (found.seeds.join(most, "seed", "left")

@@ -16,7 +16,7 @@ circle covers the whole seed set); ``folded`` reads call times with month
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from dialnet.operators import contacts as C
 from dialnet.operators import overlap as O
 from dialnet.operators.cohorts import cohort_seeds, seed_cohorts
 from dialnet.plans import sql_fragments as Q
-from dialnet.session import fresh_path, materialize
+from dialnet.session import fresh_path, materialize, stored
 from dialnet.sources.sinks import write_lines, write_table
 from dialnet.sources.tables import Tables
 
@@ -42,25 +42,28 @@ class CohortOverlap:
     seeds: DataFrame       # (phone, cutoff, cohort), one per phone
     timed: DataFrame       # (caller, callee, ts) qualifying link rows (lazy; incident calls only)
     links: DataFrame       # (src, dst, ts) earliest per ordered pair, registered or not
-    contacts: DataFrame    # (phone, contact, cutoff) over links that touch a registered phone
     registered: DataFrame  # (phone)
 
+    @property
+    def contacts(self) -> DataFrame:
+        """(phone, contact, cutoff) over links that touch a registered phone."""
+        contacts = C.contacts_before(self.seeds.select("phone", "cutoff"), self.links)
+        return C.calls_touching_phones(contacts, self.registered, ends=(_plain(contacts, "phone"), _plain(contacts, "contact")))
+
     def scores(self, truncate: bool = False) -> DataFrame:
         """(phone, cohort, degree, score) for every seed."""
-        contacts = materialize(self.contacts)
-        best = O.best_overlap(contacts, _touching(O.links_among(self.links, contacts), self.registered, "src", "dst"), truncate)
+        pairs = stored(self.links.where("src < dst").select(F.col("src").alias("x"), F.col("dst").alias("y"), "ts"), "first-links")
+        links = C.both_ways(pairs)
+        contacts = materialize(replace(self, links=links).contacts)
+        best = O.best_overlap(contacts, links, truncate, self.registered, _plain(contacts, "contact"))
         return (self.seeds.join(best, "phone", "left")
                 .select("phone", "cohort", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
                         F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
-def _touching(links: DataFrame, registered: DataFrame, *ends: str) -> DataFrame:
-    """Links of which one end is registered; on phones taken with a day, the phone alone counts.
-
-    This depends on the pair only, so it is asked of the few links that a score needs.
-    """
-    plain = [f"{end}.phone" if isinstance(links.schema[end].dataType, StructType) else end for end in ends]
-    return C.calls_touching_phones(links, registered, ends=tuple(plain))
+def _plain(rows: DataFrame, column: str) -> str:
+    """What the registry knows of a phone column: of phones taken with a day, the phone alone."""
+    return f"{column}.phone" if isinstance(rows.schema[column].dataType, StructType) else column
 
 
 def usable_rows(calls: DataFrame, snapshot: str = SNAPSHOT, folded: bool = False) -> DataFrame:
@@ -98,9 +101,7 @@ def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
 
 
 def _overlap(seeds: DataFrame, timed: DataFrame, links: DataFrame, accounts: DataFrame) -> CohortOverlap:
-    registered = accounts.select(F.col("phone_no").alias("phone"))
-    contacts = _touching(C.contacts_before(seeds.select("phone", "cutoff"), links), registered, "phone", "contact")
-    return CohortOverlap(seeds, timed, links, contacts, registered)
+    return CohortOverlap(seeds, timed, links, accounts.select(F.col("phone_no").alias("phone")))
 
 
 def cohort_overlap(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,

@@ -11,6 +11,7 @@ from dialnet.plans import cohort_overlap as CO
 from dialnet.plans import risk_studies as RS
 from dialnet.session import materialize
 from dialnet.sources.tables import Tables
+from tests import fixtures
 from tests.compare import join_rows, spark_rows
 
 
@@ -38,3 +39,11 @@ def test_links_are_followed_from_the_end_that_fewer_seeds_have(spark, monkeypatc
     shared = overlap.shared_counts(contacts, contacts, links)
     assert {(r["shared"], r["degree"]) for r in shared.collect()} == {(1, 30), (2, 30)}
     assert 0 < sum(map(join_rows, [*steps, shared])) < 9_000
+
+
+def test_calls_are_reduced_to_links_once(spark, tmp_path):
+    calls, accounts, blacklist, _ = fixtures.overlap_tables(spark)
+    calls.write.parquet(str(tmp_path / "calls"))
+    scores = CO.build(accounts, blacklist, spark.read.parquet(str(tmp_path / "calls"))).scores()
+    assert not [f for f in scores.inputFiles() if str(tmp_path) in f]
+    assert {r["phone"]: r["score"] for r in scores.collect()} == {r["phone"]: r["score"] for r in CO.cohort_overlap(accounts, blacklist, calls).collect()}
