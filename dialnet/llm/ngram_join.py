@@ -1,26 +1,24 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity.
 
-A prefix-filtered join: the n-grams of every set are put in one global order, rare
-ones first.  Two sets that are similar enough share an n-gram among the first few
-of each, their prefixes, so only prefixes are joined.  Three filters then rule out
-most candidates: their lengths, the positions of the shared n-gram, and how much
-their suffixes must differ.  Each pair that is left is compared exactly, once.
-
-Documents with equal sets are one set.  Large groups of similar texts are first
-linked through one of their members; all other pairs are only formed between texts
-that are not connected yet.
+Two sets that are similar enough differ in a limited number of n-grams.  The space of
+all n-grams is cut into more parts than that, so at least one part holds the same
+n-grams of both.  Sets that agree in a part meet there and are compared exactly.  A part
+holds several n-grams of a set, so texts that merely share a phrase rarely meet.
+
+Documents with equal sets are one set.  Groups of similar texts are first linked
+through one member of each part; all other pairs are only formed between texts that
+are not connected yet.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialnet.llm.common import broadcast_if_small, stored, text_key
@@ -30,16 +28,12 @@ from dialnet.sources.tables import read_table
 SHINGLE_WORDS = 3
 # Smallest similarity of a link, in percent.
 MIN_PERCENT = 90
-# N-grams in so many prefixes are put behind rarer ones, by powers of two, in so many rounds.
-FREQUENT, ORDER_ROUNDS = 8, 2
-# Size of the table that holds their levels.
-SLOTS = 1 << 24
-# Bits that sum up a set, each the parity of the n-grams that fall on it: some to join
-# with, and more to look at before two long texts are compared.
-PARITY_BITS, FINE_PARITY_BITS = 256, 4096
-# Rounds in which groups are first linked through one member each.
-LEADER_ROUNDS = 1
-
+# Sizes of sets are told apart in ranges, each at most so much wider than its start.
+RANGE_GROWTH = 1.25
+# One part in so many more is cut, so that the emptiest ones need not be looked at.
+SPARE_PARTS = 4
+# Bits that sum up a set, each the parity of the n-grams that fall on it.
+PARITY_BITS = 512
 
 # Words are hashed as polynomials modulo 2**64 in this odd number.
 BASE = 0x9E3779B97F4A7C15
@@ -129,190 +123,157 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         row = stop
 
 
-def parity(ngrams: np.ndarray, bits: int) -> np.ndarray:
-    """For each of so many bits whether an odd number of n-grams falls on it, as 64-bit integers."""
-    odd = np.bincount((ngrams.view(np.uint64) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
-
+@lru_cache(maxsize=None)
+def _range_starts() -> np.ndarray:
+    """The smallest size of each range of set sizes."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, int(starts[-1] * RANGE_GROWTH)))
+    return np.array(starts)
 
-def _slot(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams & np.uint64(SLOTS - 1)).astype(np.int64)
 
+def _range_of(n: int) -> int:
+    return int(np.searchsorted(_range_starts(), n, side="right")) - 1
 
-def learn_order(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """A level for each slot of n-grams, by which prefixes put rare ones first.
-
-    Starts without any order.  The n-grams that many prefixes hold then get a level by
-    their count, which moves them out of the prefixes, and the next round counts
-    what took their place.  The table has a fixed size; n-grams that share a slot
-    share its level, which costs time at most.
-    """
-    levels = np.zeros(SLOTS, dtype=np.uint8)
-    for _ in range(ORDER_ROUNDS):
-        counts = count_prefixes(docs, levels, size, percent).where(F.col("n") >= FREQUENT)
-        found = (counts.groupBy(F.col("ngram").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))
-                 .agg(F.max(F.floor(F.log2("n"))).cast("int").alias("level")).toArrow())
-        slots = found["slot"].to_numpy()
-        levels[slots] = np.maximum(levels[slots], found["level"].to_numpy())
-    return levels
 
+@lru_cache(maxsize=256)
+def _parts(size_range: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many parts to look at in a range of sizes, where the parts begin, and a number for each."""
+    largest = int(_range_starts()[size_range + 1]) - 1
+    looked_at = 2 * largest * (100 - percent) // (100 + percent) + 1
+    n = looked_at + looked_at // SPARE_PARTS
+    begins = np.array([(i << 64) // n for i in range(1, n)], dtype=np.uint64)
+    return looked_at, begins, _scramble(_scramble(np.arange(n, dtype=np.uint64) + np.uint64(size_range << 32)) + np.uint64(1))
 
-def prefix_length(n: int, percent: int) -> int:
-    """How many of a set's first n-grams hold one that any similar enough set has among its own."""
-    return n - -(-percent * n // 100) + 1
 
+def places(ngrams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set, of which any similar but different set has at least one too.
 
-def rarest(ngrams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of a set: its first n-grams by level, then by value."""
-    return ngrams[np.argsort(levels[_slot(ngrams)], kind="stable")[:prefix_length(len(ngrams), percent) if len(ngrams) else 0]]
-
+    A set is cut as in its own range of sizes and as in those of larger sets that may be
+    similar.  There are some more parts than have to be looked at.  Two similar sets agree
+    in more parts than these spare ones, so each can leave out as many: those with the
+    fewest n-grams, in which strangers might agree.
+    """
+    found = [np.empty(0, np.uint64)]
+    if len(ngrams):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ngrams)])
+        for size_range in range(_range_of(len(ngrams)), _range_of(len(ngrams) * 100 // percent) + 1):
+            looked_at, begins, numbers = _parts(size_range, percent)
+            if looked_at > 1:  # otherwise only equal sets are similar
+                cuts = np.concatenate([[0], np.searchsorted(ngrams, begins), [len(ngrams)]])
+                fullest = np.argsort(cuts[:-1] - cuts[1:], kind="stable")[:looked_at]
+                found.append(_scramble((sums[cuts[1:]] - sums[cuts[:-1]])[fullest] + numbers[fullest]))
+    return np.concatenate(found)
+
+
+def parity(ngrams: np.ndarray) -> np.ndarray:
+    """For each of some bits whether an odd number of n-grams falls on it, as 64-bit integers."""
+    odd = np.bincount((ngrams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<i8")
 
-def count_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(ngram, n): in how many rows' prefixes each n-gram is."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = [rarest(ngrams, levels, percent) for ngrams in ngram_sets(batch.column("text"), size)]
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *firsts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["ngram", "n"])
+def can_be_similar(percent: int) -> Column:
+    """Whether two sets x and y may be similar, by their parities.
 
-    return docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    Every bit in which these differ stands for an n-gram that only one of the sets has.
+    """
+    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
 
 
-def read_prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, row_key, set_id, n, parity, ngrams): the rarest n-grams of every row's set.
+def read_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, row_key, set_id, n, parity, places) of every row's set.
 
     Equal sets have one ``set_id``, a 64-bit hash.
     """
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, parities, firsts = [], [], [], []
+            ids, sizes, parities, met = [], [], [], []
             for ngrams in ngram_sets(batch.column("text"), size):
                 ids.append(xxhash.xxh64_intdigest(ngrams.tobytes()) - (1 << 63))
                 sizes.append(len(ngrams))
-                parities.append(parity(ngrams, PARITY_BITS))
-                firsts.append(rarest(ngrams, levels, percent).view(np.int64))
+                parities.append(parity(ngrams))
+                met.append(places(ngrams, percent).view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(parities, longs), pa.array(firsts, longs)],
-                                             names=["doc_id", "row_key", "set_id", "n", "parity", "ngrams"])
+                                              pa.array(parities, longs), pa.array(met, longs)],
+                                             names=["doc_id", "row_key", "set_id", "n", "parity", "places"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", text_key("text").alias("row_key"))
-            .mapInArrow(prefixes, f"doc_id {id_type}, row_key binary, set_id long, n long, parity array<long>, ngrams array<long>"))
-
+            .mapInArrow(sets, f"doc_id {id_type}, row_key binary, set_id long, n long, parity array<long>, places array<long>"))
 
-def shared_prefixes(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(place, set_id, n, position, parity) of the prefix n-grams that different sets have.
 
-    A ``place`` is an n-gram together with a range of lengths.  Every set is in
-    two neighbouring ranges, so that any two of similar length meet in one.
-    """
-    entries = prefixes.select("set_id", "n", "parity", F.posexplode("ngrams").alias("position", "ngram"))
-    shared = entries.groupBy("ngram").agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a != _b").select("ngram")
-    # A little wider than the similarity asks for, so that rounding can't part two sets.
-    band = F.floor(F.log("n") / -math.log(percent / 100 - 0.01))
-    return (entries.join(broadcast_if_small(stored(shared, "shared-ngrams")), "ngram")
-            .withColumn("band", F.explode(F.array(band, band + 1)))
-            .select(F.xxhash64("ngram", "band").alias("place"), "set_id", "n", "position", "parity").distinct())
+def whole_sets(docs: DataFrame, texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The rows of ``wanted`` (set_id, other) with all n-grams of the set, read from its text."""
 
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, found in enumerate(ngram_sets(batch.column("text"), size)):
+                row = batch.slice(i, 1)
+                yield pa.RecordBatch.from_arrays([row.column("set_id"), row.column("other"), pa.array([found.view(np.int64)], pa.list_(pa.int64()))],
+                                                 names=["set_id", "other", "ngrams"])
 
-def _needed(both: Column, percent: int) -> Column:
-    """How many n-grams two similar sets of so many in total must share."""
-    return F.ceil(percent * both / (100 + percent) - 1e-6)
+    asked = broadcast_if_small(stored(texts.join(wanted, "set_id").select("set_id", "other", "text_id", "row_key"), "compared-texts"))
+    keyed = docs.select("doc_id", "text", text_key("text").alias("row_key"))
+    return (keyed.join(asked, (keyed["row_key"] == asked["row_key"]) & keyed["doc_id"].eqNullSafe(asked["text_id"]))
+            .select("set_id", "other", "text").mapInArrow(ngrams, "set_id long, other long, ngrams array<long>"))
 
 
-def can_be_similar(percent: int) -> Column:
-    """Whether two rows x and y of one place may belong to similar sets.
+def compare(docs: DataFrame, texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b, similar) for pairs of sets, by counting their common n-grams.
 
-    Every parity bit in which two sets differ stands for an n-gram that only one of
-    them has.  That bounds the difference of the whole sets, and so of the suffixes
-    after the shared n-gram.
+    The n-grams of ``b`` are sent to those of ``a``, so they are moved once for each pair.
     """
-    x_after, y_after = (F.col(f"{side}.n") - F.col(f"{side}.position") - 1 for side in "xy")
-    both = F.col("x.n") + F.col("y.n")
-    needed = _needed(both, percent)
-    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (F.least("x.position", "y.position") + 1 + F.least(x_after, y_after) >= needed)
-            & (both - apart >= 2 * needed))
-
-
-def candidates(some: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """(a, b): pairs of a row of ``some`` and one of ``members`` at its place, not connected yet, a < b."""
-    met = some.alias("x").join(members.alias("y"), (F.col("x.place") == F.col("y.place")) & (F.col("x.component") != F.col("y.component"))
-                               & can_be_similar(percent))
-    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    one = whole_sets(docs, texts, pairs.select(F.col("a").alias("set_id"), F.col("a").alias("other")).distinct(), size)
+    other = whole_sets(docs, texts, pairs.select(F.col("b").alias("set_id"), F.col("a").alias("other")), size)
+    both = (other.select(F.col("other").alias("a"), F.col("set_id").alias("b"), F.col("ngrams").alias("_b"))
+            .join(one.select(F.col("set_id").alias("a"), F.col("ngrams").alias("_a")), "a"))
+    common = F.size(F.array_intersect("_a", "_b"))
+    return both.select("a", "b", (100 * common >= percent * (F.size("_a") + F.size("_b") - common)).alias("similar"))
 
 
-def whole_sets(docs: DataFrame, prefixes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(set_id, ngrams, parity): all n-grams of the wanted sets, read from one text of each."""
+def _mixed(members: DataFrame, column: str) -> DataFrame:
+    """The rows of places with different values in a column, with the smallest as ``first``."""
+    place = Window.partitionBy("place")
+    return (members.withColumns({"first": F.min(column).over(place), "_last": F.max(column).over(place)})
+            .where("first != _last").drop("_last"))
 
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = set()
-        for batch in batches:
-            batch = batch.filter(pa.array([i not in done and not done.add(i) for i in batch.column("set_id").to_pylist()], pa.bool_()))
-            for i, found in zip(batch.column("set_id"), ngram_sets(batch.column("text"), size)):
-                values = found.view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([i.as_py()], pa.int64()), pa.array([values], pa.list_(pa.int64())),
-                                                  pa.array([parity(values, FINE_PARITY_BITS)], pa.list_(pa.int64()))], names=["set_id", "ngrams", "parity"])
 
-    texts = prefixes.join(broadcast_if_small(wanted), "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    found = (docs.select("text", text_key("text").alias("row_key")).join(broadcast_if_small(stored(texts, "compared-texts")), "row_key")
-             .select("set_id", "text").mapInArrow(ngrams, "set_id long, ngrams array<long>, parity array<long>"))
-    # Copies of a text in several tasks give a set more than once.
-    return found.groupBy("set_id").agg(F.first("ngrams").alias("ngrams"), F.first("parity").alias("parity"))
+def unconnected_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b), a < b: sets of a place that may be similar and are in different components.
 
+    Any two that are not connected have one outside the place's largest component.
+    """
+    largest = (members.groupBy("place", "component").agg(F.count("*").alias("_n")).groupBy("place")
+               .agg(F.max(F.struct("_n", "component"))["component"].alias("_largest")))
+    some = members.join(largest, "place").where("component != _largest")
+    met = some.alias("x").join(members.alias("y"), (F.col("x.place") == F.col("y.place")) & (F.col("x.component") != F.col("y.component"))
+                               & can_be_similar(percent))
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
-def compare(docs: DataFrame, prefixes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b, similar) for pairs of sets, by counting their common n-grams.
 
-    Pairs whose parities differ in too many bits are told apart without their n-grams.
-    """
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "compared-ids")
-    sets = stored(whole_sets(docs, prefixes, wanted, size), "compared-sets")
-    side = lambda name, *columns: sets.select(F.col("set_id").alias(name), *[c.alias(f"{c_name}_{name}") for c_name, c in columns])
-    summed = pairs
-    for name in "ab":
-        summed = summed.join(side(name, ("n", F.size("ngrams")), ("parity", F.col("parity"))), name)
-    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    both = F.col("n_a") + F.col("n_b")
-    summed = stored(summed.select("a", "b", (both - apart >= 2 * _needed(both, percent)).alias("close")), "summed-pairs")
-    compared = summed.where("close").drop("close")
-    for name in "ab":
-        compared = compared.join(side(name, ("ngrams", F.col("ngrams"))), name)
-    common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
-    similar = 100 * common >= percent * (F.size("ngrams_a") + F.size("ngrams_b") - common)
-    return compared.select("a", "b", similar.alias("similar")).unionByName(summed.where("not close").select("a", "b", F.lit(False).alias("similar")))
-
-
-def similar_sets(docs: DataFrame, prefixes: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component): the connected sets of all that have a link."""
-    places = stored(shared_prefixes(prefixes, percent), "shared-prefixes")
-    members = places.withColumn("component", F.col("set_id"))
-    compared = None
-    for leaders in range(LEADER_ROUNDS, -1, -1):
-        if leaders:  # one set of each place stands for the place
-            chosen = F.min_by(F.struct("set_id", "n", "position", "parity", "component"), F.xxhash64("set_id", F.lit(leaders)))
-            some = (members.groupBy("place").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), chosen.alias("_row"))
-                    .where("_a != _b").select("place", "_row.*"))
-        else:  # any two that are not connected have one outside the place's largest component
-            largest = (members.groupBy("place", "component").agg(F.count("*").alias("_n")).groupBy("place")
-                       .agg(F.max(F.struct("_n", "component"))["component"].alias("_largest")))
-            some = members.join(largest, "place").where("component != _largest").drop("_largest")
-        pairs = candidates(some, members, percent)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        new = stored(compare(docs, prefixes, pairs, size, percent), "compared-pairs")
-        compared = new if compared is None else compared.unionByName(new)
+    # One text of each set, so that copies neither meet nor are compared.
+    distinct = stored(sets.where(F.size("places") > 0).groupBy("set_id")
+                      .agg(F.min(F.struct("doc_id", "row_key")).alias("_text"), F.first(F.struct("n", "parity", "places")).alias("_set"))
+                      .select("set_id", F.col("_text.doc_id").alias("text_id"), "_text.row_key", "_set.*"), "distinct-sets")
+    texts = distinct.select("set_id", "text_id", "row_key")
+    met = stored(_mixed(distinct.select("set_id", F.explode("places").alias("place")), "set_id"), "shared-places")
+
+    def connect(compared: DataFrame) -> DataFrame:
         links = compared.where("similar").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        components = stored(connected_components(ends, links), "set-components")
-        members = (places.join(broadcast_if_small(components.withColumnRenamed("id", "set_id")), "set_id", "left")
-                   .withColumn("component", F.coalesce("component", "set_id")))
-    return components
+        return stored(connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links), "set-components")
+
+    pairs = stored(met.where("first != set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), "first-pairs")
+    compared = stored(compare(docs, texts, pairs, size, percent), "compared-pairs")
+    components = broadcast_if_small(connect(compared).withColumnRenamed("id", "set_id"))
+    members = met.drop("first").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = _mixed(members, "component").drop("first").join(distinct.select("set_id", "n", "parity"), "set_id")
+    left = unconnected_pairs(stored(mixed, "unconnected-places"), percent).join(compared, ["a", "b"], "left_anti")
+    return connect(compared.unionByName(stored(compare(docs, texts, stored(left, "other-pairs"), size, percent), "compared-pairs")))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -325,10 +286,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_p
     a doc_id gets the smallest id it is linked with, or null.
     """
     docs = docs.select("doc_id", "text")
-    levels = learn_order(docs, shingle_words, min_percent)
-    prefixes = stored(read_prefixes(docs, levels, shingle_words, min_percent), "ngram-prefixes")
-    components = similar_sets(docs, prefixes, shingle_words, min_percent)
-    rows = stored(prefixes.select("doc_id", "set_id", "n").join(broadcast_if_small(components.withColumnRenamed("id", "set_id")), "set_id", "left")
+    sets = stored(read_sets(docs, shingle_words, min_percent), "ngram-sets")
+    components = similar_sets(docs, sets, shingle_words, min_percent)
+    rows = stored(sets.select("doc_id", "set_id", "n").join(broadcast_if_small(components.withColumnRenamed("id", "set_id")), "set_id", "left")
                   .select("doc_id", "n", F.coalesce("component", "set_id").alias("root")), "linked-documents")
     first = stored(rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("first_id")), "first-documents")
     return (rows.join(broadcast_if_small(first), "root", "left")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from dialnet.llm import ngram_join as J
@@ -56,3 +57,21 @@ def test_lower_similarity_and_empty_table(spark, rows):
     result = J.similar_documents(documents(spark, rows), min_percent=60)
     assert sorted(map(tuple, result.collect()), key=str) == plain_groups(rows, 60)
     assert J.similar_documents(documents(spark, [])).count() == 0
+
+
+def test_similar_sets_meet_and_strangers_with_common_ngrams_do_not():
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+    meet = lambda a, b, percent: bool(np.intersect1d(J.places(np.sort(a), percent), J.places(np.sort(b), percent)).size)
+    for percent in (60, 90):
+        for size in [*range(2, 40), 150, 999, 5000]:
+            base = draw(size)
+            apart = size * 2 * (100 - percent) // (100 + percent)  # n-grams that only one of the two may have
+            for more in range(0, apart + 1, max(1, apart // 7)):
+                n = (apart - more) // 2
+                other = np.concatenate([base[n:], draw(n)])[:size - more]
+                if 100 * len(np.intersect1d(base, other)) >= percent * len(np.union1d(base, other)) and len(np.setxor1d(base, other)):
+                    assert meet(base, other, percent)
+    common = draw(20)
+    strangers = [np.concatenate([common, draw(980)]) for _ in range(40)]
+    assert not any(meet(a, b, 90) for i, a in enumerate(strangers) for b in strangers[:i])
