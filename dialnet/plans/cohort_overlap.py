@@ -41,7 +41,7 @@ COHORT_SIZE = 500
 class CohortOverlap:
     seeds: DataFrame       # (phone, cutoff, cohort), one per phone
     timed: DataFrame       # (caller, callee, ts) qualifying link rows (lazy; incident calls only)
-    links: DataFrame       # (src, dst, ts) earliest per ordered pair, registered or not
+    links: DataFrame       # (src, dst, ts) earliest per ordered pair before the last cutoff, registered or not
     registered: DataFrame  # (phone)
 
     @property
@@ -97,10 +97,12 @@ def build(accounts: DataFrame, blacklist: DataFrame, calls: DataFrame, *,
     """Assemble the cohort overlap relations from raw tables."""
     seeds = cohort_seeds(seed_cohorts(accounts, blacklist, start, end, cohort_size))
     timed = cohort_links(calls, accounts, snapshot, folded)
-    return _overlap(seeds, timed, C.first_links(usable_rows(calls, snapshot, folded)), accounts)
+    return _overlap(seeds, timed, usable_rows(calls, snapshot, folded), accounts, end)
 
 
-def _overlap(seeds: DataFrame, timed: DataFrame, links: DataFrame, accounts: DataFrame) -> CohortOverlap:
+def _overlap(seeds: DataFrame, timed: DataFrame, rows: DataFrame, accounts: DataFrame, end: dt.datetime) -> CohortOverlap:
+    # Every cutoff lies before the end of the window, so later calls count for nobody.
+    links = C.first_links(rows.where(F.col("ts") < F.lit(end)))
     return CohortOverlap(seeds, timed, links, accounts.select(F.col("phone_no").alias("phone")))
 
 
@@ -123,7 +125,7 @@ def scores_by_snapshot(accounts: DataFrame, blacklist: DataFrame, calls: DataFra
     on_day = lambda phone: F.struct("dt", F.col(phone).alias("phone"))
     seeds = seeds.withColumn("dt", every_day).select(on_day("phone").alias("phone"), "cutoff", "cohort")
     rows = C.usable_links(calls).select(on_day("caller").alias("caller"), on_day("callee").alias("callee"), "last_call")
-    run_ = _overlap(seeds, rows, C.first_links(C.timed_calls(rows, "last_call")), accounts)
+    run_ = _overlap(seeds, rows, C.timed_calls(rows, "last_call"), accounts, end)
     return run_.scores().select("phone.phone", "phone.dt", "cohort", "degree", "score")
 
 
