@@ -10,6 +10,7 @@ from dialnet.functions.phones import normal_phone, trim_phone
 from dialnet.functions.times import parse_call_time
 from dialnet.operators import cohorts as K
 from dialnet.operators import snapshots as S
+from dialnet.operators.degrees import contact_rows, counterparts
 from dialnet.plans import sql_fragments as Q
 from dialnet.session import fresh_path, materialize
 from dialnet.sources import keyed
@@ -194,11 +195,8 @@ def blacklisted_contact_exposure(spark: SparkSession, data_dir: str) -> DataFram
     accounts, so repeated call rows cost nothing downstream.
     """
     t = Tables(spark, data_dir)
-    rows = snapshot_scan(t.calls, LATEST_SNAPSHOT, ["caller", "callee"]).where(
-        F.col("caller").isNotNull() & F.col("callee").isNotNull() & (F.col("caller") != F.col("callee")))
-    pairs = rows.select(F.inline(F.array(
-        F.struct(F.col("caller").alias("phone"), F.col("callee").alias("contact")),
-        F.struct(F.col("callee").alias("phone"), F.col("caller").alias("contact"))))).distinct()
+    rows = contact_rows(snapshot_scan(t.calls, LATEST_SNAPSHOT, ["caller", "callee"]))
+    pairs = counterparts(rows).withColumnRenamed("other", "contact")
     listed = (t.blacklist.select(normal_phone("phone").alias("_n")).where(F.col("_n").isNotNull())
               .distinct().withColumn("_listed", F.lit(1)))
     flagged = (pairs.withColumn("_n", normal_phone("contact")).join(listed, "_n", "left")
