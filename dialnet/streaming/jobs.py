@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from dialnet.functions.phones import normal_phone
 from dialnet.functions.times import parse_call_time
 from dialnet.operators import contacts as C
+from dialnet.operators.iterative import BROADCAST_ROWS
 from dialnet.plans import sql_fragments as Q
 from dialnet.sources.tables import CALL_COLUMNS, Tables
 from dialnet.streaming.sources import KeyedUpdates, account_stream, call_stream, state_root, table_glob
@@ -127,12 +128,16 @@ def start_blacklist_contacts(stream: DataFrame, blacklist: DataFrame, sink: Keye
     """Earliest snapshot per (caller, listed number) reached, in update mode.
 
     A stream-static join against the listed numbers; the callee must be a
-    listed number other than the caller's own.
+    listed number other than the caller's own.  Up to a million listed numbers are
+    sent to the calls: moved by callee, all calls to a service line would be one task's.
     """
-    rows = (stream.where(F.col("caller").isNotNull())
-            .select("caller", "dt", normal_phone("caller").alias("_own"), normal_phone("callee").alias("listed"))
-            .where(F.col("listed").isNotNull() & ~F.col("_own").eqNullSafe(F.col("listed"))))
-    hits = rows.join(listed_numbers(blacklist), "listed")
+    listed = listed_numbers(blacklist)
+    if listed.count() <= BROADCAST_ROWS:
+        listed = F.broadcast(listed)
+    rows = (C.with_normal_phones(stream.where(F.col("caller").isNotNull()).select("caller", "callee", "dt", F.col("caller").alias("_handset")))
+            .where(F.col("callee").isNotNull() & ~F.col("caller").eqNullSafe(F.col("callee")))
+            .select(F.col("_handset").alias("caller"), "dt", F.col("callee").alias("listed")))
+    hits = rows.join(listed, "listed")
     agg = hits.groupBy(*LISTED_KEYS).agg(F.min("dt").alias("first_dt"))
     w = (agg.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", checkpoint))

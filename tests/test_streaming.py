@@ -110,3 +110,20 @@ def test_signup_contacts_keep_calls_out_of_the_state_store(spark):
         query.awaitTermination()
         assert not query.lastProgress["stateOperators"]
         assert [tuple(r) for r in spark.read.parquet(f"{root}/table").collect()] == [("u", "13900000002", True)]
+
+
+def test_calls_are_not_moved_to_find_listed_numbers(spark, tmp_path, capsys):
+    # Numbers made up for the test.
+    spark.createDataFrame([("13000000001", "13000000002", 1, 60, None, None, "20170606")], CALL_SCHEMA).write.parquet(str(tmp_path / "calls"))
+    listed = spark.createDataFrame([("+86 130-0000-0002", None)], "phone string, listed_at timestamp")
+    sink = KeyedUpdates(str(tmp_path / "sink"), J.LISTED_KEYS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the blacklist were large
+    try:
+        query = J.start_blacklist_contacts(call_stream(spark, str(tmp_path / "calls")), listed, sink, str(tmp_path / "state"))
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    query.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert [tuple(r) for r in J.blacklist_contacts(spark, sink).collect()] == [("13000000001", 1, "20170606")]
